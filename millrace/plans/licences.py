@@ -129,8 +129,8 @@ records AS (
     SELECT line_id, value, list_transform(
              regexp_extract_all(regexp_replace(value, '\\r$', ''),
                                 '(?:^|;)("(?:[^"]|"")*"|[^;]*)', 1),
-             x -> nullif(CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END,
-                         '')) AS f
+             lambda x: nullif(CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"')
+                                   ELSE x END, '')) AS f
     FROM licence_lines
     WHERE value <> (SELECT arg_min(value, line_id) FROM licence_lines)
   )

@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from millrace.operators.joins import keep_values
 
 
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01, out: str = "n_distinct",
+def approx_distinct(df: DataFrame, col: str, lg_config_k: int = 14, out: str = "n_distinct",
                     keys: Sequence[str] = ()) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null ``col`` values, as a double.
+    """HyperLogLog estimate of distinct non-null ``col`` values, as a double.
 
-    ``rsd`` is the relative standard deviation; registers merge map-side, so
-    only one sketch per group and partition is shuffled.
+    Uses the DataSketches HLL sketch with 2^lg_config_k buckets (relative
+    standard error about 1.04 / sqrt(2^lg_config_k): 0.8% at 14, 0.4% at
+    16). Small cardinalities stay in the sketch's exact list mode, so a
+    handful of values is not thrown off by one bucket collision. Sketches
+    merge map-side: one per group and partition is shuffled, and streaming
+    state holds one per group.
     """
-    est = F.approx_count_distinct(col, rsd).cast("double").alias(out)
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double").alias(out)
     return df.groupBy(*keys).agg(est) if keys else df.agg(est)
 
 

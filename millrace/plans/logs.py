@@ -83,11 +83,11 @@ def log_error_top_messages(lines: DataFrame, k: int = 20, marker: str = ERROR_MA
     return top_k(counts, [F.col("n").desc(), F.col("message").asc_nulls_first()], k)
 
 
-def log_distinct_error_messages_approx(lines: DataFrame, rsd: float = 0.01,
+def log_distinct_error_messages_approx(lines: DataFrame, lg_config_k: int = 14,
                                        marker: str = ERROR_MARKER) -> DataFrame:
     """HyperLogLog estimate of distinct non-null messages: n_messages (double)."""
     msgs = filter_contains(lines, "value", marker).select(error_message().alias("message"))
-    return approx_distinct(msgs, "message", rsd, out="n_messages")
+    return approx_distinct(msgs, "message", lg_config_k, out="n_messages")
 
 
 # DuckDB statements over a view ``log_lines`` that state the same results.

@@ -67,9 +67,9 @@ def scooter_reading_counts(readings: DataFrame) -> DataFrame:
     return readings.groupBy("scooter_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def zone_distinct_scooters_approx(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def zone_distinct_scooters_approx(readings: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct scooters per zone: zone_id, n_scooters."""
-    return approx_distinct(readings, "scooter_id", rsd, out="n_scooters", keys=["zone_id"])
+    return approx_distinct(readings, "scooter_id", lg_config_k, out="n_scooters", keys=["zone_id"])
 
 
 def zone_battery_quantiles_approx(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:

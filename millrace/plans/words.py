@@ -78,9 +78,9 @@ def remaining_tokens(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     return exclude_values(clean_tokens(lines), stop_word_list(stop_words), "word")
 
 
-def vocabulary_size_approx(lines: DataFrame, stop_words: DataFrame, rsd: float = 0.005) -> DataFrame:
+def vocabulary_size_approx(lines: DataFrame, stop_words: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """HyperLogLog estimate of distinct cleaned words, no shuffle of words: n_words."""
-    return approx_distinct(remaining_tokens(lines, stop_words), "word", rsd, out="n_words")
+    return approx_distinct(remaining_tokens(lines, stop_words), "word", lg_config_k, out="n_words")
 
 
 def word_frequencies_approx_top(lines: DataFrame, stop_words: DataFrame, k: int = 20,

@@ -54,8 +54,9 @@ def write_single_csv(df: DataFrame, path: str, order: Sequence[Column], sep: str
 def read_single_csv(spark: SparkSession, path: str, schema: T.StructType | str,
                     sep: str = ";") -> DataFrame:
     """Read back a file written by ``write_single_csv`` with its types restored."""
+    # multiLine: a quoted field may hold a line break.
     return (spark.read.schema(schema).option("header", True).option("sep", sep)
-            .option("quote", '"').option("escape", '"')
+            .option("quote", '"').option("escape", '"').option("multiLine", True)
             .option("nullValue", "\u0000").option("emptyValue", "")
             .csv(path))
 

@@ -82,7 +82,10 @@ def stream_log_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Words
 
 def _prose(spark, tables_dir):
-    return _t(spark, tables_dir, "prose_lines"), _t(spark, tables_dir, "stop_words")
+    # Tokenising is the CPU-heavy step, so the text is spread over all cores.
+    lines = read_table(spark, tables_dir, "prose_lines",
+                       min_partitions=spark.sparkContext.defaultParallelism)
+    return lines, _t(spark, tables_dir, "stop_words")
 
 
 def stop_word_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +101,7 @@ def word_frequencies_top20(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return words.raw_token_counts(_t(spark, tables_dir, "prose_lines"))
+    return words.raw_token_counts(_prose(spark, tables_dir)[0])
 
 
 def document_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +152,7 @@ def anagram_class_size_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def prose_anagram_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anagrams.prose_anagram_groups(_t(spark, tables_dir, "prose_lines"))
+    return anagrams.prose_anagram_groups(_prose(spark, tables_dir)[0])
 
 
 # Licences

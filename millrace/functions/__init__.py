@@ -6,8 +6,10 @@ from millrace.functions.numbers import (
     parse_digits_long,
 )
 from millrace.functions.records import (
+    count_fields,
     decode_payload,
     field_at,
+    parse_delimited,
     split_fields,
     split_quoted,
     strip_trailing_cr,
@@ -23,6 +25,7 @@ from millrace.functions.text import (
 
 __all__ = [
     "char_signature",
+    "count_fields",
     "decode_payload",
     "field_at",
     "json_string_array",
@@ -30,6 +33,7 @@ __all__ = [
     "parse_decimal_double",
     "parse_decimal_float",
     "parse_digits_long",
+    "parse_delimited",
     "space_pieces",
     "split_fields",
     "split_quoted",

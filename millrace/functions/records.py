@@ -40,7 +40,8 @@ def _quoted_field_pattern(sep: str, quote: str) -> str:
     # Each match is one field and its separator: a quoted field (group 1,
     # doubled quotes inside) or a bare field (group 2). \G chains matches
     # and the look-behind stops an extra empty match at the end of input.
-    return (f"\\G(?:^|(?<={s}))(?:{q}((?:[^{q}]|{q}{q})*){q}|([^{s}]*))"
+    # Possessive quantifiers: a field's longest reading is the only one.
+    return (f"\\G(?:^|(?<={s}))(?:{q}((?:[^{q}]++|{q}{q})*+){q}|([^{s}]*+))"
             f"(?:{s}|\\z)")
 
 
@@ -61,3 +62,21 @@ def split_quoted(c: Column | str, sep: str = ";", quote: str = '"') -> Column:
         lambda qv, bv: F.nullif(
             F.when(qv != "", F.replace(qv, F.lit(doubled), F.lit(quote))).otherwise(bv),
             F.lit("")))
+
+
+def parse_delimited(c: Column | str, width: int, sep: str = ";", quote: str = '"') -> Column:
+    """The first ``width`` fields of a delimited line as a struct ``f0``...
+
+    Uses Spark's CSV parser: a separator inside quotes belongs to the field,
+    quoted fields lose their quotes, a doubled quote stands for one. Missing
+    fields are null and so are empty ones (quoted or not); fields beyond
+    ``width`` are ignored.
+    """
+    schema = ", ".join(f"f{i} string" for i in range(width))
+    options = {"sep": sep, "quote": quote, "escape": quote, "mode": "PERMISSIVE"}
+    return F.from_csv(_col(c), schema, options)
+
+
+def count_fields(c: Column | str, sep: str = ";", quote: str = '"') -> Column:
+    """Number of fields on a delimited line, separators inside quotes excluded."""
+    return F.size(split_quoted(c, sep, quote))

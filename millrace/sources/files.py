@@ -6,17 +6,24 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from millrace.functions.records import split_quoted, strip_trailing_cr
+from millrace.functions.records import count_fields, parse_delimited, strip_trailing_cr
 from millrace.functions.text import json_string_array
 from millrace.session import table_path
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str,
+               min_partitions: int | None = None) -> DataFrame:
     """The Parquet table ``name`` of a folder of tables.
 
-    Parquet keeps column pruning and filter pushdown down at the scan.
+    Parquet keeps column pruning and filter pushdown down at the scan. A
+    scan split into fewer than ``min_partitions`` tasks (a small file of one
+    row group) is spread round-robin so that CPU-heavy parsing uses every
+    core; a large table already has more splits and is left as it is.
     """
-    return spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df
 
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
@@ -82,11 +89,15 @@ def read_positional(lines: DataFrame, fields: dict[str, int], sep: str = ";",
                     value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Pick fields of delimited lines by zero-based position, honouring quotes.
 
-    Adds ``n_fields``, the number of fields on the line.
+    One trailing carriage return is dropped first; empty fields are null.
+    Adds ``n_fields``, the number of fields on the line; Spark computes it
+    only for rows whose later use needs it.
     """
-    parts = split_quoted(strip_trailing_cr(value), sep)
-    return lines.select(*keep, *[F.get(parts, i).alias(name) for name, i in fields.items()],
-                        F.size(parts).alias("n_fields"))
+    line = strip_trailing_cr(value)
+    record = parse_delimited(line, max(fields.values()) + 1, sep)
+    return lines.select(*keep,
+                        *[F.nullif(record[f"f{i}"], F.lit("")).alias(name) for name, i in fields.items()],
+                        count_fields(line, sep).alias("n_fields"))
 
 
 def read_word_list(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -254,12 +254,26 @@ def seller_revenue_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Premium-sale model
 
+# Saved premium models of this process, per (application, tables folder).
+_SAVED_MODELS: dict[tuple[str, str], str] = {}
+
+
 def _trained(spark: SparkSession, tables_dir: str):
+    """Fit and save the model; remembers where, for the queries that reload it."""
     path = work_path(spark, "premium-model")
     model, scored = premium.train_premium_model(_sales(spark, tables_dir), path)
+    _SAVED_MODELS[(spark.sparkContext.applicationId, tables_dir)] = path
     return path, model, scored
 
 
+def _saved_model(spark: SparkSession, tables_dir: str):
+    """The model saved for these tables in this application, trained if there is none."""
+    path = _SAVED_MODELS.get((spark.sparkContext.applicationId, tables_dir))
+    if path is None:
+        path = _trained(spark, tables_dir)[0]
+    return premium.load_premium_model(path)
+
+
 def premium_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return premium.premium_training_rows(_sales(spark, tables_dir))
 
@@ -269,13 +283,11 @@ def train_premium_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def premium_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = _trained(spark, tables_dir)[0]
-    return premium.score_sales(premium.load_premium_model(path), _sales(spark, tables_dir))
+    return premium.score_sales(_saved_model(spark, tables_dir), _sales(spark, tables_dir))
 
 
 def premium_model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = _trained(spark, tables_dir)[0]
-    return premium.premium_model_coefficients(spark, premium.load_premium_model(path))
+    return premium.premium_model_coefficients(spark, _saved_model(spark, tables_dir))
 
 
 def feed_seller_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,8 +295,7 @@ def feed_seller_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_premium_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = _trained(spark, tables_dir)[0]
-    model = premium.load_premium_model(path)
+    model = _saved_model(spark, tables_dir)
     sink = _sink(spark, "premium-scores")
     run_bounded([stream_jobs.stream_premium_scores(
         _replay(spark, tables_dir, "sale_feed"), model, sink, AVAILABLE_NOW)])

@@ -18,10 +18,13 @@ def filter_non_empty(df: DataFrame, col: str) -> DataFrame:
 def drop_header(lines: DataFrame, value: str = "value", order: str = "line_id") -> DataFrame:
     """Drop every line equal to the first line (smallest ``order``).
 
-    The header is found with an aggregate evaluated once as a scalar
-    subquery, so concatenated exports lose every copy of it.
+    The header is found by two scalar subqueries evaluated once: the
+    smallest position, which reads only the position column, then that
+    line's text, fetched through a filter pushed into the scan so that
+    other row groups are skipped. Concatenated exports lose every copy.
     """
-    header = lines.agg(F.min_by(value, order)).scalar()
+    first = lines.agg(F.min(order)).scalar()
+    header = lines.filter(F.col(order) == first).agg(F.min(value)).scalar()
     return lines.filter(F.col(value) != header)
 
 

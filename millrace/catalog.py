@@ -72,6 +72,10 @@ def log_distinct_error_messages_approx(spark: SparkSession, tables_dir: str) ->
     return logs.log_distinct_error_messages_approx(_t(spark, tables_dir, "log_lines"))
 
 
+def log_error_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.log_error_hourly_counts(_t(spark, tables_dir, "log_lines"))
+
+
 def stream_log_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = _sink(spark, "log-error-counts")
     run_bounded([stream_jobs.stream_log_error_counts(
@@ -201,6 +205,10 @@ def region_licence_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licences.region_licence_totals(_t(spark, tables_dir, "licence_lines"))
 
 
+def federation_age_band_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return licences.federation_age_band_totals(_t(spark, tables_dir, "licence_lines"))
+
+
 def federation_totals_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "federation-totals-csv")
     totals = licences.federation_totals(_records(spark, tables_dir))
@@ -222,6 +230,10 @@ def seller_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.seller_revenue(_sales(spark, tables_dir))
 
 
+def seller_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.seller_daily_revenue(_sales(spark, tables_dir))
+
+
 def premium_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.premium_labels(_sales(spark, tables_dir))
 
@@ -340,6 +352,10 @@ def stream_zone_distinct_scooters_approx(spark: SparkSession, tables_dir: str) -
     return spark.read.parquet(sink.path)
 
 
+def zone_low_battery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry.zone_low_battery_counts(telemetry.scooter_readings(_feed(spark, tables_dir)))
+
+
 def zone_battery_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return telemetry.zone_battery_quantiles_approx(telemetry.scooter_readings(_feed(spark, tables_dir)))
 

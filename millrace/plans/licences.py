@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from millrace.functions.numbers import parse_digits_long
+from millrace.functions.records import parse_delimited, strip_trailing_cr
 from millrace.operators.aggregates import sql_over_views, sum_with_label
 from millrace.operators.filters import drop_header
 from millrace.operators.ordering import top_k
@@ -107,6 +108,29 @@ def region_licence_totals(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("total").alias("total")))
 
 
+# Zero-based positions of the eight age and sex band counts.
+BAND_FIELDS = range(9, 17)
+
+
+def federation_age_band_totals(lines: DataFrame, order: str = "line_id") -> DataFrame:
+    """Licences per federation and age/sex band: federation, band, total.
+
+    Band names are read from the header line; each band count is digits
+    only, else null, and sums skip nulls (null when a pair has none). One
+    row per federation present and band.
+    """
+    first = lines.agg(F.min(order)).scalar()
+    header = lines.filter(F.col(order) == first).agg(F.min("value")).scalar()
+    names = parse_delimited(strip_trailing_cr(header), max(BAND_FIELDS) + 1)
+    body = drop_header(lines, "value", order)
+    record = parse_delimited(strip_trailing_cr("value"), max(BAND_FIELDS) + 1)
+    bands = F.array(*[F.struct(names[f"f{i}"].alias("band"),
+                               parse_digits_long(record[f"f{i}"]).alias("n")) for i in BAND_FIELDS])
+    exploded = body.select(F.nullif(record["f8"], F.lit("")).alias("federation"),
+                           F.inline(bands))
+    return exploded.groupBy("federation", "band").agg(F.sum("n").alias("total"))
+
+
 DEPARTMENT_ROW_COUNTS_QUERY = """
 SELECT departement, COUNT(*) AS n_rows FROM {view} GROUP BY departement
 """
@@ -212,3 +236,23 @@ WITH {_DUCK_RECORDS}
 SELECT region, federation, count(*)::BIGINT AS n_rows, sum(total)::BIGINT AS total
 FROM records GROUP BY region, federation
 """
+
+FEDERATION_AGE_BAND_TOTALS_SQL = """
+WITH parsed AS (
+  SELECT line_id, list_transform(
+           regexp_extract_all(regexp_replace(value, '\\r$', ''), '(?:^|;)("(?:[^"]|"")*"|[^;]*)', 1),
+           lambda x: nullif(CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"')
+                                 ELSE x END, '')) AS f,
+         value
+  FROM licence_lines
+), head AS (
+  SELECT f FROM parsed WHERE line_id = (SELECT min(line_id) FROM licence_lines)
+), body AS (
+  SELECT f FROM parsed WHERE value <> (SELECT arg_min(value, line_id) FROM licence_lines)
+)
+SELECT b.f[9] AS federation, h.f[i + 1] AS band,
+       sum(CASE WHEN regexp_full_match(b.f[i + 1], '[0-9]+') THEN TRY_CAST(b.f[i + 1] AS BIGINT) END)::BIGINT
+         AS total
+FROM body b, head h, range(9, 17) r(i)
+GROUP BY 1, 2
+"""

@@ -18,6 +18,8 @@ from millrace.operators.sketches import approx_distinct
 ERROR_MARKER = "ERROR"
 # A well-formed line: a time, one space, an upper-case level, a colon and a space.
 LEVEL_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} ([A-Z]+): "
+# The hour of a well-formed line's time stamp.
+HOUR_PATTERN = "^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}):[0-9]{2}:[0-9]{2} [A-Z]+: "
 # The error code: non-space characters right after "ERROR: ", followed by " - ".
 CODE_PATTERN = "^([^ ]+) - "
 
@@ -90,6 +92,16 @@ def log_distinct_error_messages_approx(lines: DataFrame, lg_config_k: int = 14,
     return approx_distinct(msgs, "message", lg_config_k, out="n_messages")
 
 
+def log_error_hourly_counts(lines: DataFrame, marker: str = ERROR_MARKER) -> DataFrame:
+    """Matching well-formed lines per hour of their time stamp: hour ('yyyy-MM-dd HH'), n.
+
+    Lines without a leading time (continuations, bare lines) are left out.
+    """
+    hour = F.nullif(F.regexp_extract("value", HOUR_PATTERN, 1), F.lit(""))
+    hours = filter_contains(lines, "value", marker).select(hour.alias("hour"))
+    return count_by(hours.filter(F.col("hour").isNotNull()), ["hour"])
+
+
 # DuckDB statements over a view ``log_lines`` that state the same results.
 LOG_ERROR_COUNTS_SQL = """
 SELECT string_split(value, ':')[4] AS message, count(*)::BIGINT AS n
@@ -133,3 +145,11 @@ FROM (SELECT string_split(value, ':')[4] AS message, count(*)::BIGINT AS n
       FROM log_lines WHERE contains(value, 'ERROR') GROUP BY 1)
 ORDER BY n DESC, message ASC NULLS FIRST LIMIT 20
 """
+
+LOG_ERROR_HOURLY_COUNTS_SQL = """
+SELECT hour, count(*)::BIGINT AS n
+FROM (SELECT nullif(regexp_extract(value,
+        '^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}):[0-9]{2}:[0-9]{2} [A-Z]+: ', 1), '') AS hour
+      FROM log_lines WHERE contains(value, 'ERROR'))
+WHERE hour IS NOT NULL GROUP BY hour
+"""

@@ -42,6 +42,14 @@ def seller_revenue(sales: DataFrame, scale: int = 2) -> DataFrame:
 
 
 
+def seller_daily_revenue(sales: DataFrame, scale: int = 2) -> DataFrame:
+    """Sales and exact revenue per seller id and sale date:
+    seller_id, sale_date, n_sales, amount (null if no readable amount)."""
+    cents = parse_decimal_exact("amount", scale)
+    return (sales.groupBy("seller_id", "sale_date")
+            .agg(F.count(F.lit(1)).alias("n_sales"), F.sum(cents).cast("double").alias("amount")))
+
+
 def premium_labels(sales: DataFrame, threshold: float = PREMIUM_THRESHOLD) -> DataFrame:
     """Every sale with label 1 when its amount is above ``threshold``, else 0."""
     amount = parse_decimal_double("amount")
@@ -168,3 +176,8 @@ SELECT t.transaction_id, t.seller_name, t.amount,
        coalesce(idx.i, (SELECT count(*) FROM idx)::DOUBLE) AS seller_index
 FROM train t LEFT JOIN idx ON t.seller_name = idx.seller_name
 """
+
+SELLER_DAILY_REVENUE_SQL = f"""
+SELECT seller_id, sale_date, count(*)::BIGINT AS n_sales, sum({_DUCK_CENTS})::DOUBLE AS amount
+FROM sale_records GROUP BY seller_id, sale_date
+"""

@@ -78,6 +78,19 @@ def zone_battery_quantiles_approx(readings: DataFrame, accuracy: int = 10_000) -
                             ["p10", "p50"], accuracy)
 
 
+LOW_BATTERY = 20.0
+
+
+def zone_low_battery_counts(readings: DataFrame, threshold: float = LOW_BATTERY) -> DataFrame:
+    """Readings below ``threshold`` per zone, for maintenance rounds:
+    zone_id, n_readings, n_low, low_share. Works on streams."""
+    low = F.when(F.col("battery_level") < F.lit(threshold), 1).otherwise(0)
+    counts = readings.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n_readings"),
+                                             F.sum(low).cast("long").alias("n_low"))
+    return counts.select("zone_id", "n_readings", "n_low",
+                         (F.col("n_low") / F.col("n_readings")).alias("low_share"))
+
+
 # DuckDB statements over a view ``scooter_feed``.
 _DUCK_READINGS = """
 parsed AS (
@@ -120,3 +133,11 @@ STREAM_SCOOTER_READING_COUNTS_SQL = f"""
 WITH {_DUCK_READINGS}
 SELECT scooter_id, count(*)::BIGINT AS n FROM readings GROUP BY scooter_id
 """
+
+ZONE_LOW_BATTERY_COUNTS_SQL = f"""
+WITH {_DUCK_READINGS}
+SELECT zone_id, count(*)::BIGINT AS n_readings,
+       sum(CASE WHEN battery_level < 20.0 THEN 1 ELSE 0 END)::BIGINT AS n_low,
+       sum(CASE WHEN battery_level < 20.0 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS low_share
+FROM readings GROUP BY zone_id
+"""

@@ -58,6 +58,10 @@ PAIRS = [
     (catalog.document_word_counts, words.DOCUMENT_WORD_COUNTS_SQL),
     (catalog.vocabulary_size, words.VOCABULARY_SIZE_SQL),
     (catalog.stop_word_occurrences, words.STOP_WORD_OCCURRENCES_SQL),
+    (catalog.zone_low_battery_counts, telemetry.ZONE_LOW_BATTERY_COUNTS_SQL),
+    (catalog.federation_age_band_totals, licences.FEDERATION_AGE_BAND_TOTALS_SQL),
+    (catalog.seller_daily_revenue, sales.SELLER_DAILY_REVENUE_SQL),
+    (catalog.log_error_hourly_counts, logs.LOG_ERROR_HOURLY_COUNTS_SQL),
 ]
 
 # Results whose row order is part of the answer.

@@ -119,15 +119,19 @@ def federation_age_band_totals(lines: DataFrame, order: str = "line_id") -> Data
     only, else null, and sums skip nulls (null when a pair has none). One
     row per federation present and band.
     """
+    width = max(BAND_FIELDS) + 1
     first = lines.agg(F.min(order)).scalar()
-    header = lines.filter(F.col(order) == first).agg(F.min("value")).scalar()
-    names = parse_delimited(strip_trailing_cr(header), max(BAND_FIELDS) + 1)
-    body = drop_header(lines, "value", order)
-    record = parse_delimited(strip_trailing_cr("value"), max(BAND_FIELDS) + 1)
-    bands = F.array(*[F.struct(names[f"f{i}"].alias("band"),
-                               parse_digits_long(record[f"f{i}"]).alias("n")) for i in BAND_FIELDS])
-    exploded = body.select(F.nullif(record["f8"], F.lit("")).alias("federation"),
-                           F.inline(bands))
+    header = (lines.filter(F.col(order) == first)
+              .select(parse_delimited(strip_trailing_cr("value"), width).alias("h"))
+              .agg(F.min(F.array(*[F.col("h")[f"f{i}"] for i in BAND_FIELDS]))).scalar())
+    # Parse each line once into a struct, then fan its band counts out.
+    records = drop_header(lines, "value", order).select(
+        parse_delimited(strip_trailing_cr("value"), width).alias("r"))
+    bands = F.array(*[F.struct(header[j].alias("band"),
+                               parse_digits_long(F.col("r")[f"f{i}"]).alias("n"))
+                      for j, i in enumerate(BAND_FIELDS)])
+    exploded = records.select(F.nullif(F.col("r")["f8"], F.lit("")).alias("federation"),
+                              F.inline(bands))
     return exploded.groupBy("federation", "band").agg(F.sum("n").alias("total"))
 
 

@@ -309,6 +309,7 @@ def feed_seller_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_premium_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = _saved_model(spark, tables_dir)
     sink = _sink(spark, "premium-scores")
+    sink.keys = ("partition", "offset")
     run_bounded([stream_jobs.stream_premium_scores(
         _replay(spark, tables_dir, "sale_feed"), model, sink, AVAILABLE_NOW)])
     return spark.read.parquet(sink.path)

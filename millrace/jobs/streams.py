@@ -93,7 +93,9 @@ def premium_scores(argv):
     args = parser.parse_args(argv)
     spark = session(args, "stream-premium-scores")
     model = premium.load_premium_model(args.model)
-    _run(args, stream_jobs.stream_premium_scores(_source(spark, args), model, _sink(args),
+    sink = _sink(args)
+    sink.keys = ("partition", "offset")
+    _run(args, stream_jobs.stream_premium_scores(_source(spark, args), model, sink,
                                                  trigger_of(args)))
 
 

@@ -52,7 +52,8 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
     offsets = splits.select(
         "_file", "_start", "_first",
         (F.sum("_n").over(Window.orderBy("_file", "_start")) - F.col("_n")).alias("_offset"))
-    return (raw.join(F.broadcast(offsets), ["_file", "_start"])
+    # One row per file split: adaptive execution broadcasts it only when small.
+    return (raw.join(offsets, ["_file", "_start"])
             .select((F.col("_offset") + F.col("_pos") - F.col("_first")).alias("line_id"),
                     "value"))
 

@@ -26,6 +26,16 @@ class SinkSpec:
     path: str | None = None
     fmt: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    keys: tuple[str, ...] = ()
+
+    def write_options(self) -> dict[str, str]:
+        """Options for one write; with ``keys``, a MongoDB target upserts on them."""
+        opts = dict(self.options)
+        if self.keys and self.fmt == "mongodb":
+            opts.setdefault("operationType", "replace")
+            opts.setdefault("idFieldList", ",".join(self.keys))
+            opts.setdefault("upsertDocument", "true")
+        return opts
 
 
 def _trigger(writer, trigger: Mapping[str, object] | None):
@@ -33,7 +43,7 @@ def _trigger(writer, trigger: Mapping[str, object] | None):
 
 
 def _save(writer, sink: SinkSpec, path: str | None = None) -> None:
-    writer = writer.format(sink.fmt).options(**dict(sink.options))
+    writer = writer.format(sink.fmt).options(**sink.write_options())
     target = path or sink.path
     writer.save(target) if target is not None else writer.save()
 
@@ -64,9 +74,9 @@ def start_append(df: DataFrame, sink: SinkSpec, trigger: Mapping[str, object] |
     """Append each new row to the target.
 
     File formats use Spark's file sink, whose commit log makes each batch
-    land exactly once. Other formats go through ``foreachBatch``; give them
-    options that upsert on the record key (for MongoDB, ``operationType``
-    ``replace`` with ``idFieldList``) so that a replayed batch overwrites.
+    land exactly once. Other formats go through ``foreachBatch``; with
+    ``sink.keys`` a MongoDB target replaces documents by those fields, so a
+    replayed batch overwrites instead of duplicating.
     """
     writer = df.writeStream.outputMode("append").option("checkpointLocation", sink.checkpoint)
     if name:

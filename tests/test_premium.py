@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.plans import premium, sale_messages
@@ -12,8 +13,9 @@ from millrace.streaming.sinks import SinkSpec, run_bounded
 from tests.helpers import rows_of, same_rows
 
 
-def test_model_laws_and_reload(spark, data_root, scratch):
-    tables = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_model_laws_and_reload(spark, data_root, scratch, folder):
+    tables = os.path.join(data_root, folder)
     sales = read_table(spark, tables, "sale_records")
     path = os.path.join(scratch, "model")
     model, scored = premium.train_premium_model(sales, path)

@@ -19,6 +19,14 @@ from millrace.operators.filters import (
     threshold_label,
 )
 from millrace.operators.joins import exclude_values, keep_values
+from millrace.operators.ml import (
+    assemble_features,
+    fit_logistic,
+    fit_stages,
+    index_categories,
+    load_and_score,
+    save_model,
+)
 from millrace.operators.ordering import (
     consecutive_index,
     single_partition,
@@ -26,10 +34,12 @@ from millrace.operators.ordering import (
     sort_with_tiebreak,
     top_k,
 )
+from millrace.operators.parsing import keep_parsed, parse_records, rejected_parsed
 from millrace.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 
 __all__ = [
     "approx_distinct",
+    "assemble_features",
     "approx_quantiles",
     "avg_and_count_by",
     "collect_by",
@@ -42,9 +52,17 @@ __all__ = [
     "filter_contains",
     "filter_groups",
     "filter_non_empty",
+    "fit_logistic",
+    "fit_stages",
     "heavy_hitters",
+    "index_categories",
+    "keep_parsed",
     "keep_values",
+    "load_and_score",
+    "parse_records",
+    "rejected_parsed",
     "row_count",
+    "save_model",
     "single_partition",
     "sort_by_measure",
     "sort_with_tiebreak",

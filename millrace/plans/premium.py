@@ -10,11 +10,11 @@ features, threshold 0.5, here with at most 10 iterations.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from millrace.operators.filters import label_above
+from millrace.operators.ml import category_indexer, feature_assembler, logistic, save_model
 from millrace.plans.sales import PREMIUM_THRESHOLD, name_index, premium_labels
 
 FEATURES = ["seller_index", "amount"]
@@ -47,10 +47,9 @@ def premium_training_rows(sales: DataFrame) -> DataFrame:
 def premium_estimator(max_iter: int = 10) -> Pipeline:
     """Indexer, assembler and classifier, in order."""
     return Pipeline(stages=[
-        StringIndexer(inputCol="seller_name", outputCol="seller_index",
-                      handleInvalid="keep", stringOrderType="frequencyDesc"),
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter),
+        category_indexer("seller_name", "seller_index", keep_unseen=True),
+        feature_assembler(FEATURES),
+        logistic("label", "features", max_iter),
     ])
 
 
@@ -62,7 +61,7 @@ def train_premium_model(sales: DataFrame, model_path: str | None = None,
     rows = training_rows(sales)
     model = premium_estimator(max_iter).fit(rows)
     if model_path:
-        model.write().overwrite().save(model_path)
+        save_model(model, model_path)
     scored = model.transform(rows).select("transaction_id", "seller_name", "amount", "label",
                                           "seller_index", "prediction")
     return model, scored

@@ -9,40 +9,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from millrace.functions.numbers import parse_decimal_float
-from millrace.functions.records import decode_payload, field_at, split_fields
+from millrace.functions.records import decode_payload
 from millrace.functions.text import space_pieces
+from millrace.operators.parsing import keep_parsed, parse_records, rejected_parsed
 from millrace.plans.premium import training_rows, with_seller_index
 from millrace.plans.sales import name_index
 
 MESSAGE_SEP = ", "
-MIN_PIECES = 2
+# Payload pieces by position, with their types.
+MESSAGE_FIELDS = [("seller_name", "string"), ("amount", "float")]
+_KEYS = ("partition", "offset")
 
 
 def parse_sale_feed(feed: DataFrame) -> DataFrame:
-    """Every message with its pieces: partition, offset, payload, n_pieces, seller_name, amount."""
-    payload = decode_payload("value")
-    pieces = split_fields(payload, MESSAGE_SEP)
-    return feed.select(
-        "partition", "offset", payload.alias("payload"),
-        F.coalesce(F.size(pieces), F.lit(0)).alias("n_pieces"),
-        field_at(pieces, 0).alias("seller_name"),
-        parse_decimal_float(field_at(pieces, 1)).alias("amount"))
+    """Every message with its pieces: partition, offset, payload, n_fields, seller_name, amount."""
+    return parse_records(feed, MESSAGE_SEP, MESSAGE_FIELDS, keep=_KEYS)
 
 
 def sale_messages_parsed(feed: DataFrame) -> DataFrame:
     """Kept messages: partition, offset, seller_name, amount (float). Works on streams."""
-    return (parse_sale_feed(feed)
-            .filter((F.col("n_pieces") >= MIN_PIECES) & F.col("amount").isNotNull())
-            .select("partition", "offset", "seller_name", "amount"))
+    return keep_parsed(parse_sale_feed(feed), MESSAGE_FIELDS, keep=_KEYS)
 
 
 def sale_messages_rejected(feed: DataFrame) -> DataFrame:
     """Dropped messages with the reason ('short' or 'amount'): partition, offset, payload, reason."""
-    short = F.col("n_pieces") < MIN_PIECES
-    return (parse_sale_feed(feed).filter(short | F.col("amount").isNull())
-            .select("partition", "offset", "payload",
-                    F.when(short, "short").otherwise("amount").alias("reason")))
+    return rejected_parsed(parse_sale_feed(feed), MESSAGE_FIELDS, keep=_KEYS, bad="amount")
 
 
 def seller_amounts(messages: DataFrame) -> DataFrame:

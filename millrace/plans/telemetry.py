@@ -12,40 +12,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from millrace.functions.numbers import parse_decimal_float
-from millrace.functions.records import decode_payload, field_at, split_fields
+from millrace.operators.parsing import keep_parsed, parse_records, rejected_parsed
 from millrace.operators.sketches import approx_distinct, approx_quantiles
 
-MIN_FIELDS = 4
+
+# Payload fields by position, with their types.
+READING_FIELDS = [("event_time", "string"), ("scooter_id", "string"), ("zone_id", "string"),
+                  ("battery_level", "float")]
+_KEYS = ("partition", "offset")
 
 
 def parse_telemetry(feed: DataFrame) -> DataFrame:
     """Every message with its parsed fields: partition, offset, payload,
     n_fields, event_time, scooter_id, zone_id, battery_level."""
-    payload = decode_payload("value")
-    fields = split_fields(payload, ";")
-    return feed.select(
-        "partition", "offset", payload.alias("payload"),
-        F.coalesce(F.size(fields), F.lit(0)).alias("n_fields"),
-        field_at(fields, 0).alias("event_time"), field_at(fields, 1).alias("scooter_id"),
-        field_at(fields, 2).alias("zone_id"),
-        parse_decimal_float(field_at(fields, 3)).alias("battery_level"))
+    return parse_records(feed, ";", READING_FIELDS, keep=_KEYS)
 
 
 def scooter_readings(feed: DataFrame) -> DataFrame:
     """Kept readings: partition, offset, event_time, scooter_id, zone_id, battery_level."""
-    return (parse_telemetry(feed)
-            .filter((F.col("n_fields") >= MIN_FIELDS) & F.col("battery_level").isNotNull())
-            .select("partition", "offset", "event_time", "scooter_id", "zone_id", "battery_level"))
+    return keep_parsed(parse_telemetry(feed), READING_FIELDS, keep=_KEYS)
 
 
 def scooter_rejected_messages(feed: DataFrame) -> DataFrame:
     """Dropped messages with the reason ('short' or 'battery'): partition, offset, payload, reason."""
-    parsed = parse_telemetry(feed)
-    short = F.col("n_fields") < MIN_FIELDS
-    return (parsed.filter(short | F.col("battery_level").isNull())
-            .select("partition", "offset", "payload",
-                    F.when(short, "short").otherwise("battery").alias("reason")))
+    return rejected_parsed(parse_telemetry(feed), READING_FIELDS, keep=_KEYS, bad="battery")
 
 
 def zone_battery(readings: DataFrame) -> DataFrame:

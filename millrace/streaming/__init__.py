@@ -10,9 +10,10 @@ from millrace.streaming.sinks import (
     read_latest,
     run_bounded,
     start_append,
+    start_fan_out,
     start_snapshot,
     start_updates,
 )
 
-__all__ = ["SinkSpec", "read_latest", "run_bounded", "start_append", "start_snapshot",
+__all__ = ["SinkSpec", "read_latest", "run_bounded", "start_append", "start_fan_out", "start_snapshot",
            "start_updates"]

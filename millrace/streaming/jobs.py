@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.plans import logs, premium, sale_messages, telemetry
-from millrace.streaming.sinks import SinkSpec, start_append, start_snapshot, start_updates
+from millrace.streaming.sinks import SinkSpec, start_append, start_fan_out, start_snapshot, start_updates
 
 Trigger = Mapping[str, object] | None
 
@@ -25,8 +25,7 @@ def stream_word_counts(feed: DataFrame, collection: SinkSpec, second: SinkSpec,
                        trigger: Trigger = None) -> list[StreamingQuery]:
     """Running token counts, delivered whole to two sinks with separate checkpoints."""
     counts = sale_messages.message_word_counts(feed)
-    return [start_snapshot(counts, collection, trigger=trigger),
-            start_snapshot(counts, second, trigger=trigger)]
+    return start_fan_out(counts, [collection, second], "snapshot", trigger)
 
 
 def stream_zone_battery(feed: DataFrame, sink: SinkSpec, trigger: Trigger = None) -> StreamingQuery:

@@ -139,3 +139,15 @@ def run_bounded(queries: Sequence[StreamingQuery], timeout: float | None = None)
         for query in queries:
             if query.isActive:
                 query.stop()
+
+
+def start_fan_out(df: DataFrame, sinks: Sequence[SinkSpec], mode: str = "snapshot",
+                  trigger: Mapping[str, object] | None = None) -> list[StreamingQuery]:
+    """Deliver one result to several sinks, one query (and checkpoint) per sink.
+
+    Each query keeps its own state and progress, so a slow or failed sink
+    does not hold back the others. ``mode`` is ``snapshot``, ``append`` or
+    ``updates``.
+    """
+    start = {"snapshot": start_snapshot, "append": start_append, "updates": start_updates}[mode]
+    return [start(df, sink, trigger=trigger) for sink in sinks]

@@ -147,8 +147,7 @@ def anagram_groups_top200(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anagram_groups_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anagrams.anagram_classes(_t(spark, tables_dir, "word_list").select("value").distinct(),
-                                    distinct=True)
+    return anagrams.anagram_classes(_t(spark, tables_dir, "word_list"), distinct=True)
 
 
 def anagram_class_size_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

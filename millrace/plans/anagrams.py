@@ -79,8 +79,12 @@ def anagram_class_size_counts(words: DataFrame, col: str = "value", min_size: in
 
 
 def prose_anagram_groups(lines: DataFrame, min_size: int = 2) -> DataFrame:
-    """Classes among the distinct cleaned tokens of free text (no stop-word removal)."""
-    return anagram_classes(clean_tokens(lines).distinct(), "word", min_size, distinct=True)
+    """Classes among the distinct cleaned tokens of free text (no stop-word removal).
+
+    Grouping by (signature, word) already removes repeated tokens, so no
+    separate distinct step (and shuffle) is needed.
+    """
+    return anagram_classes(clean_tokens(lines), "word", min_size, distinct=True)
 
 
 # DuckDB statements over a view ``word_list``.

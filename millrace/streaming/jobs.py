@@ -10,6 +10,7 @@ a checkpoint is first created.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -21,6 +22,11 @@ from millrace.streaming.sinks import SinkSpec, start_append, start_fan_out, star
 Trigger = Mapping[str, object] | None
 
 
+def _keyed(sink: SinkSpec, *keys: str) -> SinkSpec:
+    """The sink, upserting on ``keys`` unless it names its own."""
+    return sink if sink.keys else replace(sink, keys=tuple(keys))
+
+
 def stream_word_counts(feed: DataFrame, collection: SinkSpec, second: SinkSpec,
                        trigger: Trigger = None) -> list[StreamingQuery]:
     """Running token counts, delivered whole to two sinks with separate checkpoints."""
@@ -38,7 +44,7 @@ def stream_scooter_reading_counts(feed: DataFrame, sink: SinkSpec,
                                   trigger: Trigger = None) -> StreamingQuery:
     """Running readings per scooter, writing only the scooters that changed."""
     agg = telemetry.scooter_reading_counts(telemetry.scooter_readings(feed))
-    return start_updates(agg, sink, trigger=trigger)
+    return start_updates(agg, _keyed(sink, "scooter_id"), trigger=trigger)
 
 
 def stream_zone_distinct_scooters_approx(feed: DataFrame, sink: SinkSpec,
@@ -61,7 +67,7 @@ def stream_sale_messages(feed: DataFrame, sink: SinkSpec, trigger: Trigger = Non
 def stream_seller_amounts(feed: DataFrame, sink: SinkSpec, trigger: Trigger = None) -> StreamingQuery:
     """Running message count and mean amount per seller, writing changed sellers only."""
     agg = sale_messages.seller_amounts(sale_messages.sale_messages_parsed(feed))
-    return start_updates(agg, sink, trigger=trigger)
+    return start_updates(agg, _keyed(sink, "seller_name"), trigger=trigger)
 
 
 def stream_premium_scores(feed: DataFrame, model: PipelineModel, sink: SinkSpec,
@@ -73,7 +79,7 @@ def stream_premium_scores(feed: DataFrame, model: PipelineModel, sink: SinkSpec,
     """
     scored = premium.score_records(model, sale_messages.sale_messages_parsed(feed),
                                    keep=("partition", "offset"))
-    return start_append(scored, sink, trigger=trigger)
+    return start_append(scored, _keyed(sink, "partition", "offset"), trigger=trigger)
 
 
 def stream_log_error_counts(lines: DataFrame, sink: SinkSpec, trigger: Trigger = None) -> StreamingQuery:

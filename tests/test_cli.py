@@ -1,4 +1,7 @@
-"""Command-line jobs run in-process on small files written by the test."""
+"""Command-line jobs run in-process on small files written by the test.
+
+All file contents here are made up for the tests.
+"""
 
 import glob
 import os

@@ -11,6 +11,7 @@ def _lines(spark, values):
                                  "line_id long, source string, value string")
 
 
+# Made-up log lines for the test, including malformed ones.
 LOG = [
     "2026-01-01 10:00:00 ERROR: DB - host:5432 down",
     "2026-01-01 10:00:01 ERROR: DB - host:5433 down",
@@ -45,6 +46,7 @@ def _prose(spark, text_lines, stops):
 
 
 def test_word_frequencies(spark):
+    # Made-up text and stop words for the test.
     lines, stop = _prose(spark, ["The cat  saw the Cat.", "", "I saw a cat"], '["the","a","I"]')
     got = [(r.word, r.n) for r in words.word_frequencies(lines, stop).collect()]
     assert got == [("cat", 2), ("saw", 2), ("cat.", 1), ("i", 1)]
@@ -77,7 +79,7 @@ def test_anagram_classes(spark):
     assert sizes == {(3, 1, 3), (2, 2, 4)}
 
 
-# Invented licence rows; the c* columns are placeholders.
+# Made-up licence rows for the test; the c* columns are placeholders.
 LICENCE = [
     '"c0";"c1";"Departement";"c3";"c4";"c5";"c6";"Code";"Fédération";"c9";"c10";"c11";"c12";"c13";"c14";"c15";"c16";"Total"',
     '"";"";"01";"R1";"";"";"";"111";"Football";"";"";"";"";"";"";"";"";"20"',
@@ -112,6 +114,7 @@ def test_licence_reports(spark):
     assert counts == {("01", 6), ("2A", 2)}
 
 
+# Made-up sales for the test, with a bad amount and a repeated row.
 SALES = [(1, 2, "Birch", "200.50"), (2, 1, "Alder", "150.00"), (3, 1, "Alder", "50.50"),
          (4, 3, "Cedar", "oops"), (5, 4, "Elm", "10.00"), (5, 4, "Elm", "10.00"), (6, 4, "Elm ", "1,5")]
 
@@ -139,6 +142,7 @@ def _feed(spark, payloads):
 
 
 def test_telemetry_parsing(spark):
+    # Made-up telemetry payloads for the test, some deliberately malformed.
     feed = _feed(spark, ["2026-01-01 10:00:00;s1;A;80", "2026-01-01 10:01:00;s1;A;60",
                          "2026-01-01 10:02:00;s2;B;low", "2026-01-01 10:03:00;s2",
                          "not-a-time;s3;B;50;extra", "2020-01-01 00:00:00;s4;A;10",
@@ -151,6 +155,7 @@ def test_telemetry_parsing(spark):
 
 
 def test_sale_message_parsing(spark):
+    # Made-up sale messages for the test, some deliberately malformed.
     feed = _feed(spark, ["Alder, 20", "Newcomer, 900.5", "Birch, 300, extra", "Alder,20", "Alder, abc", ", 5", None])
     got = [(r.offset, r.seller_name, r.amount) for r in sale_messages_parsed(feed).orderBy("offset").collect()]
     assert got == [(0, "Alder", 20.0), (1, "Newcomer", 900.5), (2, "Birch", 300.0), (5, "", 5.0)]

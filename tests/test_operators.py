@@ -64,6 +64,7 @@ def test_model_blocks_round_trip(spark, scratch):
 
 
 def test_parse_records_types_and_reasons(spark):
+    # Made-up payloads for the test, some deliberately malformed.
     rows = [(b"1;x;2.5",), (b"2;y",), (b"z;q;1",), (None,), (b"4;w;-3;extra",)]
     df = spark.createDataFrame(rows, "value binary")
     fields = [("id", "long"), ("name", "string"), ("measure", "double")]

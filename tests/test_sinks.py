@@ -12,6 +12,7 @@ from tests.helpers import rows_of
 
 
 def test_single_csv_round_trip(spark, scratch):
+    # Made-up rows for the test, with blanks, quotes and a line break.
     rows = [(1, "Alder ", 10.5), (2, " semi;colon", None), (3, "", 2.0), (4, None, 1.0),
             (5, 'quote"inside', 3.0), (6, "line\nbreak", 4.0)]
     df = spark.createDataFrame(rows, "seller_id long, seller_name string, amount double")
@@ -35,6 +36,7 @@ def test_header_names_and_leading_zeros(spark, scratch):
 
 
 def test_typed_csv_reader_nulls_bad_cells(spark, scratch):
+    # A made-up sales file for the test, with an unreadable amount.
     path = os.path.join(scratch, "sales.csv")
     with open(path, "w", encoding="utf-8") as f:
         f.write("transaction_id,seller_id,seller_name,amount,date\n1,2,Birch,200.50,2026-01-01\n"

@@ -15,16 +15,24 @@ def filter_non_empty(df: DataFrame, col: str) -> DataFrame:
     return df.filter(F.length(col) > 0)
 
 
+def first_line(lines: DataFrame, value: str = "value", order: str = "line_id") -> DataFrame:
+    """The line with the smallest ``order``, as a one-row DataFrame of ``value``.
+
+    The smallest position is a scalar subquery that reads only the position
+    column; the line itself is fetched through a filter pushed into the scan,
+    so other row groups are skipped.
+    """
+    first = lines.agg(F.min(order)).scalar()
+    return lines.filter(F.col(order) == first).agg(F.min(value).alias(value))
+
+
 def drop_header(lines: DataFrame, value: str = "value", order: str = "line_id") -> DataFrame:
     """Drop every line equal to the first line (smallest ``order``).
 
-    The header is found by two scalar subqueries evaluated once: the
-    smallest position, which reads only the position column, then that
-    line's text, fetched through a filter pushed into the scan so that
-    other row groups are skipped. Concatenated exports lose every copy.
+    The header is evaluated once as a scalar subquery; concatenated exports
+    lose every copy of it.
     """
-    first = lines.agg(F.min(order)).scalar()
-    header = lines.filter(F.col(order) == first).agg(F.min(value)).scalar()
+    header = first_line(lines, value, order).scalar()
     return lines.filter(F.col(value) != header)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from millrace.functions.numbers import parse_digits_long
 from millrace.functions.records import parse_delimited, strip_trailing_cr
 from millrace.operators.aggregates import sql_over_views, sum_with_label
-from millrace.operators.filters import drop_header
+from millrace.operators.filters import drop_header, first_line
 from millrace.operators.ordering import top_k
 from millrace.sources.files import read_positional
 
@@ -120,10 +120,9 @@ def federation_age_band_totals(lines: DataFrame, order: str = "line_id") -> Data
     row per federation present and band.
     """
     width = max(BAND_FIELDS) + 1
-    first = lines.agg(F.min(order)).scalar()
-    header = (lines.filter(F.col(order) == first)
+    header = (first_line(lines, "value", order)
               .select(parse_delimited(strip_trailing_cr("value"), width).alias("h"))
-              .agg(F.min(F.array(*[F.col("h")[f"f{i}"] for i in BAND_FIELDS]))).scalar())
+              .select(F.array(*[F.col("h")[f"f{i}"] for i in BAND_FIELDS])).scalar())
     # Parse each line once into a struct, then fan its band counts out.
     records = drop_header(lines, "value", order).select(
         parse_delimited(strip_trailing_cr("value"), width).alias("r"))

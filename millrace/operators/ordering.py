@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from millrace.session import checkpoint_root
+from millrace.session import work_path
 
 # monotonically_increasing_id() keeps the row's position within its
 # partition in the low 33 bits and the partition index above them.
@@ -51,18 +51,21 @@ def consecutive_index(df: DataFrame, order: Sequence[Column], out: str = "index"
     """Number the rows 0, 1, 2, ... in ``order`` without gathering them on one task.
 
     Rows are range-partitioned and sorted, tagged with their partition and
-    position, and written to the checkpoint folder so that both passes below
-    see the same partitioning. Per-partition row counts (one row per
+    position, and written once as a Parquet table under the shared
+    checkpoint folder, so both passes below read the same tags (a rerun of
+    the range sampling could otherwise cut partitions differently) and a
+    lost executor does not lose them. Per-partition row counts (one row per
     partition) give each partition's offset. ``order`` must be a total order
     for the numbering to be deterministic.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_row_id", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    path = work_path(spark, "consecutive-index")
+    (df.repartitionByRange(n, *order)
+     .sortWithinPartitions(*order)
+     .withColumn("_row_id", F.monotonically_increasing_id())
+     .write.parquet(path))
+    tagged = spark.read.parquet(path)
     part = F.shiftright("_row_id", _ROW_BITS)
     pos = F.col("_row_id").bitwiseAND((1 << _ROW_BITS) - 1)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))

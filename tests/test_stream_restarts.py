@@ -30,7 +30,6 @@ def _feed_in_two_steps(spark, src, folder, start, read_result, parts=3):
     return read_result()
 
 
-
 CASES = {
     "zone_battery": ("scooter_feed", lambda st, sk, m: [jobs.stream_zone_battery(st, sk, ONCE)],
                      lambda b, m: telemetry.zone_battery(telemetry.scooter_readings(b)), None),

@@ -7,6 +7,7 @@ batch replaces its own output instead of duplicating it.
 
 from millrace.streaming.sinks import (
     SinkSpec,
+    compact_updates,
     read_latest,
     run_bounded,
     start_append,
@@ -15,5 +16,5 @@ from millrace.streaming.sinks import (
     start_updates,
 )
 
-__all__ = ["SinkSpec", "read_latest", "run_bounded", "start_append", "start_fan_out", "start_snapshot",
+__all__ = ["SinkSpec", "compact_updates", "read_latest", "run_bounded", "start_append", "start_fan_out", "start_snapshot",
            "start_updates"]

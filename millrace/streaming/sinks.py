@@ -151,3 +151,12 @@ def start_fan_out(df: DataFrame, sinks: Sequence[SinkSpec], mode: str = "snapsho
     """
     start = {"snapshot": start_snapshot, "append": start_append, "updates": start_updates}[mode]
     return [start(df, sink, trigger=trigger) for sink in sinks]
+
+
+def compact_updates(spark: SparkSession, path: str, keys: Sequence[str], target: str,
+                    fmt: str = "parquet") -> DataFrame:
+    """Write the current value per key of an update log as a table at ``target``
+    and return it; readers can then start from the table instead of replaying
+    every micro-batch folder. The log itself is left in place."""
+    read_latest(spark, path, keys, fmt).write.mode("overwrite").format(fmt).save(target)
+    return spark.read.format(fmt).load(target)

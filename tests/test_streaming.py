@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from millrace.plans import logs, sale_messages, telemetry
 from millrace.sources.messages import read_message_stream
 from millrace.streaming import jobs
-from millrace.streaming.sinks import SinkSpec, read_latest, run_bounded
+from millrace.streaming.sinks import SinkSpec, compact_updates, read_latest, run_bounded
 
 from tests.helpers import rows_of, same_rows
 
@@ -70,6 +70,8 @@ def test_update_log_and_append_across_restart(spark, data_root, scratch):
     batch = spark.read.parquet(src)
     expected = sale_messages.seller_amounts(sale_messages.sale_messages_parsed(batch))
     assert same_rows(rows_of(read_latest(spark, amounts.path, ["seller_name"])), rows_of(expected))
+    compacted = compact_updates(spark, amounts.path, ["seller_name"], os.path.join(scratch, "compacted"))
+    assert same_rows(rows_of(compacted), rows_of(expected))
     assert same_rows(rows_of(spark.read.parquet(parsed.path)),
                      rows_of(sale_messages.sale_messages_parsed(batch)))
 

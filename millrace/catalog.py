@@ -302,7 +302,7 @@ def premium_model_coefficients(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def feed_seller_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sale_messages.feed_seller_index(_sales(spark, tables_dir), _t(spark, tables_dir, "sale_feed"))
+    return sale_messages.feed_seller_index(_sales(spark, tables_dir), _sale_feed(spark, tables_dir))
 
 
 def stream_premium_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,7 +317,14 @@ def stream_premium_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Telemetry
 
 def _feed(spark, tables_dir):
-    return _t(spark, tables_dir, "scooter_feed")
+    # Parsing payloads is the CPU-heavy step, so the messages are spread over all cores.
+    return read_table(spark, tables_dir, "scooter_feed",
+                      min_partitions=spark.sparkContext.defaultParallelism)
+
+
+def _sale_feed(spark, tables_dir):
+    return read_table(spark, tables_dir, "sale_feed",
+                      min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def scooter_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,7 +377,7 @@ def sale_messages_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sale_messages_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sale_messages.sale_messages_rejected(_t(spark, tables_dir, "sale_feed"))
+    return sale_messages.sale_messages_rejected(_sale_feed(spark, tables_dir))
 
 
 def stream_seller_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:

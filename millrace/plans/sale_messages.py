@@ -22,7 +22,7 @@ _KEYS = ("partition", "offset")
 
 
 def parse_sale_feed(feed: DataFrame) -> DataFrame:
-    """Every message with its pieces: partition, offset, payload, n_fields, seller_name, amount."""
+    """Every message with its pieces as text: partition, offset, payload, n_fields, seller_name, amount."""
     return parse_records(feed, MESSAGE_SEP, MESSAGE_FIELDS, keep=_KEYS)
 
 

@@ -23,7 +23,7 @@ _KEYS = ("partition", "offset")
 
 
 def parse_telemetry(feed: DataFrame) -> DataFrame:
-    """Every message with its parsed fields: partition, offset, payload,
+    """Every message with its fields as text: partition, offset, payload,
     n_fields, event_time, scooter_id, zone_id, battery_level."""
     return parse_records(feed, ";", READING_FIELDS, keep=_KEYS)
 

@@ -24,10 +24,15 @@ def stop_word_list(stop_words: DataFrame) -> DataFrame:
 
 
 def clean_tokens(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Cleaned tokens of ``lines.value``, one row each: *keep, word."""
-    pieces = lines.select(*keep, F.explode(F.split(lower_case("value"), " ", -1)).alias("_piece"))
-    return (pieces.select(*keep, strip_whitespace("_piece").alias("word"))
-            .filter(F.length("word") > 0))
+    """Cleaned tokens of ``lines.value``, one row each: *keep, word.
+
+    Pieces are stripped and filtered inside the array before exploding, so
+    each strip runs once (a filter after the explode would be evaluated
+    before the projection and strip every piece twice).
+    """
+    pieces = F.split(lower_case("value"), " ", -1)
+    stripped = F.filter(F.transform(pieces, strip_whitespace), lambda w: F.length(w) > 0)
+    return lines.select(*keep, F.explode(stripped).alias("word"))
 
 
 def raw_tokens(lines: DataFrame, col: str = "value") -> DataFrame:

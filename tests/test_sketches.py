@@ -87,3 +87,22 @@ def test_stop_words_remain_excluded_in_approx_paths(spark, data_root):
     prose, stops = read_table(spark, tables, "prose_lines"), read_table(spark, tables, "stop_words")
     remaining = words.remaining_tokens(prose, stops)
     assert remaining.count() == words.vocabulary_size(prose, stops).first().n_tokens
+
+
+def test_prose_anagram_groups_against_brute_force(spark, data_root):
+    import collections
+
+    import pyarrow.parquet as pq
+
+    tables = os.path.join(data_root, "odd")
+    tokens = set()
+    for row in pq.read_table(os.path.join(tables, "prose_lines.parquet")).to_pylist():
+        for piece in row["value"].lower().split(" "):
+            if piece.strip():
+                tokens.add(piece.strip())
+    classes = collections.defaultdict(list)
+    for word in tokens:
+        classes["".join(sorted(word))].append(word)
+    expected = {sig: sorted(ws) for sig, ws in classes.items() if len(ws) >= 2}
+    got = {r.signature: (list(r.words), r.n) for r in catalog.prose_anagram_groups(spark, tables).collect()}
+    assert got == {sig: (ws, len(ws)) for sig, ws in expected.items()}

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from millrace.operators.filters import label_above
 from millrace.operators.ml import category_indexer, feature_assembler, logistic, save_model
-from millrace.plans.sales import PREMIUM_THRESHOLD, name_index, premium_labels
+from millrace.plans.sales import PREMIUM_THRESHOLD, name_index, readable_sales
 
 FEATURES = ["seller_index", "amount"]
 
 
 def training_rows(sales: DataFrame, threshold: float = PREMIUM_THRESHOLD) -> DataFrame:
     """Sales with a readable amount and their label: transaction_id, seller_name, amount, label."""
-    return premium_labels(sales, threshold).filter(F.col("amount").isNotNull())
+    return readable_sales(sales, threshold)
 
 
 def with_seller_index(rows: DataFrame, index: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from millrace.functions.numbers import parse_decimal_double, parse_decimal_exact
+from millrace.functions.numbers import DECIMAL_TEXT, parse_decimal_double, parse_decimal_exact
 from millrace.operators.aggregates import row_count
 from millrace.operators.filters import label_above
 from millrace.operators.ordering import consecutive_index
@@ -98,9 +98,22 @@ def sale_row_count(sales: DataFrame) -> DataFrame:
     return row_count(sales, "n_rows")
 
 
+def readable_sales(sales: DataFrame, threshold: float = PREMIUM_THRESHOLD) -> DataFrame:
+    """Sales whose amount is plain decimal text, labelled: transaction_id,
+    seller_name, amount, label.
+
+    The text is tested in the filter and cast in the projection, so each
+    runs once per row.
+    """
+    amount = F.col("amount").try_cast("double")
+    return (sales.filter(F.col("amount").rlike(DECIMAL_TEXT))
+            .select("transaction_id", "seller_name", amount.alias("amount"),
+                    label_above(amount, threshold).alias("label")))
+
+
 def seller_premium_rates(sales: DataFrame, threshold: float = PREMIUM_THRESHOLD) -> DataFrame:
     """Share of each seller's readable sales above ``threshold``: seller_name, n, n_premium, rate."""
-    labelled = premium_labels(sales, threshold).filter(F.col("amount").isNotNull())
+    labelled = readable_sales(sales, threshold)
     rates = labelled.groupBy("seller_name").agg(F.count(F.lit(1)).alias("n"),
                                                 F.sum("label").cast("long").alias("n_premium"))
     return rates.select("seller_name", "n", "n_premium",

@@ -95,11 +95,15 @@ def federation_department_shares(records: DataFrame) -> DataFrame:
 
 
 def federation_code_name_conflicts(records: DataFrame) -> DataFrame:
-    """Codes appearing under two or more names: code, names (sorted), n_names."""
-    names = (records.filter(F.col("code").isNotNull() & F.col("federation").isNotNull())
-             .groupBy("code").agg(F.array_sort(F.collect_set("federation")).alias("names")))
-    return (names.select("code", "names", F.size("names").alias("n_names"))
-            .filter(F.col("n_names") >= 2))
+    """Codes appearing under two or more names: code, names (sorted), n_names.
+
+    Null names drop out of ``collect_set``; the null code group is removed
+    after aggregation by a condition that also reads the aggregate, so it is
+    not pushed below the parse (which would then run twice per line).
+    """
+    names = records.groupBy("code").agg(F.array_sort(F.collect_set("federation")).alias("names"))
+    keep = F.when(F.col("code").isNotNull(), F.size("names") >= 2).otherwise(F.lit(False))
+    return names.filter(keep).select("code", "names", F.size("names").alias("n_names"))
 
 
 def region_licence_totals(lines: DataFrame) -> DataFrame:

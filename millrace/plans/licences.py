@@ -77,9 +77,13 @@ def licence_distribution(records: DataFrame, federation: str = "Football") -> Da
     ``pct`` is the department's share of the federation's summed total. The
     overall sum is a window over the per-department rows, one per department.
     """
-    per_dept = (records.filter(F.col("federation") == federation)
-                .groupBy("departement")
-                .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("total").alias("total")))
+    # Conditional aggregates instead of a row filter: a filter would be pushed
+    # below the parse and make every line be parsed twice.
+    chosen = F.col("federation") == federation
+    per_dept = (records.groupBy("departement")
+                .agg(F.count(F.when(chosen, F.lit(1))).alias("n_rows"),
+                     F.sum(F.when(chosen, F.col("total"))).alias("total"))
+                .filter(F.col("n_rows") > 0))
     overall = F.sum("total").over(Window.partitionBy())
     pct = F.try_divide(F.lit(100.0) * F.col("total"), overall.cast("double"))
     return (per_dept.select("departement", "n_rows", "total", pct.alias("pct"))

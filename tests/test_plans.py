@@ -59,3 +59,15 @@ def test_top_k_is_take_ordered(spark, tables):
 def test_partial_aggregation_before_shuffle(spark, tables):
     plan = plan_of(catalog.raw_token_counts(spark, tables))
     assert plan.index("HashAggregate") < plan.index("Exchange") < plan.rindex("HashAggregate")
+
+
+def test_spreading_only_small_inputs(spark, tables, scratch):
+    from millrace.sources.files import read_table
+
+    small = read_table(spark, tables, "prose_lines", min_partitions=4)
+    assert "RoundRobinPartitioning" in plan_of(small)
+    # A table already split into enough pieces is read as it is.
+    spark.read.parquet(os.path.join(tables, "prose_lines.parquet")).repartition(6) \
+        .write.parquet(os.path.join(scratch, "prose_lines.parquet"))
+    large = read_table(spark, scratch, "prose_lines", min_partitions=4)
+    assert "Exchange" not in plan_of(large)

@@ -12,11 +12,13 @@ from millrace.sinks.files import write_collection, write_lines, write_table
 from millrace.sources.files import read_lines
 
 
-def _io(description: str, extra=None):
+def _io(description: str, extra=None, output_required: bool = True):
     parser = base_parser(description)
     parser.add_argument("--input", required=True, help="input table or text file(s)")
     parser.add_argument("--input-format", default="parquet", help="parquet or text")
-    parser.add_argument("--output", required=True, help="output location")
+    parser.add_argument("--output", required=output_required,
+                        help="output location" + ("" if output_required else
+                                                  " (not needed for a database collection)"))
     if extra:
         extra(parser)
     return parser
@@ -96,7 +98,7 @@ def licence_totals_by_code(argv):
 
 def federation_totals(argv):
     """Totals per (code, federation): first 10 logged, the collection replaced."""
-    args = _io("Federation totals", _collection_args).parse_args(argv)
+    args = _io("Federation totals", _collection_args, output_required=False).parse_args(argv)
     spark = session(args, "federation-totals")
     records = licences.licence_records(read_lines(spark, args.input, args.input_format))
     log_rows("top 10 federations", licences.federation_totals_top(records, 10))
@@ -113,7 +115,7 @@ def licence_distribution(argv):
 
 def seller_revenue(argv):
     """Revenue per seller from a fixed-schema sales table; the collection replaced."""
-    args = _io("Seller revenue", _collection_args).parse_args(argv)
+    args = _io("Seller revenue", _collection_args, output_required=False).parse_args(argv)
     spark = session(args, "seller-revenue")
     sales_df = spark.read.format(args.input_format).load(args.input) if args.input_format != "csv" else (
         spark.read.schema("transaction_id long, seller_id long, seller_name string, amount string, "

@@ -77,3 +77,23 @@ def test_word_list_reader(spark, scratch):
 def test_rows_helper_is_stable(spark):
     df = spark.createDataFrame([(1.0000000001,)], "x double")
     assert rows_of(df) == [(1.0,)]
+
+
+def test_read_lines_numbers_across_files_and_splits(spark, scratch):
+    folder = os.path.join(scratch, "text")
+    os.makedirs(folder)
+    expected = []
+    for name in ("a.txt", "b.txt"):
+        lines = [f"{name} line {i:05d}" for i in range(3000)]
+        expected += lines
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        df = read_lines(spark, folder)
+        assert df.rdd.getNumPartitions() > 4
+        got = [(r.line_id, r.value) for r in df.orderBy("line_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == list(enumerate(expected))

@@ -10,7 +10,8 @@ from millrace.functions import char_signature, lower_case, parse_decimal_double,
 from millrace.functions.records import count_fields, parse_delimited, split_quoted
 
 BLANKS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0       　"
-SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=15, deadline=None, derandomize=True,
+                    suppress_health_check=list(HealthCheck))
 # Strings mixing letters, accents, Greek capitals, blanks and emoji.
 words = st.text(alphabet=st.sampled_from(list("abcÉéΣΑİß😀-' ") + list(BLANKS)), max_size=12)
 

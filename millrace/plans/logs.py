@@ -99,7 +99,10 @@ def log_error_hourly_counts(lines: DataFrame, marker: str = ERROR_MARKER) -> Dat
     """
     hour = F.nullif(F.regexp_extract("value", HOUR_PATTERN, 1), F.lit(""))
     hours = filter_contains(lines, "value", marker).select(hour.alias("hour"))
-    return count_by(hours.filter(F.col("hour").isNotNull()), ["hour"])
+    # The null group is dropped after counting, by a condition that also reads
+    # the count, so the time pattern is not matched a second time in a filter.
+    counts = count_by(hours, ["hour"])
+    return counts.filter(F.when(F.col("hour").isNotNull(), F.col("n") > 0).otherwise(F.lit(False)))
 
 
 # DuckDB statements over a view ``log_lines`` that state the same results.

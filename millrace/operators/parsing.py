@@ -35,7 +35,8 @@ def parse_records(df: DataFrame, sep: str, fields: Sequence[tuple[str, str]],
                   value: str = "value", keep: Sequence[str] = (),
                   binary: bool = True) -> DataFrame:
     """Split each payload at every literal ``sep`` (no quoting, no trimming)
-    and pick the leading fields by position, as text.
+    and pick the leading fields by position, as text. ``sep`` must not
+    overlap itself (``;``, ``:`` and ``, `` are fine; ``aa`` is not).
 
     Returns ``keep`` columns, ``payload`` (the decoded text), ``n_fields``
     (0 for a null payload) and one text column per field (null when

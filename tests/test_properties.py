@@ -70,3 +70,28 @@ def test_delimited_parsers_match_python_csv(spark, rows):
 
 def test_column_helper_keeps_order(spark):
     assert _column(spark, ["b", "a"], F.col("v")) == ["b", "a"]
+
+
+payload_text = st.text(alphabet=st.sampled_from(list("ab;, 1.-é")), max_size=12)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), payload_text), min_size=1, max_size=40),
+       st.sampled_from([";", ", "]))
+def test_parse_records_matches_python_split(spark, payloads, sep):
+    from millrace.operators.parsing import keep_parsed, parse_records, rejected_parsed
+
+    fields = [("name", "string"), ("amount", "double"), ("tag", "string")]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i long, v string")
+    parsed = parse_records(df, sep, fields, value="v", keep=("i",), binary=False)
+    kept = {r.i: (r.name, r.amount, r.tag) for r in keep_parsed(parsed, fields, keep=("i",)).collect()}
+    rejected = {r.i: r.reason for r in rejected_parsed(parsed, fields, keep=("i",)).collect()}
+    for i, p in enumerate(payloads):
+        pieces = [] if p is None else p.split(sep)
+        if len(pieces) < 3:
+            assert rejected[i] == "short"
+        elif not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", pieces[1]):
+            assert rejected[i] == "bad"
+        else:
+            assert kept[i] == (pieces[0], float(pieces[1]), pieces[2])
+    assert len(kept) + len(rejected) == len(payloads)

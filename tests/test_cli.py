@@ -84,3 +84,28 @@ def test_stream_job_restarts_from_checkpoint(spark, data_root, scratch):
     main(args)
     got = spark.read.parquet(os.path.join(scratch, "out"))
     assert got.agg({"nb_scooter": "sum"}).first()[0] == 19370
+
+
+def test_seller_revenue_job_from_csv(spark, scratch):
+    src = _write(os.path.join(scratch, "sales.csv"),
+                 "transaction_id,seller_id,seller_name,amount,sale_date\n"
+                 "1,2,Birch,200.50,2026-01-01\n2,1,Alder,150.00,2026-01-01\n"
+                 "3,1,Alder,50.50,2026-01-02\n4,3,Cedar,oops,2026-01-02\n")
+    out = os.path.join(scratch, "revenue")
+    main(["seller-revenue", "--input", src, "--input-format", "csv", "--output", out,
+          "--output-format", "json"])
+    got = spark.read.schema("seller_id long, seller_name string, amount double").json(out)
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "Alder", 200.5), (2, "Birch", 200.5),
+                                                       (3, "Cedar", None)]
+
+
+def test_train_then_score_premium_jobs(spark, data_root, scratch):
+    sales = os.path.join(data_root, "sf0.01", "sale_records.parquet")
+    model = os.path.join(scratch, "model")
+    main(["train-premium", "--input", sales, "--output", model])
+    scores = os.path.join(scratch, "scores")
+    main(["score-premium", "--input", sales, "--model", model, "--output", scores])
+    got = spark.read.parquet(scores)
+    assert got.columns == ["transaction_id", "seller_name", "amount", "prediction"]
+    assert got.count() == spark.read.parquet(sales).filter(
+        "amount rlike '^-?[0-9]+(\\\\.[0-9]+)?$'").count()

@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     argv = list(sys.argv[1:] if argv is None else argv)
     if not argv or argv[0] not in JOBS:
         print("usage: python -m millrace.jobs <job> [--help]\njobs: " + ", ".join(JOBS))
-        return 2
+        return 0 if argv[:1] in (["-h"], ["--help"]) else 2
     JOBS[argv[0]](argv[1:])
     return 0
 

@@ -78,7 +78,7 @@ def measure_quality(docs: DataFrame, text: str = "text", keep: list[str] | None
 
 
 #: Measures under adaptive limits, each with the distance from the group's median that is always allowed.
-ALLOWANCES = {"symbol_share": 0.03, "repeat_share": 0.2, "duplicate_line_rate": 0.1}
+ALLOWANCES = {"symbol_share": 0.03, "repeat_share": 0.3, "duplicate_line_rate": 0.1}
 SPREADS = 4.0
 SMALL_GROUP = 200
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import byte_pairs, packing, quality, token_counts
+from millrace.llm import byte_pairs, near_duplicates, packing, quality, token_counts
 from millrace.llm.vocabularies import tokenizer_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -44,3 +44,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of every document and the verdict of the adaptive rules."""
     return quality.judge_quality(_table(spark, tables_dir, "documents"), keep=["doc_id"])
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_duplicates.find_near_duplicates(_table(spark, tables_dir, "documents"))

@@ -80,7 +80,7 @@ class PrefixEncoder:
         """Whether ``right`` can follow ``left`` in an encoding."""
         pair = (left, right)
         if pair not in self._compatible:
-            if len(self._compatible) > 2_000_000:
+            if len(self._compatible) > 500_000:
                 self._compatible.clear()
             self._compatible[pair] = not self._crossed(left, right, float("inf"))
         return self._compatible[pair]
@@ -112,7 +112,7 @@ class PrefixEncoder:
 
 @lru_cache(maxsize=2)
 def _packed(text: str) -> Remembered:
-    return Remembered(PrefixEncoder(load_vocabulary(text)).packed)
+    return Remembered(PrefixEncoder(load_vocabulary(text)).packed, 500_000)
 
 
 @lru_cache(maxsize=2)

@@ -6,21 +6,18 @@ after them, so that registers of different hashes rarely agree. Four registers
 form a band of eight bytes; documents that agree in a band share a bucket.
 
 Documents with equal shingle sets are one node from the start, and buckets with
-the same members count once. Two passes over the buckets propose pairs whose
-estimated similarity, corrected for chance agreement, may reach the threshold:
-
-1. every document with its most similar earlier and its most similar partner;
-   the confirmed ones already connect almost every group;
-2. every pair between documents that are still in different components.
-
-The number of pairs thus follows the number of documents, not the squares of
-group sizes, and no pair that could join two components is left out. A large
-bucket is dealt as pairs of blocks to many tasks.
+the same members count once. Estimates of similarity, corrected for chance
+agreement, decide which members of a bucket belong to one candidate cluster.
+Within each cluster the full shingle sets then confirm links, most of them
+skipped because both documents are already connected. Buckets and clusters
+report only the links that join something, so rows follow the number of
+documents and not the squares of group sizes, yet every pair that could join
+two groups is examined. Large groups are dealt as pairs of blocks to many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +31,8 @@ from millrace.llm.text_arrays import Texts, as_texts, map_texts, mix, range_hash
 SHINGLE_WORDS = 5
 REGISTERS, BAND_REGISTERS = 128, 4
 BANDS = REGISTERS // BAND_REGISTERS
-BLOCK = 1024
+#: Members of a block: signatures of a bucket, and texts of a cluster.
+BUCKET_BLOCK, TEXT_BLOCK = 1024, 512
 #: Chance that registers of two different smallest hashes agree.
 CHANCE = 1 / 1024 * 0.75
 #: An estimate may lie this many standard errors below the similarity it stands for.
@@ -87,45 +85,38 @@ def _signatures(texts: Texts) -> dict[str, np.ndarray | pa.Array]:
             "set_mix": np.array(mixes, np.uint64).view(np.int64), "registers": pa.array(registers, pa.binary())}
 
 
-def _least_estimate(size: np.ndarray | int, threshold: float) -> np.ndarray:
-    """The lowest estimate to expect of a pair at the threshold whose larger set has ``size`` shingles."""
-    used = REGISTERS * -np.expm1(-np.asarray(size) / REGISTERS)
-    return threshold - TOLERATED_ERRORS * np.sqrt(threshold * (1 - threshold) / used)
+def _least_estimate(larger: np.ndarray, threshold: float) -> np.ndarray:
+    """The lowest estimate to expect of a pair at the threshold, by the size of its larger set.
+
+    Registers sample the union of both sets without replacement.
+    """
+    union = larger * (2 / (1 + threshold)) + 1
+    used = np.minimum(REGISTERS * -np.expm1(-union / REGISTERS), union)
+    variance = threshold * (1 - threshold) / used * np.maximum(union - used, 1) / union
+    return threshold - TOLERATED_ERRORS * np.sqrt(variance) - 1 / used
 
 
-def propose_pairs(nodes: np.ndarray, sizes: np.ndarray, registers: np.ndarray, blocks: np.ndarray,
-                  components: np.ndarray | None, threshold: float) -> set[tuple[int, int]]:
-    """Pairs of one bucket that may reach the threshold.
+def joining_pairs(sizes: np.ndarray, registers: np.ndarray, blocks: np.ndarray, threshold: float,
+                  linked: Callable[[int, int], bool] = lambda one, other: True) -> Iterator[tuple[int, int]]:
+    """Positions of similar members that connect parts of a group not connected before.
 
-    Without ``components`` these are the most similar earlier and the most
-    similar partner of every member; with them, all pairs between components.
-    If members come from two blocks, only pairs across blocks count.
+    A pair is considered if its estimate may reach the threshold and counts if
+    ``linked`` agrees. If members come from two blocks, only pairs across
+    blocks are considered; the others belong to the groups of a single block.
     """
-    order = np.argsort(mix(nodes.view(np.uint64)))
-    nodes, sizes, registers, blocks = nodes[order], sizes[order], registers[order], blocks[order]
-    components = None if components is None else components[order]
     across = blocks.min() != blocks.max()
-    found: set[tuple[int, int]] = set()
-    best, partner = np.zeros(len(nodes)), np.full(len(nodes), -1)
-    for at in range(1, len(nodes)):
-        agreeing = (registers[:at] == registers[at]).mean(axis=1)
-        estimate = (agreeing - CHANCE) / (1 - CHANCE)
+    part = np.arange(len(sizes))
+    for at in range(1, len(sizes)):
+        estimate = ((registers[:at] == registers[at]).mean(axis=1) - CHANCE) / (1 - CHANCE)
         larger, smaller = np.maximum(sizes[:at], sizes[at]), np.minimum(sizes[:at], sizes[at])
         likely = (estimate >= _least_estimate(larger, threshold)) & (smaller >= threshold * larger)
         if across:
             likely &= blocks[:at] != blocks[at]
-        if components is not None:
-            likely &= components[:at] != components[at]
-            found.update((int(min(nodes[n], nodes[at])), int(max(nodes[n], nodes[at]))) for n in np.flatnonzero(likely))
-            continue
-        estimate = np.where(likely, estimate, 0)
-        if (closest := int(estimate.argmax())) >= 0 and estimate[closest] > 0:
-            found.add((int(min(nodes[closest], nodes[at])), int(max(nodes[closest], nodes[at]))))
-        closer = estimate > best[:at]
-        best[:at][closer], partner[:at][closer] = estimate[closer], at
-    for at in np.flatnonzero(partner >= 0):
-        found.add((int(min(nodes[at], nodes[partner[at]])), int(max(nodes[at], nodes[partner[at]]))))
-    return found
+        near = np.flatnonzero(likely)
+        for one in near[np.argsort(-estimate[near])]:
+            if part[one] != part[at] and linked(one, at):
+                part[part == part[at]] = part[one]
+                yield int(one), at
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
@@ -149,47 +140,51 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.T
         yield pa.Table.from_batches(waiting)
 
 
-def _pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Candidate pairs of all buckets; a ``component`` column limits them to pairs between components."""
-    known = "component" in members.columns
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: set[tuple[int, int]] = set()
-        for group in sorted_groups(batches, 3):
-            registers = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-            found |= propose_pairs(*(group[name].to_numpy() for name in ("node", "n_shingles")), registers,
-                                   group["block"].to_numpy(), group["component"].to_numpy() if known else None, threshold)
-            if len(found) > 50_000:
-                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], names=["a", "b"])
-                found = set()
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], names=["a", "b"])
-
-    blocks = F.ceil(F.col("n") / BLOCK)
-    dealt = (members.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
-             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    columns = ["key", "low", "high", "block", "node", "n_shingles", "registers"] + ["component"] * known
-    return (dealt.select(*columns).repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-            .mapInArrow(run, "a long, b long").distinct())
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets overlap by at least ``percent`` of their union."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good: list[bool] = []
-            for row in range(0, batch.num_rows, 200):
-                part = batch.slice(row, 200)
-                left, right = ([s for _, _, t in as_texts(part.column(c)) for s in shingle_sets(t)] for c in (2, 3))
-                for one, other in zip(left, right):
-                    common = len(np.intersect1d(one, other, assume_unique=True))
-                    good.append(100 * common >= percent * (len(one) + len(other) - common))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(good))
-
-    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
+def _in_blocks(groups: DataFrame, key: str, size: str, block: int) -> DataFrame:
+    """Deal every group as pairs of blocks (``low``, ``high``) of at most about ``block`` members each."""
+    blocks = F.ceil(F.col(size) / block)
+    return (groups.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+            .drop("other", size).repartition(key, "low", "high").sortWithinPartitions(key, "low", "high", "node"))
+
+
+def _pair_batches(groups: Iterator[list[tuple[int, int]]]) -> Iterator[pa.RecordBatch]:
+    for pairs in groups:
+        if pairs:
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*pairs)], names=["a", "b"])
+
+
+def _candidates(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that connect the members of every bucket whose signatures are similar."""
+    def pairs(group: pa.Table) -> list[tuple[int, int]]:
+        registers = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        nodes = group["node"].to_pylist()
+        return [(nodes[a], nodes[b]) for a, b in joining_pairs(
+            group["n_shingles"].to_numpy(), registers, group["block"].to_numpy(), threshold)]
+
+    dealt = _in_blocks(members, "key", "n", BUCKET_BLOCK)
+    return dealt.select("key", "low", "high", "block", "node", "n_shingles", "registers").mapInArrow(
+        lambda batches: _pair_batches(pairs(group) for group in sorted_groups(batches, 3)), "a long, b long").distinct()
+
+
+def _links(clusters: DataFrame, percent: int) -> DataFrame:
+    """Pairs that connect each cluster's texts by overlaps of at least ``percent`` of their union."""
+    def pairs(group: pa.Table) -> list[tuple[int, int]]:
+        sets = [s for _, _, texts in as_texts(group["text"].combine_chunks()) for s in shingle_sets(texts)]
+        nodes = group["node"].to_pylist()
+
+        def linked(one: int, other: int) -> bool:
+            common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+            return 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common)
+
+        found = joining_pairs(np.array([len(s) for s in sets]), np.array([registers_of(s) for s in sets]),
+                              group["block"].to_numpy(), percent / 100, linked)
+        return [(nodes[a], nodes[b]) for a, b in found]
+
+    dealt = _in_blocks(clusters, "component", "n", TEXT_BLOCK)
+    return dealt.select("component", "low", "high", "block", "node", "text").mapInArrow(
+        lambda batches: _pair_batches(pairs(group) for group in sorted_groups(batches, 3)), "a long, b long")
 
 
 def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -202,7 +197,6 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Rows with a null id get a null component and are kept. Ids are whole
     numbers; rows that share an id are one document with several texts.
     """
-    threshold = percent / 100
     source = docs.select(docs[doc_id].cast("long").alias("node"), docs[text].alias("text"))
     signed = stored(map_texts(source, "text", _signatures, SIGNATURE, ["node"]), "signatures")
     same_set = ["n_shingles", "set_sum", "set_mix"]
@@ -215,21 +209,13 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         lambda band: F.xxhash64(band, F.substring(F.col("registers"), band * width + 1, F.lit(width))))).alias("key"))
     buckets = (bands.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
                .filter("n > 1").groupBy("n", "members").agg(F.min("key").alias("key")))
-    members = stored(bands.join(buckets.select("key", "n"), "key"), "buckets")
-    texts = stored(source.join(members.select("node").distinct(), "node"), "candidate-texts")
-    described = members.join(nodes.select("node", "n_shingles", "registers"), "node")
-
-    first = stored(_pairs(described, threshold), "pairs")
-    links = stored(_confirmed(first, texts, percent), "links")
-    components = connected_components(links)
-    placed = described.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    # Only buckets that still hold several components can join any.
-    open_buckets = placed.groupBy("key").agg(F.min("component").alias("low_c"), F.max("component").alias("high_c")).filter("low_c < high_c")
-    rest = _pairs(placed.join(open_buckets.select("key"), "key"), threshold).join(first, ["a", "b"], "left_anti")
-    more = stored(_confirmed(rest, texts, percent), "links")
-    if not more.isEmpty():
-        stars = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = connected_components(stars.unionByName(more))
+    members = (bands.join(buckets.select("key", "n"), "key")
+               .join(nodes.select("node", "n_shingles", "registers"), "node"))
+    clusters = connected_components(_candidates(members, percent / 100))
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
+    # The clusters grow with the corpus, so they are never broadcast to the texts.
+    texts = source.join(clusters.join(sizes, "component").hint("merge"), "node")
+    components = connected_components(_links(texts, percent))
 
     grouped = (signed.join(nodes.select(*same_set, F.col("node").alias("first")), same_set, "left")
                .join(components.withColumnRenamed("node", "first"), "first", "left"))

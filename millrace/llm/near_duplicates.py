@@ -140,7 +140,7 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.T
         yield pa.Table.from_batches(waiting)
 
 
-def _in_blocks(groups: DataFrame, key: str, size: str, block: int) -> DataFrame:
+def in_blocks(groups: DataFrame, key: str, size: str, block: int) -> DataFrame:
     """Deal every group as pairs of blocks (``low``, ``high``) of at most about ``block`` members each."""
     blocks = F.ceil(F.col(size) / block)
     return (groups.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
@@ -163,7 +163,7 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
         return [(nodes[a], nodes[b]) for a, b in joining_pairs(
             group["n_shingles"].to_numpy(), registers, group["block"].to_numpy(), threshold)]
 
-    dealt = _in_blocks(members, "key", "n", BUCKET_BLOCK)
+    dealt = in_blocks(members, "key", "n", BUCKET_BLOCK)
     return dealt.select("key", "low", "high", "block", "node", "n_shingles", "registers").mapInArrow(
         lambda batches: _pair_batches(pairs(group) for group in sorted_groups(batches, 3)), "a long, b long").distinct()
 
@@ -182,7 +182,7 @@ def _links(clusters: DataFrame, percent: int) -> DataFrame:
                               group["block"].to_numpy(), percent / 100, linked)
         return [(nodes[a], nodes[b]) for a, b in found]
 
-    dealt = _in_blocks(clusters, "component", "n", TEXT_BLOCK)
+    dealt = in_blocks(clusters, "component", "n", TEXT_BLOCK)
     return dealt.select("component", "low", "high", "block", "node", "text").mapInArrow(
         lambda batches: _pair_batches(pairs(group) for group in sorted_groups(batches, 3)), "a long, b long")
 

@@ -7,10 +7,11 @@ per piece for packing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import byte_pairs, near_duplicates, packing, quality, token_counts
+from millrace.llm import (byte_pairs, embedding_duplicates, main_text, near_duplicates, packing, quality, token_counts,
+                          toxicity)
 from millrace.llm.vocabularies import tokenizer_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -21,6 +22,19 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _held_out(parts: int) -> Column:
+    """Whether a document is kept out of training: one in ``parts``, by the CRC-32 of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == 0
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labels."""
+    docs = _table(spark, tables_dir, "documents")
+    model = toxicity.learn_toxicity(docs, _table(spark, tables_dir, "labels").filter(~_held_out(5)))
+    return toxicity.score_toxicity(docs, model, keep=["doc_id"]).select("doc_id", _held_out(5).alias("held_out"),
+                                                                        "score", "predicted")
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 2048 tokens."""
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"), tokenizer_path(WORD_VOCABULARY),
@@ -49,3 +63,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_duplicates.find_near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of equal label with a cosine of at least 0.93."""
+    return embedding_duplicates.find_near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text.extract_main_text(_table(spark, tables_dir, "pages"), keep=["page_id", "url"])

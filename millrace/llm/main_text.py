@@ -26,12 +26,15 @@ FEATURES = ("words", "link density", "words before", "link density before", "wor
 # Blocks seen on typical pages: the features in the order above, then 1 for content.
 LABELLED_BLOCKS = """
   1 1.0  0 0.0  1 1.0 1 0 0 |  1 1.0  1 1.0  1 1.0 1 0 0 |  2 1.0  1 1.0 12 0.0 1 0 0 | 12 0.0  2 1.0  9 0.0 1 0 0
+ 85 0.0 50 0.0 45 0.0 1 0 0 | 60 0.1  9 0.0  4 0.0 1 0 0 | 30 0.0 40 0.0 50 0.0 1 0 0 | 99 0.0 30 0.0 10 0.0 1 0 0
+ 55 0.0 60 0.0 35 0.0 1 0 0 | 70 0.0 12 0.0 90 0.0 1 0 0 |  6 0.0 70 0.0 85 0.0 1 0 0 | 15 0.3 99 0.0 60 0.0 1 0 0
  40 0.0  3 1.0 55 0.0 1 0 0 | 25 0.1 60 0.0  4 0.5 1 1 0 | 60 0.0 20 0.0 30 0.0 1 1 0 |  9 0.2 80 0.0  0 0.0 1 0 0
   8 0.0 12 0.0 45 0.0 0 1 1 |  1 0.0 50 0.0 70 0.0 0 1 1 | 45 0.0  8 0.0 90 0.0 0 1 1 | 90 0.1 45 0.0  2 0.0 0 1 1
   5 0.0  3 1.0  2 1.0 0 1 1 | 45 0.0 30 0.0  3 1.0 0 1 1 | 12 0.0  1 1.0  1 0.0 0 1 1 |  4 0.0 26 0.0  6 1.0 0 1 1
   3 0.0 90 0.0  5 0.2 0 1 1 | 30 0.9 40 0.0 35 0.0 0 1 1 |  2 1.0 70 0.0 60 0.0 0 1 1 |  6 0.0  0 0.0  0 0.0 0 1 1
  35 0.0  4 0.0 60 0.0 0 0 1 | 70 0.1 35 0.0 50 0.0 0 0 1 | 50 0.0 70 0.1  3 0.7 0 0 1 | 22 0.0 50 0.0 40 0.0 0 0 1
   7 0.0 60 0.0 55 0.0 0 0 1 |  5 0.0 45 0.0 80 0.0 0 0 1 |  9 0.0  2 1.0 48 0.0 0 0 1 | 18 0.1 33 0.0 29 0.0 0 0 1
+ 60 0.0  5 0.0  3 1.0 0 0 1 | 80 0.0  2 1.0  0 0.0 0 0 1 | 45 0.0  0 0.0  0 0.0 0 0 1 | 95 0.1  6 1.0  5 0.4 0 0 1
   3 1.0  2 1.0  4 1.0 0 0 0 |  5 0.8 60 0.0  3 1.0 0 0 0 | 24 0.9  3 1.0 40 0.0 0 0 0 | 30 0.7 50 0.0  2 1.0 0 0 0
   4 0.0 45 0.0  3 1.0 0 0 0 |  6 0.1 12 0.0  2 1.0 0 0 0 | 10 0.0  9 0.0  8 0.0 0 0 0 |  7 0.0  8 1.0  9 0.0 0 0 0
   4 0.0  3 1.0  2 1.0 0 0 0 |  6 0.0  5 0.8  4 0.0 0 0 0 |  3 0.0  0 0.0  5 0.9 0 0 0 |  8 0.0  4 0.0  0 0.0 0 0 0

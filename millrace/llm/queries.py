@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import (byte_pairs, embedding_duplicates, main_text, near_duplicates, packing, quality, token_counts,
-                          toxicity)
+from millrace.llm import (byte_pairs, embedding_duplicates, main_text, near_duplicates, packing, quality,
+                          repeated_passages, token_counts, toxicity)
 from millrace.llm.vocabularies import tokenizer_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -73,3 +73,10 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every web page."""
     return main_text.extract_main_text(_table(spark, tables_dir, "pages"), keep=["page_id", "url"])
+
+
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeated_passages(docs, length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import (byte_pairs, embedding_duplicates, main_text, near_duplicates, packing, quality,
+from millrace.llm import (byte_pairs, embedding_duplicates, language_model, main_text, near_duplicates, packing, quality,
                           repeated_passages, token_counts, toxicity)
 from millrace.llm.vocabularies import tokenizer_path
 
@@ -80,3 +80,9 @@ def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFram
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_passages.remove_repeated_passages(docs, length=400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document under a language model of nine tenths of them."""
+    scores = language_model.score_language(_table(spark, tables_dir, "documents"), ~_held_out(10))
+    return scores.select("doc_id", _held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

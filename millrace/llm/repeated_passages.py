@@ -28,6 +28,7 @@ from millrace.llm.text_arrays import Texts, as_texts, mix, range_hashes
 PIECE = 100
 #: Spans of one piece up to which they are sorted together; more are compared passage by passage.
 GROUP_SPANS = 400
+STRETCH = 12
 
 
 def spans_of(texts: Texts, length: int) -> dict[str, np.ndarray]:
@@ -175,25 +176,46 @@ def _compare_spans(cut: DataFrame, length: int) -> DataFrame:
         if waiting:
             yield block(waiting)
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    small = (cut.filter(F.col("spans") <= GROUP_SPANS).select("piece", "span", "bytes").repartition("piece")
+             .sortWithinPartitions("piece", "span").mapInArrow(run, "piece long, span long, low long, high long"))
+    return small.unionByName(_count_passages(cut.filter(F.col("spans") > GROUP_SPANS), length))
+
+
+def _stretches(spans: DataFrame, length: int, step: int) -> DataFrame:
+    """Runs of ``step`` neighbouring passages, with hashes of all their bytes and of those they have in common."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                data = np.frombuffer(batch.column(2)[row].as_py(), np.uint8)
+                piece, span, shift, raw = (column[row].as_py() for column in batch.columns)
+                data = np.frombuffer(raw, np.uint8)
                 sums = Texts(data, np.array([0, len(data)])).prefix_sums()
-                at = np.arange(len(data) - length + 1)
+                low = np.arange(0, len(data) - length + 1, step)
+                high = np.minimum(low + step, len(data) - length + 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), batch.column(k)[row].as_py())) for k in (0, 1)]
-                    + [pa.array(at), pa.array(range_hashes(sums, at, at + length).view(np.int64))],
-                    names=["piece", "span", "low", "passage"])
+                    [pa.array(np.full(len(low), piece)), pa.array(np.full(len(low), span)), pa.array(low + shift),
+                     pa.array(high + shift), pa.array(range_hashes(sums, high - 1, low + length).view(np.int64)),
+                     pa.array(range_hashes(sums, low, high + length - 1).view(np.int64)),
+                     pa.array([raw[a:b + length - 1] for a, b in zip(low, high)], pa.binary())],
+                    names=["piece", "span", "low", "high", "core", "whole", "bytes"])
 
-    small = (cut.filter(F.col("spans") <= GROUP_SPANS).select("piece", "span", "bytes").repartition("piece")
-             .sortWithinPartitions("piece", "span").mapInArrow(run, "piece long, span long, low long, high long"))
-    # A piece in very many surroundings would overload one task, so its passages are counted one by one.
-    single = (cut.filter(F.col("spans") > GROUP_SPANS).select("piece", "span", "bytes")
-              .mapInArrow(windows, "piece long, span long, low long, passage long"))
-    repeated = single.groupBy("passage").agg(F.count("*").alias("n")).filter("n > 1").select("passage")
-    large = single.join(repeated, "passage").select("piece", "span", "low", (F.col("low") + 1).alias("high"))
-    return small.unionByName(large)
+    return spans.select("piece", "span", "shift", "bytes").mapInArrow(
+        run, "piece long, span long, low long, high long, core long, whole long, bytes binary")
+
+
+def _count_passages(spans: DataFrame, length: int) -> DataFrame:
+    """Repeated passages of pieces that stand in very many surroundings, which would overload a task.
+
+    Equal stretches of twelve passages are repeated as a whole. Passages are
+    counted one by one only where stretches have a core in common but differ.
+    """
+    stretches = _stretches(spans.withColumn("shift", F.lit(0).cast("long")), length, STRETCH)
+    kinds = stretches.groupBy("core", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct("piece", "span", "low")).alias("at"), F.first("bytes").alias("bytes"))
+    equal = stretches.join(kinds.filter("n > 1").select("core", "whole"), ["core", "whole"]).select("piece", "span", "low", "high")
+    mixed = kinds.join(kinds.groupBy("core").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("core"), "core")
+    single = _stretches(mixed.select("at.piece", "at.span", F.col("at.low").alias("shift"), "bytes"), length, 1)
+    repeated = single.groupBy("whole").agg(F.count("*").alias("n")).filter("n > 1").select("whole")
+    return equal.unionByName(single.join(repeated, "whole").select("piece", "span", "low", "high"))
 
 
 def _pack(text: str | None) -> bytes:

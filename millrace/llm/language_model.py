@@ -26,7 +26,7 @@ SHORTLIST = CLASSES * CLASS_WORDS
 RARE = SHORTLIST
 HIDDEN, WINDOW = 24, 32
 #: Counts of so many words travel with the tasks; the others are joined.
-FREQUENT_WORDS = 400_000
+FREQUENT_WORDS = 250_000
 TRAINING_DOCUMENTS = 2_000
 END = np.uint64(0)
 

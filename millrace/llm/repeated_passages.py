@@ -148,11 +148,11 @@ def _cut_spans(docs: DataFrame) -> DataFrame:
                 text = _unpack(batch.column(0)[row].as_py())
                 cuts = batch.column(1)[row].as_py()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([c[name] for c in cuts], pa.int64()) for name in ("piece", "span", "spans")]
+                    [pa.array([c[name] for c in cuts], pa.int64()) for name in ("piece", "span", "spans", "ahead")]
                     + [pa.array([text[c["start"]:c["end"]] for c in cuts], pa.binary())],
-                    names=["piece", "span", "spans", "bytes"])
+                    names=["piece", "span", "spans", "ahead", "bytes"])
 
-    return docs.select("packed", "cuts").mapInArrow(run, "piece long, span long, spans long, bytes binary")
+    return docs.select("packed", "cuts").mapInArrow(run, "piece long, span long, spans long, ahead long, bytes binary")
 
 
 def _compare_spans(cut: DataFrame, length: int) -> DataFrame:
@@ -182,23 +182,28 @@ def _compare_spans(cut: DataFrame, length: int) -> DataFrame:
 
 
 def _stretches(spans: DataFrame, length: int, step: int) -> DataFrame:
-    """Runs of ``step`` neighbouring passages, with hashes of all their bytes and of those they have in common."""
+    """Runs of up to ``step`` neighbouring passages, with hashes of all their bytes and of their core.
+
+    Runs are aligned to the piece, so equal passages fall into runs with equal
+    cores: the bytes that all passages of a full run have in common.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                piece, span, shift, raw = (column[row].as_py() for column in batch.columns)
+                piece, span, shift, ahead, raw = (column[row].as_py() for column in batch.columns)
                 data = np.frombuffer(raw, np.uint8)
                 sums = Texts(data, np.array([0, len(data)])).prefix_sums()
-                low = np.arange(0, len(data) - length + 1, step)
-                high = np.minimum(low + step, len(data) - length + 1)
+                full = np.arange(ahead % step - step, len(data) - length + 1, step)
+                full = full[full + step > 0]
+                low, high = np.maximum(full, 0), np.minimum(full + step, len(data) - length + 1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(low), piece)), pa.array(np.full(len(low), span)), pa.array(low + shift),
-                     pa.array(high + shift), pa.array(range_hashes(sums, high - 1, low + length).view(np.int64)),
+                     pa.array(high + shift), pa.array(range_hashes(sums, full + step - 1, full + length).view(np.int64)),
                      pa.array(range_hashes(sums, low, high + length - 1).view(np.int64)),
                      pa.array([raw[a:b + length - 1] for a, b in zip(low, high)], pa.binary())],
                     names=["piece", "span", "low", "high", "core", "whole", "bytes"])
 
-    return spans.select("piece", "span", "shift", "bytes").mapInArrow(
+    return spans.select("piece", "span", "shift", "ahead", "bytes").mapInArrow(
         run, "piece long, span long, low long, high long, core long, whole long, bytes binary")
 
 
@@ -210,10 +215,12 @@ def _count_passages(spans: DataFrame, length: int) -> DataFrame:
     """
     stretches = _stretches(spans.withColumn("shift", F.lit(0).cast("long")), length, STRETCH)
     kinds = stretches.groupBy("core", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("piece", "span", "low")).alias("at"), F.first("bytes").alias("bytes"))
+        F.count("*").alias("n"), F.min(F.struct("piece", "span", "low")).alias("at"),
+        F.first("bytes").alias("bytes"))
     equal = stretches.join(kinds.filter("n > 1").select("core", "whole"), ["core", "whole"]).select("piece", "span", "low", "high")
     mixed = kinds.join(kinds.groupBy("core").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("core"), "core")
-    single = _stretches(mixed.select("at.piece", "at.span", F.col("at.low").alias("shift"), "bytes"), length, 1)
+    single = _stretches(mixed.select("at.piece", "at.span", F.col("at.low").alias("shift"),
+                                       F.lit(0).alias("ahead"), "bytes"), length, 1)
     repeated = single.groupBy("whole").agg(F.count("*").alias("n")).filter("n > 1").select("whole")
     return equal.unionByName(single.join(repeated, "whole").select("piece", "span", "low", "high"))
 
@@ -259,10 +266,10 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                                "piece"), "shared-spans")
     # Equal spans are one; those found once need a comparison with the others around their piece.
     distinct = places.filter("differ").groupBy("piece", "span").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "version", "start", "windows")).alias("at"))
+        F.count("*").alias("n"), F.min(F.struct("id", "version", "start", "windows", "ahead")).alias("at"))
     groups = distinct.groupBy("piece").agg(F.count("*").alias("spans"))
     cuts = distinct.join(groups, "piece").groupBy("at.id", "at.version").agg(F.collect_list(F.struct(
-        "piece", "span", "spans", F.col("at.start").alias("start"),
+        "piece", "span", "spans", "at.ahead", F.col("at.start").alias("start"),
         (F.col("at.start") + F.col("at.windows") + length - 1).alias("end"))).alias("cuts"))
     # Lists that grow with the corpus are never broadcast to the texts.
     texts = _packed(source).dropDuplicates(["id", "version"]).join(cuts.hint("merge"), ["id", "version"])

@@ -29,8 +29,8 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def _replay(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Stream the stored records of table ``name`` (new files are picked up too)."""
     schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .parquet(tables_dir))
+    # A file stream needs a pattern to accept a single file as well as a folder of part files.
+    return spark.readStream.schema(schema).parquet(f"{table_path(tables_dir, name)[:-1]}[t]")
 
 
 def _sink(spark: SparkSession, name: str, fmt: str = "parquet") -> SinkSpec:
@@ -86,10 +86,7 @@ def stream_log_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Words
 
 def _prose(spark, tables_dir):
-    # Tokenising is the CPU-heavy step, so the text is spread over all cores.
-    lines = read_table(spark, tables_dir, "prose_lines",
-                       min_partitions=spark.sparkContext.defaultParallelism)
-    return lines, _t(spark, tables_dir, "stop_words")
+    return _t(spark, tables_dir, "prose_lines"), _t(spark, tables_dir, "stop_words")
 
 
 def stop_word_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,14 +314,11 @@ def stream_premium_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Telemetry
 
 def _feed(spark, tables_dir):
-    # Parsing payloads is the CPU-heavy step, so the messages are spread over all cores.
-    return read_table(spark, tables_dir, "scooter_feed",
-                      min_partitions=spark.sparkContext.defaultParallelism)
+    return _t(spark, tables_dir, "scooter_feed")
 
 
 def _sale_feed(spark, tables_dir):
-    return read_table(spark, tables_dir, "sale_feed",
-                      min_partitions=spark.sparkContext.defaultParallelism)
+    return _t(spark, tables_dir, "sale_feed")
 
 
 def scooter_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

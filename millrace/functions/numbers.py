@@ -33,15 +33,11 @@ def parse_decimal_float(c: Column | str) -> Column:
 def parse_decimal_exact(c: Column | str, scale: int = 2) -> Column:
     """Plain decimal text rounded half away from zero to ``scale`` places.
 
-    The text is read as a decimal, not through a double, so ``1.005`` rounds
-    to ``1.01``. Values too large for the decimal fall back to the rounded
-    double, so no readable amount is lost.
+    The text is rounded once, as a decimal, so ``1.005`` gives ``1.01``.
+    Amounts with more than ``38 - scale`` digits before the point are null.
     """
     col = _col(c)
-    exact = F.round(col.try_cast("decimal(38,18)"), scale)
-    approx = F.round(col.try_cast("double"), scale).try_cast(f"decimal(38,{scale})")
-    return F.when(col.rlike(DECIMAL_TEXT),
-                  F.coalesce(exact.cast(f"decimal(38,{scale})"), approx))
+    return F.when(col.rlike(DECIMAL_TEXT), col.try_cast(f"decimal(38,{scale})"))
 
 
 def parse_digits_long(c: Column | str) -> Column:

@@ -57,7 +57,7 @@ def char_signature(c: Column | str) -> Column:
     ``split(s, '')`` splits by code point and string order is UTF-8 byte
     order, which is code point order.
     """
-    return F.array_join(F.array_sort(F.split(_col(c), "")), "")
+    return F.array_join(F.sort_array(F.split(_col(c), "")), "")
 
 
 def json_string_array(c: Column | str) -> Column:

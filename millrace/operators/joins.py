@@ -1,40 +1,26 @@
-"""Joins against a value list, broadcast only behind a size check."""
+"""Joins against a value list; Spark broadcasts the list when it is small in bytes."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
-# Largest value list shipped whole to every task; beyond it the join shuffles.
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def _small_enough(other: DataFrame, max_rows: int) -> bool:
-    # Counting at most max_rows + 1 rows bounds the cost of the check itself.
-    return other.limit(max_rows + 1).count() <= max_rows
-
-
-def _join(df: DataFrame, other: DataFrame, on: str | Sequence[str], how: str,
-          max_rows: int) -> DataFrame:
+def _join(df: DataFrame, other: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
     keys = [on] if isinstance(on, str) else list(on)
-    right = other.select(*keys).distinct()
-    if _small_enough(right, max_rows):
-        right = F.broadcast(right)
-    return df.join(right, keys, how)
+    return df.join(other.select(*keys).distinct(), keys, how)
 
 
-def exclude_values(df: DataFrame, other: DataFrame, on: str | Sequence[str],
-                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def exclude_values(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Remove every row whose key occurs in ``other``; duplicates of the rest stay.
 
     This is an anti join, unlike ``subtract`` (which also removes duplicates)
     or ``exceptAll`` (which removes one copy per match).
     """
-    return _join(df, other, on, "left_anti", max_broadcast_rows)
+    return _join(df, other, on, "left_anti")
 
 
-def keep_values(df: DataFrame, other: DataFrame, on: str | Sequence[str],
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def keep_values(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Keep only rows whose key occurs in ``other`` (a semi join)."""
-    return _join(df, other, on, "left_semi", max_broadcast_rows)
+    return _join(df, other, on, "left_semi")

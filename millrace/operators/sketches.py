@@ -21,7 +21,9 @@ def approx_distinct(df: DataFrame, col: str, lg_config_k: int = 14, out: str = "
     merge map-side: one per group and partition is shuffled, and streaming
     state holds one per group.
     """
-    est = F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double").alias(out)
+    # The sketch skips empty strings, so text is counted behind a fixed prefix.
+    value = F.concat(F.lit("="), F.col(col).cast("string"))
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)).cast("double").alias(out)
     return df.groupBy(*keys).agg(est) if keys else df.agg(est)
 
 
@@ -44,9 +46,10 @@ def _misra_gries(col: str, capacity: int):
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > capacity:
                 # Merge rule of mergeable Misra-Gries summaries: subtract the
-                # (capacity + 1)-th largest counter and keep what stays positive.
+                # (capacity + 1)-th largest counter. Counters at zero stay while there
+                # is room, so evenly frequent values still give candidates.
                 cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
+                summary = (summary - cut).clip(lower=0).nlargest(capacity)
         yield pd.DataFrame({col: summary.index.astype(object), "_weight": summary.values})
     return summarise
 
@@ -70,6 +73,6 @@ def heavy_hitters(df: DataFrame, col: str, k: int, capacity: int = 1000,
     merged = (values.mapInPandas(_misra_gries(col, capacity), schema)
               .groupBy(col).agg(F.sum("_weight").alias("_weight")))
     candidates = merged.orderBy(F.col("_weight").desc(), F.col(col)).limit(capacity)
-    counted = (keep_values(values, candidates, col, max_broadcast_rows=capacity)
+    counted = (keep_values(values, candidates, col)
                .groupBy(col).agg(F.count(F.lit(1)).cast("double").alias(out)))
     return counted.orderBy(F.col(out).desc(), F.col(col)).limit(k)

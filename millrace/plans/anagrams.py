@@ -45,7 +45,11 @@ def anagram_classes(words: DataFrame, col: str = "value", min_size: int = 2,
     class; with ``distinct=True`` only different words count. Ordered by n
     descending, then signature.
     """
-    classes = _assemble(_per_word(words, col), distinct)
+    if distinct:
+        classes = _assemble(_per_word(words, col), distinct)
+    else:
+        classes = (words.select(char_signature(col).alias("signature"), F.col(col).alias("word")).groupBy("signature")
+                   .agg(F.sort_array(F.collect_list("word")).alias("words"), F.count("*").cast("int").alias("n")))
     return classes.filter(F.col("n") >= min_size).orderBy(*_order())
 
 

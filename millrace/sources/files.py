@@ -11,19 +11,9 @@ from millrace.functions.text import json_string_array
 from millrace.session import table_path
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str,
-               min_partitions: int | None = None) -> DataFrame:
-    """The Parquet table ``name`` of a folder of tables.
-
-    Parquet keeps column pruning and filter pushdown down at the scan. A
-    scan split into fewer than ``min_partitions`` tasks (a small file of one
-    row group) is spread round-robin so that CPU-heavy parsing uses every
-    core; a large table already has more splits and is left as it is.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of a folder of tables, one file or a folder of part files."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -122,16 +123,17 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], fmt: str =
 def run_bounded(queries: Sequence[StreamingQuery], timeout: float | None = None) -> None:
     """Wait for the queries, then stop every one of them.
 
-    With ``timeout`` (seconds) each query runs at most that long; without
+    With ``timeout`` (seconds) all queries together run at most that long; without
     it, queries started with an ``availableNow`` trigger run until the input
     present at start is consumed. A query failure is raised.
     """
+    deadline = time.monotonic() + (timeout or 0)
     try:
         for query in queries:
             if timeout is None:
                 query.awaitTermination()
             else:
-                query.awaitTermination(timeout)
+                query.awaitTermination(max(0.1, deadline - time.monotonic()))
             error = query.exception()
             if error is not None:
                 raise error

@@ -61,8 +61,8 @@ def test_strict_numbers(spark):
 
 
 def test_exact_rounding_half_away_from_zero(spark):
-    got = _one(spark, parse_decimal_exact("v", 2).cast("string"), ["1.005", "-1.005", "0.125", "2"])
-    assert got == ["1.01", "-1.01", "0.13", "2.00"]
+    got = _one(spark, parse_decimal_exact("v", 2).cast("string"), ["1.005", "-1.005", "0.125", "2", "0.00499999999999999999999", "1234567890123456789012345.675", "9" * 41])
+    assert got == ["1.01", "-1.01", "0.13", "2.00", "0.00", "1234567890123456789012345.68", None]
 
 
 def test_split_quoted(spark):

@@ -95,7 +95,6 @@ def test_exclude_values_keeps_duplicates(spark):
     words = spark.createDataFrame([(w,) for w in ["a", "a", "b", "b"]], "word string")
     stops = spark.createDataFrame([("a",)], "word string")
     assert [r.word for r in exclude_values(words, stops, "word").collect()] == ["b", "b"]
-    assert [r.word for r in exclude_values(words, stops, "word", max_broadcast_rows=0).collect()] == ["b", "b"]
 
 
 def test_drop_header_drops_every_copy(spark):

@@ -61,13 +61,11 @@ def test_partial_aggregation_before_shuffle(spark, tables):
     assert plan.index("HashAggregate") < plan.index("Exchange") < plan.rindex("HashAggregate")
 
 
-def test_spreading_only_small_inputs(spark, tables, scratch):
-    from millrace.sources.files import read_table
-
-    small = read_table(spark, tables, "prose_lines", min_partitions=4)
-    assert "RoundRobinPartitioning" in plan_of(small)
-    # A table already split into enough pieces is read as it is.
-    spark.read.parquet(os.path.join(tables, "prose_lines.parquet")).repartition(6) \
-        .write.parquet(os.path.join(scratch, "prose_lines.parquet"))
-    large = read_table(spark, scratch, "prose_lines", min_partitions=4)
-    assert "Exchange" not in plan_of(large)
+def test_streams_read_folders_of_part_files(spark, tables, scratch):
+    for name in ("log_lines", "scooter_feed", "sale_feed"):
+        spark.read.parquet(os.path.join(tables, f"{name}.parquet")).repartition(3).write.parquet(
+            os.path.join(scratch, f"{name}.parquet"))
+    for fn in (catalog.stream_log_error_counts, catalog.scooter_readings, catalog.sale_messages_parsed):
+        one, parts = fn(spark, tables), fn(spark, scratch)
+        assert parts.count() == one.count() > 0
+        assert parts.exceptAll(one.select(parts.columns)).isEmpty()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace import catalog
 from millrace.operators.ordering import consecutive_index
-from millrace.operators.sketches import heavy_hitters
+from millrace.operators.sketches import approx_distinct, heavy_hitters
 from millrace.plans import telemetry, words
 from millrace.sources.files import read_table
 
@@ -35,6 +35,16 @@ def test_heavy_hitters_with_skew_and_small_capacity(spark):
     assert got == {"hot": 3000.0, "warm": 900.0}
 
 
+def test_heavy_hitters_of_even_frequencies(spark):
+    df = spark.createDataFrame([(f"w{i}",) for i in range(5000)], "v string").repartition(3)
+    assert [r.n_est for r in heavy_hitters(df, "v", 20).collect()] == [1.0] * 20
+
+
+def test_approx_distinct_counts_empty_text(spark):
+    df = spark.createDataFrame([("",), ("",), (None,)], "v string")
+    assert approx_distinct(df, "v").first().n_distinct == 1.0
+
+
 def test_approx_distinct_within_bounds(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     exact = catalog.vocabulary_size(spark, tables).first().n_words

@@ -37,8 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Cut passages of 400 bytes that other documents hold too; documents left without text go."""
     cut = repeated_passages.remove_repeated_passages(docs, length=400)
     # A cut inside a character leaves bytes that are no text.
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.decode("kept_text", "UTF-8"), "�", "")).otherwise(
-        F.decode("kept_text", "UTF-8"))
+    plain = F.col("kept_text").cast("string")
+    text = F.when(F.is_valid_utf8(plain), plain).otherwise(F.replace(F.make_valid_utf8(plain), F.lit("\ufffd"), F.lit("")))
     cut = cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.filter(F.length(F.trim("text")) > 0).select(*docs.columns)
 

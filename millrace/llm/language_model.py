@@ -112,11 +112,14 @@ class GatedModel:
             back = back * update + d_kept @ self.weights["state"].T
         return state, gradients, float(logs.mean())
 
-    def train(self, stream: np.ndarray, rows: int = 64, epochs: int = 2, rate: float = 0.01) -> None:
-        """Learn from one stream of symbols, read as ``rows`` parallel parts."""
+    def train(self, stream: np.ndarray, updates: int = 1000, rate: float = 0.01) -> None:
+        """Learn from one stream of symbols in at least two passes and about ``updates`` steps.
+
+        The stream is read as up to 64 parallel parts, fewer if it is short.
+        """
+        rows = min(64, max(1, len(stream) // (WINDOW * 50)))
         steps = (len(stream) - 1) // rows
-        if steps < 1:
-            rows, steps = 1, len(stream) - 1
+        epochs = max(2, updates * WINDOW // max(1, steps))
         before, after = (stream[shift:shift + rows * steps].reshape(rows, steps).T for shift in (0, 1))
         mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
         square = {name: np.zeros_like(value) for name, value in self.weights.items()}
@@ -130,7 +133,7 @@ class GatedModel:
                     gradient /= WINDOW * rows
                     mean[name] += 0.1 * (gradient - mean[name])
                     square[name] += 0.01 * (gradient * gradient - square[name])
-                    self.weights[name] -= rate / (1 + epoch) * (mean[name] / (1 - 0.9 ** done)) / (
+                    self.weights[name] -= rate / (1 + 2 * epoch / epochs) * (mean[name] / (1 - 0.9 ** done)) / (
                         np.sqrt(square[name] / (1 - 0.99 ** done)) + 1e-6)
 
     def log_likelihoods(self, documents: list[np.ndarray]) -> np.ndarray:

@@ -190,20 +190,20 @@ def _stretches(spans: DataFrame, length: int, step: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                piece, span, shift, ahead, raw = (column[row].as_py() for column in batch.columns)
+                piece, span, ahead, raw = (column[row].as_py() for column in batch.columns)
                 data = np.frombuffer(raw, np.uint8)
                 sums = Texts(data, np.array([0, len(data)])).prefix_sums()
                 full = np.arange(ahead % step - step, len(data) - length + 1, step)
                 full = full[full + step > 0]
                 low, high = np.maximum(full, 0), np.minimum(full + step, len(data) - length + 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(low), piece)), pa.array(np.full(len(low), span)), pa.array(low + shift),
-                     pa.array(high + shift), pa.array(range_hashes(sums, full + step - 1, full + length).view(np.int64)),
+                    [pa.array(np.full(len(low), piece)), pa.array(np.full(len(low), span)), pa.array(low),
+                     pa.array(high), pa.array(range_hashes(sums, full + step - 1, full + length).view(np.int64)),
                      pa.array(range_hashes(sums, low, high + length - 1).view(np.int64)),
                      pa.array([raw[a:b + length - 1] for a, b in zip(low, high)], pa.binary())],
                     names=["piece", "span", "low", "high", "core", "whole", "bytes"])
 
-    return spans.select("piece", "span", "shift", "ahead", "bytes").mapInArrow(
+    return spans.select("piece", "span", "ahead", "bytes").mapInArrow(
         run, "piece long, span long, low long, high long, core long, whole long, bytes binary")
 
 
@@ -213,14 +213,16 @@ def _count_passages(spans: DataFrame, length: int) -> DataFrame:
     Equal stretches of twelve passages are repeated as a whole. Passages are
     counted one by one only where stretches have a core in common but differ.
     """
-    stretches = _stretches(spans.withColumn("shift", F.lit(0).cast("long")), length, STRETCH)
+    stretches = stored(_stretches(spans, length, STRETCH), "stretches")
     kinds = stretches.groupBy("core", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("piece", "span", "low")).alias("at"),
         F.first("bytes").alias("bytes"))
     equal = stretches.join(kinds.filter("n > 1").select("core", "whole"), ["core", "whole"]).select("piece", "span", "low", "high")
     mixed = kinds.join(kinds.groupBy("core").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("core"), "core")
-    single = _stretches(mixed.select("at.piece", "at.span", F.col("at.low").alias("shift"),
-                                       F.lit(0).alias("ahead"), "bytes"), length, 1)
+    single = mixed.select("at.piece", "at.span", F.col("at.low").alias("first"), "bytes", F.explode(
+        F.sequence(F.col("at.low"), F.col("at.low") + F.length("bytes") - length)).alias("low"))
+    single = single.select("piece", "span", "low", (F.col("low") + 1).alias("high"), F.xxhash64(
+        F.substring("bytes", (F.col("low") - F.col("first") + 1).cast("int"), F.lit(length))).alias("whole"))
     repeated = single.groupBy("whole").agg(F.count("*").alias("n")).filter("n > 1").select("whole")
     return equal.unionByName(single.join(repeated, "whole").select("piece", "span", "low", "high"))
 

@@ -76,6 +76,10 @@ def log_error_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.log_error_hourly_counts(_t(spark, tables_dir, "log_lines"))
 
 
+def log_error_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.log_error_incidents(_t(spark, tables_dir, "log_lines"))
+
+
 def stream_log_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = _sink(spark, "log-error-counts")
     run_bounded([stream_jobs.stream_log_error_counts(
@@ -109,6 +113,10 @@ def document_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.document_word_counts(*_prose(spark, tables_dir))
 
 
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.document_keywords(*_prose(spark, tables_dir))
+
+
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.vocabulary_size(*_prose(spark, tables_dir))
 
@@ -205,6 +213,10 @@ def federation_age_band_totals(spark: SparkSession, tables_dir: str) -> DataFram
     return licences.federation_age_band_totals(_t(spark, tables_dir, "licence_lines"))
 
 
+def licence_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return licences.licence_column_types(_t(spark, tables_dir, "licence_lines"))
+
+
 def federation_totals_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "federation-totals-csv")
     totals = licences.federation_totals(_records(spark, tables_dir))
@@ -246,6 +258,12 @@ def duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.duplicate_transactions(_sales(spark, tables_dir))
 
 
+def sales_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{work_path(spark, 'sales-ledger')}/sales"
+    sales.write_ledger(sales.sales_ledger(_sales(spark, tables_dir)), path)
+    return spark.read.parquet(path).drop("part")
+
+
 def sale_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.sale_row_count(_sales(spark, tables_dir))
 
@@ -353,6 +371,31 @@ def stream_zone_distinct_scooters_approx(spark: SparkSession, tables_dir: str) -
     return spark.read.parquet(sink.path)
 
 
+def scooter_zone_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry.scooter_zone_moves(telemetry.scooter_readings(_feed(spark, tables_dir)))
+
+
+def stream_zone_battery_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sink = _sink(spark, "zone-battery-hourly")
+    run_bounded([stream_jobs.stream_zone_battery_hourly(
+        _replay(spark, tables_dir, "scooter_feed"), sink, AVAILABLE_NOW)])
+    return read_latest(spark, sink.path, ["zone_id", "hour"])
+
+
+def stream_scooter_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sink = _sink(spark, "scooter-status")
+    run_bounded([stream_jobs.stream_scooter_status(
+        _replay(spark, tables_dir, "scooter_feed"), sink, AVAILABLE_NOW)])
+    return read_latest(spark, sink.path, ["scooter_id"])
+
+
+def zone_low_battery_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sink = _sink(spark, "low-battery-alerts")
+    run_bounded([stream_jobs.stream_low_battery_alerts(
+        _replay(spark, tables_dir, "scooter_feed"), sink, AVAILABLE_NOW)])
+    return spark.read.parquet(sink.path)
+
+
 def zone_low_battery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return telemetry.zone_low_battery_counts(telemetry.scooter_readings(_feed(spark, tables_dir)))
 
@@ -379,3 +422,10 @@ def stream_seller_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_bounded([stream_jobs.stream_seller_amounts(
         _replay(spark, tables_dir, "sale_feed"), sink, AVAILABLE_NOW)])
     return read_latest(spark, sink.path, ["seller_name"])
+
+
+def seller_revenue_running(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sink = _sink(spark, "seller-revenue-running")
+    run_bounded([stream_jobs.stream_seller_revenue(
+        _replay(spark, tables_dir, "sale_feed"), _sales(spark, tables_dir), sink, AVAILABLE_NOW)])
+    return spark.read.parquet(sink.path)

@@ -27,6 +27,10 @@ JOBS = {
     "stream-seller-amounts": streams.seller_amounts,
     "stream-premium-scores": streams.premium_scores,
     "stream-log-errors": streams.log_errors,
+    "stream-zone-battery-hourly": streams.zone_battery_hourly,
+    "stream-scooter-status": streams.scooter_status,
+    "stream-low-battery-alerts": streams.low_battery_alerts,
+    "stream-seller-revenue": streams.seller_revenue,
 }
 
 

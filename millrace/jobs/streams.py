@@ -110,3 +110,31 @@ def log_errors(argv):
         reader = reader.schema("line_id long, source string, value string")
     _run(args, stream_jobs.stream_log_error_counts(reader.load(args.input), _sink(args),
                                                    trigger_of(args)))
+
+
+def zone_battery_hourly(argv):
+    args = _parser("Running battery level per zone and event hour").parse_args(argv)
+    spark = session(args, "stream-zone-battery-hourly")
+    _run(args, stream_jobs.stream_zone_battery_hourly(_source(spark, args), _sink(args), trigger_of(args)))
+
+
+def scooter_status(argv):
+    args = _parser("Latest zone and battery per scooter").parse_args(argv)
+    spark = session(args, "stream-scooter-status")
+    _run(args, stream_jobs.stream_scooter_status(_source(spark, args), _sink(args), trigger_of(args)))
+
+
+def low_battery_alerts(argv):
+    args = _parser("Maintenance alerts for zones with many low batteries").parse_args(argv)
+    spark = session(args, "stream-low-battery-alerts")
+    _run(args, stream_jobs.stream_low_battery_alerts(_source(spark, args), _sink(args), trigger_of(args)))
+
+
+def seller_revenue(argv):
+    """Running revenue per seller, indexed by a table of recorded sales."""
+    parser = _parser("Running revenue per seller")
+    parser.add_argument("--sales", required=True, help="Parquet table of recorded sales")
+    args = parser.parse_args(argv)
+    spark = session(args, "stream-seller-revenue")
+    _run(args, stream_jobs.stream_seller_revenue(_source(spark, args), spark.read.parquet(args.sales),
+                                                 _sink(args), trigger_of(args)))

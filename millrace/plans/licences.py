@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from millrace.functions.numbers import parse_digits_long
-from millrace.functions.records import parse_delimited, strip_trailing_cr
+from millrace.functions.numbers import DECIMAL_TEXT, parse_digits_long
+from millrace.functions.records import parse_delimited, split_quoted, strip_trailing_cr
 from millrace.operators.aggregates import sql_over_views, sum_with_label
 from millrace.operators.filters import drop_header, first_line
 from millrace.operators.ordering import top_k
@@ -131,15 +131,41 @@ def federation_age_band_totals(lines: DataFrame, order: str = "line_id") -> Data
     header = (first_line(lines, "value", order)
               .select(parse_delimited(strip_trailing_cr("value"), width).alias("h"))
               .select(F.array(*[F.col("h")[f"f{i}"] for i in BAND_FIELDS])).scalar())
-    # Parse each line once into a struct, then fan its band counts out.
     records = drop_header(lines, "value", order).select(
         parse_delimited(strip_trailing_cr("value"), width).alias("r"))
-    bands = F.array(*[F.struct(header[j].alias("band"),
-                               parse_digits_long(F.col("r")[f"f{i}"]).alias("n"))
-                      for j, i in enumerate(BAND_FIELDS)])
-    exploded = records.select(F.nullif(F.col("r")["f8"], F.lit("")).alias("federation"),
-                              F.inline(bands))
-    return exploded.groupBy("federation", "band").agg(F.sum("n").alias("total"))
+    # One aggregate over all bands; only its few rows are turned into one row per band.
+    totals = records.groupBy(F.nullif(F.col("r")["f8"], F.lit("")).alias("federation")).agg(
+        *[F.sum(parse_digits_long(F.col("r")[f"f{i}"])).alias(f"band{i}") for i in BAND_FIELDS])
+    return totals.select("federation", F.inline(F.array(*[
+        F.struct(header[j].alias("band"), F.col(f"band{i}").alias("total")) for j, i in enumerate(BAND_FIELDS)])))
+
+
+def licence_column_types(lines: DataFrame, order: str = "line_id") -> DataFrame:
+    """What each column of the export holds: position, column_name, data_type, n_missing, n_distinct.
+
+    data_type is the narrowest of integer, long, double and string that fits
+    all values, read from all lines. Fields beyond the header's are ignored,
+    absent and empty ones are missing. Values are counted per column first,
+    so each distinct one is tested once.
+    """
+    header = first_line(lines, "value", order).select(
+        F.posexplode(split_quoted(strip_trailing_cr("value"))).alias("position", "column_name"))
+    records = drop_header(lines, "value", order)
+    values = (records.select(F.posexplode(split_quoted(strip_trailing_cr("value"))).alias("position", "text"))
+              .filter(F.col("text").isNotNull()).groupBy("position", "text").agg(F.count(F.lit(1)).alias("n")))
+    whole, text = F.col("text").rlike("^-?[0-9]+\\z"), F.col("text")
+    columns = values.groupBy("position").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_distinct"),
+        F.bool_and(whole & text.try_cast("int").isNotNull()).alias("is_int"),
+        F.bool_and(whole & text.try_cast("long").isNotNull()).alias("is_long"),
+        F.bool_and(text.rlike(DECIMAL_TEXT)).alias("is_double"))
+    data_type = (F.when(F.col("is_int"), "integer").when(F.col("is_long"), "long")
+                 .when(F.col("is_double"), "double").otherwise("string"))
+    n_records = records.agg(F.count(F.lit(1))).scalar()
+    return header.join(columns, "position", "left").select(
+        "position", "column_name", data_type.alias("data_type"),
+        (n_records - F.coalesce("n", F.lit(0))).alias("n_missing"),
+        F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"))
 
 
 DEPARTMENT_ROW_COUNTS_QUERY = """

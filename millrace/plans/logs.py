@@ -7,9 +7,10 @@ lines also occur and are kept apart rather than failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from millrace.functions.records import field_at, split_fields
+from millrace.functions.times import parse_utc_time
 from millrace.operators.aggregates import count_by
 from millrace.operators.filters import filter_contains
 from millrace.operators.ordering import top_k
@@ -62,6 +63,31 @@ def log_error_code_counts(lines: DataFrame, marker: str = ERROR_MARKER) -> DataF
     return count_by(codes, ["code"])
 
 
+def log_error_incidents(lines: DataFrame, marker: str = ERROR_MARKER, quiet_minutes: int = 30) -> DataFrame:
+    """Error lines of each source grouped into incidents: source, started_at, ended_at,
+    n_lines, top_message (the most frequent, ties to the smallest).
+
+    More than ``quiet_minutes`` without an error line end an incident; lines
+    without a leading time are left out. Lines are counted per source, second
+    and message first, so the windows see repeated lines once.
+    """
+    counts = (filter_contains(lines, "value", marker)
+              .select("source", parse_utc_time(F.substring("value", 1, 19)).alias("at"), error_message().alias("message"))
+              .filter(F.col("at").isNotNull())
+              .groupBy("source", "at", "message").agg(F.count(F.lit(1)).alias("n")))
+    in_time = Window.partitionBy("source").orderBy("at")
+    gap = F.unix_seconds("at") - F.unix_seconds(F.lag("at").over(in_time))
+    numbered = (counts.withColumn("starts", (F.coalesce(gap, F.lit(0)) > 60 * quiet_minutes).cast("int"))
+                .withColumn("incident", F.sum("starts").over(in_time)))
+    messages = numbered.groupBy("source", "incident", "message").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.sum("n").alias("n"))
+    rank = F.when(F.col("message").isNotNull(), F.struct(-F.col("n"), "message"))
+    return (messages.groupBy("source", "incident")
+            .agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("n_lines"),
+                 F.min_by("message", rank).alias("top_message"))
+            .drop("incident"))
+
+
 def log_level_counts(lines: DataFrame) -> DataFrame:
     """Lines per severity level, malformed lines under null: level, n."""
     return count_by(lines.select(log_level().alias("level")), ["level"])
@@ -156,3 +182,25 @@ FROM (SELECT nullif(regexp_extract(value,
       FROM log_lines WHERE contains(value, 'ERROR'))
 WHERE hour IS NOT NULL GROUP BY hour
 """
+
+LOG_ERROR_INCIDENTS_SQL = """
+WITH errors AS (
+  SELECT source, TRY_CAST(left(value, 19) AS TIMESTAMP) AS at, string_split(value, ':')[4] AS message
+  FROM log_lines WHERE contains(value, 'ERROR')
+    AND regexp_matches(value, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+),
+steps AS (
+  SELECT *, at - lag(at) OVER (PARTITION BY source ORDER BY at) > INTERVAL 30 MINUTE AS starts
+  FROM errors WHERE at IS NOT NULL
+),
+numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY source ORDER BY at) AS incident FROM steps
+),
+tops AS (
+  SELECT source, incident, message FROM numbered WHERE message IS NOT NULL GROUP BY source, incident, message
+  QUALIFY row_number() OVER (PARTITION BY source, incident ORDER BY count(*) DESC, message) = 1
+)
+SELECT source, min(at) AS started_at, max(at) AS ended_at, count(*)::BIGINT AS n_lines,
+       any_value(tops.message) AS top_message
+FROM numbered LEFT JOIN tops USING (source, incident) GROUP BY source, incident
+"""

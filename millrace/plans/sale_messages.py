@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from millrace.functions.numbers import DECIMAL_TEXT, parse_decimal_exact
 from millrace.functions.records import decode_payload
 from millrace.functions.text import space_pieces
 from millrace.operators.parsing import keep_parsed, parse_records, rejected_parsed
@@ -42,6 +43,17 @@ def seller_amounts(messages: DataFrame) -> DataFrame:
                                                F.avg("amount").alias("mean_amount"))
 
 
+def seller_revenue_running(feed: DataFrame) -> DataFrame:
+    """Messages and exact revenue per seller name: seller_name, n_sales, revenue.
+
+    Each amount is rounded half away from zero to cents before summing.
+    Works on streams; ``with_seller_index`` adds the training index.
+    """
+    kept = parse_sale_feed(feed).filter((F.col("n_fields") >= 2) & F.col("amount").rlike(DECIMAL_TEXT))
+    return kept.groupBy("seller_name").agg(F.count(F.lit(1)).alias("n_sales"),
+                                           F.sum(parse_decimal_exact("amount")).cast("double").alias("revenue"))
+
+
 def feed_seller_index(sales: DataFrame, feed: DataFrame) -> DataFrame:
     """Seller names of kept messages mapped to the training index (K when unseen):
     partition, offset, seller_name, seller_index."""
@@ -98,3 +110,20 @@ SELECT word, count(*)::BIGINT AS count
 FROM (SELECT unnest(string_split(decode(value), ' ')) AS word FROM sale_feed WHERE value IS NOT NULL)
 GROUP BY word
 """
+
+# Also reads a view ``sale_records``.
+SELLER_REVENUE_RUNNING_SQL = """
+WITH listed AS (
+  SELECT seller_name, (row_number() OVER (ORDER BY count(*) DESC, seller_name) - 1)::DOUBLE AS i
+  FROM sale_records
+  WHERE seller_name IS NOT NULL AND regexp_full_match(amount, '-?[0-9]+(\\.[0-9]+)?') GROUP BY seller_name
+),
+totals AS (
+  SELECT p[1] AS seller_name, count(*)::BIGINT AS n_sales,
+         sum(round(CAST(p[2] AS DECIMAL(38,18)), 2))::DOUBLE AS revenue
+  FROM (SELECT string_split(decode(value), ', ') AS p FROM sale_feed)
+  WHERE regexp_full_match(p[2], '-?[0-9]+(\\.[0-9]+)?') GROUP BY 1
+)
+SELECT t.seller_name, coalesce(i, (SELECT count(*) FROM listed)::DOUBLE) AS seller_index, n_sales, revenue
+FROM totals t LEFT JOIN listed ON t.seller_name = listed.seller_name
+"""

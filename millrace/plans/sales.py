@@ -15,6 +15,8 @@ from millrace.operators.filters import label_above
 from millrace.operators.ordering import consecutive_index
 
 PREMIUM_THRESHOLD = 150
+
+
 def revenue_order() -> list:
     """Amount descending (nulls last), then seller id and name ascending."""
     return [F.col("amount").desc_nulls_last(), F.col("seller_id").asc_nulls_first(),
@@ -41,7 +43,6 @@ def seller_revenue(sales: DataFrame, scale: int = 2) -> DataFrame:
             .orderBy(*revenue_order()))
 
 
-
 def seller_daily_revenue(sales: DataFrame, scale: int = 2) -> DataFrame:
     """Sales and exact revenue per seller id and sale date:
     seller_id, sale_date, n_sales, amount (null if no readable amount)."""
@@ -93,6 +94,37 @@ def duplicate_transactions(sales: DataFrame) -> DataFrame:
             .filter(F.col("n_rows") >= 2))
 
 
+def sales_ledger(sales: DataFrame) -> DataFrame:
+    """One row per distinct sale: transaction_id, seller_id, seller_name, amount, sale_date,
+    n_copies, problem.
+
+    Sellers get the name that most of their distinct rows hold, ties to the
+    smallest; rows without a seller id keep their own. ``problem`` is 'amount' when
+    the amount cannot be read, 'transaction' when the id is missing or stands
+    on several distinct rows, else null.
+    """
+    rows = (sales.groupBy("transaction_id", "seller_id", "seller_name", "amount", "sale_date")
+            .agg(F.count(F.lit(1)).alias("n_copies")))
+    names = (rows.filter("seller_id IS NOT NULL AND seller_name IS NOT NULL")
+             .groupBy("seller_id", "seller_name").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("seller_id").agg(F.min_by("seller_name", F.struct(-F.col("n"), "seller_name")).alias("usual_name")))
+    reused = (rows.filter("transaction_id IS NOT NULL").groupBy("transaction_id")
+              .agg((F.count(F.lit(1)) > 1).alias("reused")).filter("reused"))
+    amount = parse_decimal_double("amount")
+    problem = (F.when(amount.isNull(), "amount")
+               .when(F.col("transaction_id").isNull() | F.col("reused").isNotNull(), "transaction"))
+    name = F.when(F.col("seller_id").isNull(), F.col("seller_name")).otherwise(F.col("usual_name"))
+    return rows.join(names, "seller_id", "left").join(reused, "transaction_id", "left").select(
+        "transaction_id", "seller_id", name.alias("seller_name"), amount.alias("amount"), "sale_date",
+        "n_copies", problem.alias("problem"))
+
+
+def write_ledger(ledger: DataFrame, path: str) -> None:
+    """Write usable sales to ``path/part=ledger`` and the others to ``path/part=quarantine``, in one pass."""
+    part = F.when(F.col("problem").isNull(), "ledger").otherwise("quarantine")
+    ledger.withColumn("part", part).write.partitionBy("part").parquet(path)
+
+
 def sale_row_count(sales: DataFrame) -> DataFrame:
     """Number of sales rows, nulls and repeats included: n_rows."""
     return row_count(sales, "n_rows")
@@ -194,3 +226,20 @@ SELLER_DAILY_REVENUE_SQL = f"""
 SELECT seller_id, sale_date, count(*)::BIGINT AS n_sales, sum({_DUCK_CENTS})::DOUBLE AS amount
 FROM sale_records GROUP BY seller_id, sale_date
 """
+
+SALES_LEDGER_SQL = f"""
+WITH rows AS (SELECT *, count(*)::BIGINT AS n_copies FROM
+              (SELECT transaction_id, seller_id, seller_name, amount, sale_date FROM sale_records) GROUP BY ALL),
+names AS (
+  SELECT seller_id, seller_name FROM rows WHERE seller_id IS NOT NULL AND seller_name IS NOT NULL
+  GROUP BY seller_id, seller_name
+  QUALIFY row_number() OVER (PARTITION BY seller_id ORDER BY count(*) DESC, seller_name) = 1
+)
+SELECT transaction_id, rows.seller_id,
+       CASE WHEN rows.seller_id IS NULL THEN rows.seller_name ELSE names.seller_name END AS seller_name,
+       {_DUCK_AMOUNT} AS amount, sale_date, n_copies,
+       CASE WHEN {_DUCK_AMOUNT} IS NULL THEN 'amount'
+            WHEN transaction_id IS NULL OR count(*) OVER (PARTITION BY transaction_id) > 1 THEN 'transaction'
+       END AS problem
+FROM rows LEFT JOIN names ON rows.seller_id = names.seller_id
+"""

@@ -2,7 +2,8 @@
 
 A payload is ``event_time;scooter_id;zone_id;battery`` in UTF-8, split at
 every ``;`` without quoting or trimming. Four fields are needed and more are
-ignored; the time is kept as text and never parsed. The battery must be
+ignored; the time is kept as text and parsed only by reports on event time.
+The battery must be
 plain decimal text, so ``low``, ``NaN`` and blanks are rejected, while
 out-of-range values and old times are kept. Nothing is ever late: every
 reading counts whenever it arrives.
@@ -10,8 +11,9 @@ reading counts whenever it arrives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
+from millrace.functions.times import parse_utc_time, utc_hour
 from millrace.operators.parsing import keep_parsed, parse_records, rejected_parsed
 from millrace.operators.sketches import approx_distinct, approx_quantiles
 
@@ -28,9 +30,9 @@ def parse_telemetry(feed: DataFrame) -> DataFrame:
     return parse_records(feed, ";", READING_FIELDS, keep=_KEYS)
 
 
-def scooter_readings(feed: DataFrame) -> DataFrame:
-    """Kept readings: partition, offset, event_time, scooter_id, zone_id, battery_level."""
-    return keep_parsed(parse_telemetry(feed), READING_FIELDS, keep=_KEYS)
+def scooter_readings(feed: DataFrame, keep: tuple[str, ...] = _KEYS) -> DataFrame:
+    """Kept readings: *keep (partition, offset), event_time, scooter_id, zone_id, battery_level."""
+    return keep_parsed(parse_records(feed, ";", READING_FIELDS, keep=keep), READING_FIELDS, keep=keep)
 
 
 def scooter_rejected_messages(feed: DataFrame) -> DataFrame:
@@ -81,16 +83,80 @@ def zone_low_battery_counts(readings: DataFrame, threshold: float = LOW_BATTERY)
                          (F.col("n_low") / F.col("n_readings")).alias("low_share"))
 
 
+def zone_battery_hourly(readings: DataFrame) -> DataFrame:
+    """Mean battery and readings per zone and UTC hour of event time: zone_id, hour,
+    battery_level, nb_scooter. Unreadable times share the null hour. Works on streams."""
+    return (readings.groupBy("zone_id", utc_hour(parse_utc_time("event_time")).alias("hour"))
+            .agg(F.avg("battery_level").alias("battery_level"), F.count(F.lit(1)).alias("nb_scooter")))
+
+
+# Message columns that order readings of equal event time.
+ARRIVAL = ("timestamp", "topic", "partition", "offset")
+
+
+def scooter_status(readings: DataFrame) -> DataFrame:
+    """Latest reading per scooter: scooter_id, event_time, zone_id, battery_level.
+
+    ``readings`` keep the ``ARRIVAL`` columns, which decide between equal event
+    times; unreadable times are oldest. One row of state per scooter, so a
+    late message never replaces a newer state. Works on streams.
+    """
+    timed = readings.withColumn("event_time", parse_utc_time("event_time"))
+    latest = timed.groupBy("scooter_id").agg(F.max_by(
+        F.struct("event_time", "zone_id", "battery_level"), F.struct("event_time", *ARRIVAL)).alias("latest"))
+    return latest.select("scooter_id", "latest.event_time", "latest.zone_id", "latest.battery_level")
+
+
+def scooter_zone_moves(readings: DataFrame) -> DataFrame:
+    """Moves between zones: from_zone, to_zone, n_moves, n_scooters.
+
+    Readings of equal scooter, event time and zone count once; those without a
+    readable time are left out. Two neighbouring readings of a scooter, by
+    time and then zone, in different zones are a move.
+    """
+    stops = (readings.select("scooter_id", parse_utc_time("event_time").alias("event_time"), "zone_id")
+             .filter(F.col("event_time").isNotNull()).distinct())
+    previous = F.lag("zone_id").over(Window.partitionBy("scooter_id").orderBy("event_time", "zone_id"))
+    moves = (stops.withColumn("from_zone", previous).filter("from_zone <> zone_id")
+             .groupBy("from_zone", F.col("zone_id").alias("to_zone"), "scooter_id").agg(F.count(F.lit(1)).alias("n")))
+    return moves.groupBy("from_zone", "to_zone").agg(F.sum("n").alias("n_moves"),
+                                                     F.count(F.lit(1)).alias("n_scooters"))
+
+
+def hourly_low_counts(readings: DataFrame, threshold: float = LOW_BATTERY) -> DataFrame:
+    """Readings and low readings per zone and UTC hour of arrival: zone_id, alert_hour,
+    n_readings, n_low. ``readings`` keep the message's ``timestamp``. Works on streams."""
+    return (readings.groupBy("zone_id", utc_hour("timestamp").alias("alert_hour"))
+            .agg(F.count(F.lit(1)).alias("n_readings"), F.count_if(F.col("battery_level") < threshold).alias("n_low")))
+
+
+def low_battery_alerts(hourly: DataFrame, min_share: float = 0.05) -> DataFrame:
+    """Hours in which a zone's running share of low readings rose to ``min_share``:
+    zone_id, alert_hour, n_readings, n_low, low_share, all counted from the beginning.
+
+    A zone alerts again only after its share fell below. The windows run over
+    one row per zone and hour.
+    """
+    by_hour = Window.partitionBy("zone_id").orderBy("alert_hour")
+    running = hourly.select("zone_id", "alert_hour", F.sum("n_readings").over(by_hour).alias("n_readings"),
+                            F.sum("n_low").over(by_hour).alias("n_low"))
+    shares = running.withColumn("low_share", F.col("n_low") / F.col("n_readings"))
+    before = F.coalesce(F.lag("low_share").over(by_hour), F.lit(0.0))
+    return (shares.withColumn("before", before)
+            .filter((F.col("low_share") >= min_share) & (F.col("before") < min_share)).drop("before"))
+
+
 # DuckDB statements over a view ``scooter_feed``.
 _DUCK_READINGS = """
 parsed AS (
-  SELECT partition, "offset", decode(value) AS payload,
+  SELECT partition, "offset", topic, make_timestamp(epoch_us("timestamp")) AS arrived,
+         decode(value) AS payload,
          coalesce(len(string_split(decode(value), ';')), 0) AS n_fields,
          string_split(decode(value), ';') AS f
   FROM scooter_feed
 ),
 typed AS (
-  SELECT partition, "offset", payload, n_fields, f[1] AS event_time, f[2] AS scooter_id,
+  SELECT partition, "offset", topic, arrived, payload, n_fields, f[1] AS event_time, f[2] AS scooter_id,
          f[3] AS zone_id,
          CASE WHEN regexp_full_match(f[4], '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(f[4] AS FLOAT) END
            AS battery_level
@@ -131,3 +197,50 @@ SELECT zone_id, count(*)::BIGINT AS n_readings,
        sum(CASE WHEN battery_level < 20.0 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS low_share
 FROM readings GROUP BY zone_id
 """
+
+_DUCK_TIMED = _DUCK_READINGS + """,
+timed AS (
+  SELECT * REPLACE (CASE WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                         THEN TRY_CAST(event_time AS TIMESTAMP) END AS event_time)
+  FROM typed WHERE n_fields >= 4 AND battery_level IS NOT NULL
+)"""
+
+STREAM_ZONE_BATTERY_HOURLY_SQL = f"""
+WITH {_DUCK_TIMED}
+SELECT zone_id, date_trunc('hour', event_time) AS hour, avg(battery_level::DOUBLE) AS battery_level,
+       count(*)::BIGINT AS nb_scooter
+FROM timed GROUP BY ALL
+"""
+
+STREAM_SCOOTER_STATUS_SQL = f"""
+WITH {_DUCK_TIMED}
+SELECT scooter_id, event_time, zone_id, battery_level FROM timed
+QUALIFY row_number() OVER (PARTITION BY scooter_id ORDER BY event_time DESC NULLS LAST, arrived DESC,
+                           topic DESC, partition DESC, "offset" DESC) = 1
+"""
+
+SCOOTER_ZONE_MOVES_SQL = f"""
+WITH {_DUCK_TIMED},
+stops AS (SELECT DISTINCT scooter_id, event_time, zone_id FROM timed WHERE event_time IS NOT NULL),
+steps AS (SELECT scooter_id, zone_id AS to_zone, lag(zone_id) OVER (
+            PARTITION BY scooter_id ORDER BY event_time, zone_id) AS from_zone FROM stops)
+SELECT from_zone, to_zone, count(*)::BIGINT AS n_moves, count(DISTINCT scooter_id)::BIGINT AS n_scooters
+FROM steps WHERE from_zone <> to_zone GROUP BY from_zone, to_zone
+"""
+
+ZONE_LOW_BATTERY_ALERTS_SQL = f"""
+WITH {_DUCK_TIMED},
+hourly AS (
+  SELECT zone_id, date_trunc('hour', arrived) AS alert_hour, count(*) AS n,
+         count(*) FILTER (battery_level < 20) AS low
+  FROM timed GROUP BY ALL
+),
+running AS (
+  SELECT zone_id, alert_hour, (sum(n) OVER w)::BIGINT AS n_readings, (sum(low) OVER w)::BIGINT AS n_low,
+         (sum(low) OVER w)::DOUBLE / (sum(n) OVER w) AS low_share
+  FROM hourly WINDOW w AS (PARTITION BY zone_id ORDER BY alert_hour)
+)
+SELECT * FROM running
+QUALIFY low_share >= 0.05
+    AND coalesce(lag(low_share) OVER (PARTITION BY zone_id ORDER BY alert_hour), 0) < 0.05
+"""

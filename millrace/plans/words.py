@@ -9,7 +9,7 @@ not lower-cased, so an upper-case entry never matches).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from millrace.functions.text import json_string_array, lower_case, space_pieces, strip_whitespace
 from millrace.operators.aggregates import count_by
@@ -65,6 +65,22 @@ def raw_token_counts(lines: DataFrame) -> DataFrame:
     return count_by(raw_tokens(lines), ["word"])
 
 
+def document_keywords(lines: DataFrame, stop_words: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most characteristic words of every document: doc_id, rank, word, n, score.
+
+    score = n * ln((D + 1) / (df + 1)) to 6 decimals, for D documents of which
+    df hold the word; ties go to the smaller word. Documents without words
+    have no row.
+    """
+    counts = document_word_counts(lines, stop_words)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    documents = lines.agg(F.count_distinct("doc_id")).scalar()
+    score = F.round(F.col("n") * F.log((documents + 1) / (F.col("df") + 1)), 6)
+    best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
+    return (counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+            .filter(F.col("rank") <= k).select("doc_id", "rank", "word", "n", "score"))
+
+
 def document_word_counts(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Cleaned, non-stop-word tokens per document: doc_id, word, n."""
     counts = count_by(clean_tokens(lines, keep=("doc_id",)), ["doc_id", "word"])
@@ -166,3 +182,18 @@ RAW_TOKEN_COUNTS_SQL = """
 SELECT word, count(*)::BIGINT AS n
 FROM (SELECT unnest(string_split(value, ' ')) AS word FROM prose_lines) GROUP BY word
 """
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH {_DUCK_TOKENS},
+counts AS (
+  SELECT doc_id, word, count(*)::BIGINT AS n FROM kept
+  WHERE word NOT IN (SELECT word FROM stops) GROUP BY doc_id, word
+),
+scored AS (
+  SELECT doc_id, word, n, round(n * ln(((SELECT count(DISTINCT doc_id) FROM prose_lines) + 1)
+                                       / (count(*) OVER (PARTITION BY word) + 1)), 6) AS score
+  FROM counts
+)
+SELECT doc_id, (row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word))::INTEGER AS rank, word, n, score
+FROM scored QUALIFY rank <= 5
+"""

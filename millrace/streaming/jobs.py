@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.plans import logs, premium, sale_messages, telemetry
+from millrace.plans.sales import name_index
 from millrace.streaming.sinks import SinkSpec, start_append, start_fan_out, start_snapshot, start_updates
 
 Trigger = Mapping[str, object] | None
@@ -85,3 +86,31 @@ def stream_premium_scores(feed: DataFrame, model: PipelineModel, sink: SinkSpec,
 def stream_log_error_counts(lines: DataFrame, sink: SinkSpec, trigger: Trigger = None) -> StreamingQuery:
     """Running error counts per message over a stream of log lines."""
     return start_snapshot(logs.log_error_counts(lines), sink, trigger=trigger)
+
+
+def stream_zone_battery_hourly(feed: DataFrame, sink: SinkSpec, trigger: Trigger = None) -> StreamingQuery:
+    """Running mean battery and readings per zone and event hour, writing changed hours only."""
+    agg = telemetry.zone_battery_hourly(telemetry.scooter_readings(feed))
+    return start_updates(agg, _keyed(sink, "zone_id", "hour"), trigger=trigger)
+
+
+def stream_scooter_status(feed: DataFrame, sink: SinkSpec, trigger: Trigger = None) -> StreamingQuery:
+    """Latest zone and battery of every scooter, writing changed scooters only."""
+    latest = telemetry.scooter_status(telemetry.scooter_readings(feed, keep=telemetry.ARRIVAL))
+    return start_updates(latest, _keyed(sink, "scooter_id"), trigger=trigger)
+
+
+def stream_low_battery_alerts(feed: DataFrame, sink: SinkSpec, trigger: Trigger = None) -> StreamingQuery:
+    """Maintenance alerts of zones whose share of low batteries rose to the threshold."""
+    hourly = telemetry.hourly_low_counts(telemetry.scooter_readings(feed, keep=("timestamp",)))
+    return start_snapshot(hourly, _keyed(sink, "zone_id", "alert_hour"), trigger=trigger,
+                          shape=telemetry.low_battery_alerts)
+
+
+def stream_seller_revenue(feed: DataFrame, sales: DataFrame, sink: SinkSpec, trigger: Trigger = None) -> StreamingQuery:
+    """Running revenue per seller with each seller's index from the recorded ``sales``."""
+    index = name_index(premium.training_rows(sales))
+    return start_snapshot(
+        sale_messages.seller_revenue_running(feed), _keyed(sink, "seller_name"), trigger=trigger,
+        shape=lambda totals: premium.with_seller_index(totals, index).select(
+            "seller_name", "seller_index", "n_sales", "revenue"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -51,16 +51,19 @@ def _save(writer, sink: SinkSpec, path: str | None = None) -> None:
 
 def start_snapshot(df: DataFrame, sink: SinkSpec, order: Sequence[Column] | None = None,
                    trigger: Mapping[str, object] | None = None,
-                   name: str | None = None) -> StreamingQuery:
+                   name: str | None = None,
+                   shape: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Replace the whole target with the complete aggregate after each micro-batch.
 
     Complete mode cannot feed a file sink directly, so each batch is written
     with an overwrite; replaying a batch rewrites the same snapshot.
     ``order`` sorts each snapshot (the aggregate is already small enough to
-    be emitted whole).
+    be emitted whole). ``shape`` turns the aggregate into the delivered rows with
+    operations that streams lack, such as windows over it.
     """
     def write(batch: DataFrame, epoch: int) -> None:
-        out = batch.orderBy(*order) if order else batch
+        out = shape(batch) if shape else batch
+        out = out.orderBy(*order) if order else out
         _save(out.write.mode("overwrite"), sink)
 
     writer = (df.writeStream.outputMode("complete").foreachBatch(write)

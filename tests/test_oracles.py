@@ -62,6 +62,14 @@ PAIRS = [
     (catalog.federation_age_band_totals, licences.FEDERATION_AGE_BAND_TOTALS_SQL),
     (catalog.seller_daily_revenue, sales.SELLER_DAILY_REVENUE_SQL),
     (catalog.log_error_hourly_counts, logs.LOG_ERROR_HOURLY_COUNTS_SQL),
+    (catalog.scooter_zone_moves, telemetry.SCOOTER_ZONE_MOVES_SQL),
+    (catalog.stream_zone_battery_hourly, telemetry.STREAM_ZONE_BATTERY_HOURLY_SQL),
+    (catalog.stream_scooter_status, telemetry.STREAM_SCOOTER_STATUS_SQL),
+    (catalog.zone_low_battery_alerts, telemetry.ZONE_LOW_BATTERY_ALERTS_SQL),
+    (catalog.seller_revenue_running, sale_messages.SELLER_REVENUE_RUNNING_SQL),
+    (catalog.log_error_incidents, logs.LOG_ERROR_INCIDENTS_SQL),
+    (catalog.document_keywords, words.DOCUMENT_KEYWORDS_SQL),
+    (catalog.sales_ledger, sales.SALES_LEDGER_SQL),
 ]
 
 # Results whose row order is part of the answer.

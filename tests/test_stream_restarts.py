@@ -51,6 +51,14 @@ CASES = {
                     lambda st, sk, m: jobs.stream_word_counts(
                         st, sk, SinkSpec(checkpoint=sk.checkpoint + "-2", path=sk.path + "-2"), ONCE),
                     lambda b, m: sale_messages.message_word_counts(b), None),
+    "zone_hours": ("scooter_feed", lambda st, sk, m: [jobs.stream_zone_battery_hourly(st, sk, ONCE)],
+                   lambda b, m: telemetry.zone_battery_hourly(telemetry.scooter_readings(b)), ["zone_id", "hour"]),
+    "scooter_status": ("scooter_feed", lambda st, sk, m: [jobs.stream_scooter_status(st, sk, ONCE)],
+                       lambda b, m: telemetry.scooter_status(telemetry.scooter_readings(b, keep=telemetry.ARRIVAL)),
+                       ["scooter_id"]),
+    "low_battery_alerts": ("scooter_feed", lambda st, sk, m: [jobs.stream_low_battery_alerts(st, sk, ONCE)],
+                           lambda b, m: telemetry.low_battery_alerts(telemetry.hourly_low_counts(
+                               telemetry.scooter_readings(b, keep=("timestamp",)))), None),
     "premium_scores": ("sale_feed", lambda st, sk, m: [jobs.stream_premium_scores(st, m, sk, ONCE)],
                        lambda b, m: premium.score_records(m, sale_messages.sale_messages_parsed(b),
                                                           keep=("partition", "offset")), None),

@@ -185,22 +185,22 @@ WHERE hour IS NOT NULL GROUP BY hour
 
 LOG_ERROR_INCIDENTS_SQL = """
 WITH errors AS (
-  SELECT source, TRY_CAST(left(value, 19) AS TIMESTAMP) AS at, string_split(value, ':')[4] AS message
+  SELECT source, TRY_CAST(left(value, 19) AS TIMESTAMP) AS logged, string_split(value, ':')[4] AS message
   FROM log_lines WHERE contains(value, 'ERROR')
     AND regexp_matches(value, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
 ),
 steps AS (
-  SELECT *, at - lag(at) OVER (PARTITION BY source ORDER BY at) > INTERVAL 30 MINUTE AS starts
-  FROM errors WHERE at IS NOT NULL
+  SELECT *, logged - lag(logged) OVER (PARTITION BY source ORDER BY logged) > INTERVAL 30 MINUTE AS starts
+  FROM errors WHERE logged IS NOT NULL
 ),
 numbered AS (
-  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY source ORDER BY at) AS incident FROM steps
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY source ORDER BY logged) AS incident FROM steps
 ),
 tops AS (
   SELECT source, incident, message FROM numbered WHERE message IS NOT NULL GROUP BY source, incident, message
   QUALIFY row_number() OVER (PARTITION BY source, incident ORDER BY count(*) DESC, message) = 1
 )
-SELECT source, min(at) AS started_at, max(at) AS ended_at, count(*)::BIGINT AS n_lines,
+SELECT source, min(logged) AS started_at, max(logged) AS ended_at, count(*)::BIGINT AS n_lines,
        any_value(tops.message) AS top_message
 FROM numbered LEFT JOIN tops USING (source, incident) GROUP BY source, incident
 """

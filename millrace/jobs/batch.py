@@ -9,7 +9,7 @@ from millrace.jobs.common import base_parser, key_values, log_rows, session
 from millrace.plans import anagrams as anagram_plans
 from millrace.plans import licences, logs, premium, sales, words
 from millrace.sinks.files import write_collection, write_lines, write_table
-from millrace.sources.files import read_lines
+from millrace.sources.files import read_csv_typed, read_lines
 
 
 def _io(description: str, extra=None, output_required: bool = True):
@@ -41,7 +41,7 @@ def log_errors(argv):
     """Count error lines per message; unreadable lines count under a null message."""
     args = _io("Error log lines per message", lambda p: p.add_argument("--marker", default="ERROR")).parse_args(argv)
     spark = session(args, "log-errors")
-    counts = logs.log_error_counts(read_lines(spark, args.input, args.input_format), args.marker)
+    counts = logs.log_error_counts(read_lines(spark, args.input, args.input_format, numbered=False), args.marker)
     log_rows("most frequent messages", counts.orderBy(F.col("n").desc(), "message").limit(20))
     write_lines(counts, args.output, order=[F.col("n").desc(), F.col("message")])
 
@@ -61,7 +61,7 @@ def word_count(argv):
         p.add_argument("--stop-words-format", default="text")
     args = _io("Word frequencies", extra).parse_args(argv)
     spark = session(args, "word-count")
-    lines = read_lines(spark, args.input, args.input_format)
+    lines = read_lines(spark, args.input, args.input_format, numbered=False)
     stops = spark.read.format(args.stop_words_format).load(args.stop_words)
     log_rows("top 20 words", words.word_frequencies_top(lines, stops, 20))
     freqs = words.word_frequencies(lines, stops)
@@ -72,7 +72,7 @@ def anagrams(argv):
     """Anagram classes of a word list: first 200 logged, all written in order."""
     args = _io("Anagram classes").parse_args(argv)
     spark = session(args, "anagrams")
-    words_df = read_lines(spark, args.input, args.input_format)
+    words_df = read_lines(spark, args.input, args.input_format, numbered=False)
     log_rows("largest classes", anagram_plans.anagram_classes_top(words_df, 200))
     classes = anagram_plans.anagram_classes(words_df).select(
         "signature", F.array_join("words", ",").alias("words"), "n")
@@ -123,12 +123,26 @@ def seller_revenue(argv):
     _write_collection(sales.seller_revenue(sales_df), args)
 
 
+def _schema_arg(parser):
+    parser.add_argument("--schema", default="transaction_id long, seller_name string, amount string, sale_date date",
+                        help="columns of a CSV input with a header, in order")
+
+
+def _read_sales(spark, args):
+    """Sales from a table, or from CSV files with a header and a fixed schema."""
+    if args.input_format == "csv":
+        return read_csv_typed(spark, args.input, args.schema)
+    return spark.read.format(args.input_format).load(args.input)
+
+
 def train_premium(argv):
     """Fit the premium-sale model on sales with a readable amount and save it."""
-    args = _io("Train the premium-sale model",
-               lambda p: p.add_argument("--max-iter", type=int, default=10)).parse_args(argv)
+    def extra(p):
+        p.add_argument("--max-iter", type=int, default=10)
+        _schema_arg(p)
+    args = _io("Train the premium-sale model", extra).parse_args(argv)
     spark = session(args, "train-premium")
-    sales_df = spark.read.format(args.input_format).load(args.input)
+    sales_df = _read_sales(spark, args)
     model, scored = premium.train_premium_model(sales_df, args.output, args.max_iter)
     log_rows("coefficients", premium.premium_model_coefficients(spark, model))
     log_rows("label agreement", scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))))
@@ -136,9 +150,12 @@ def train_premium(argv):
 
 def score_premium(argv):
     """Score sales in batch with a saved model."""
-    args = _io("Score sales", lambda p: p.add_argument("--model", required=True)).parse_args(argv)
+    def extra(p):
+        p.add_argument("--model", required=True)
+        _schema_arg(p)
+    args = _io("Score sales", extra).parse_args(argv)
     spark = session(args, "score-premium")
-    sales_df = spark.read.format(args.input_format).load(args.input)
+    sales_df = _read_sales(spark, args)
     write_table(premium.score_sales(premium.load_premium_model(args.model), sales_df), args.output)
 
 

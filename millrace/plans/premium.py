@@ -9,13 +9,16 @@ features, threshold 0.5, here with at most 10 iterations.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from millrace.operators.filters import label_above
-from millrace.operators.ml import category_indexer, feature_assembler, logistic, save_model
+from millrace.operators.ml import feature_assembler, fit_stages, logistic, save_model
 from millrace.plans.sales import PREMIUM_THRESHOLD, name_index, readable_sales
+from millrace.session import work_path
 
 FEATURES = ["seller_index", "amount"]
 
@@ -25,14 +28,14 @@ def training_rows(sales: DataFrame, threshold: float = PREMIUM_THRESHOLD) -> Dat
     return readable_sales(sales, threshold)
 
 
-def with_seller_index(rows: DataFrame, index: DataFrame) -> DataFrame:
+def with_seller_index(rows: DataFrame, index: DataFrame, n_names: int | None = None) -> DataFrame:
     """Attach ``seller_index`` from an index table; unlisted or null names get K.
 
-    K (the number of listed names) is a scalar subquery. The join lets
-    adaptive execution broadcast the index when it is small and split hot
-    sellers when it is not.
+    K is ``n_names``, the number of listed names, or by default a scalar
+    subquery that counts them. The join lets adaptive execution broadcast the
+    index when it is small and split hot sellers when it is not.
     """
-    k = index.agg(F.count(F.lit(1)).cast("double")).scalar()
+    k = index.agg(F.count(F.lit(1)).cast("double")).scalar() if n_names is None else F.lit(float(n_names))
     return (rows.join(index, "seller_name", "left")
             .withColumn("seller_index", F.coalesce(F.col("seller_index"), k)))
 
@@ -44,59 +47,80 @@ def premium_training_rows(sales: DataFrame) -> DataFrame:
         "transaction_id", "seller_name", "amount", "label", "seller_index")
 
 
-def premium_estimator(max_iter: int = 10) -> Pipeline:
-    """Indexer, assembler and classifier, in order."""
-    return Pipeline(stages=[
-        category_indexer("seller_name", "seller_index", keep_unseen=True),
-        feature_assembler(FEATURES),
-        logistic("label", "features", max_iter),
-    ])
+@dataclass(frozen=True)
+class PremiumModel:
+    """A fitted classifier and the table of seller indexes it was fitted with.
+
+    The sellers stay a table that is joined, in training and in scoring, so
+    their number is not bounded by the memory of any machine.
+    """
+
+    sellers: DataFrame
+    n_sellers: int
+    classifier: PipelineModel
+
+    @property
+    def regression(self) -> LogisticRegressionModel:
+        return self.classifier.stages[-1]
+
+    def with_index(self, rows: DataFrame) -> DataFrame:
+        """Rows with the ``seller_index`` of the training sales. Works on streams."""
+        return with_seller_index(rows, self.sellers, self.n_sellers)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Rows with ``seller_index`` and ``prediction``. Works on streams."""
+        return self.classifier.transform(self.with_index(rows))
 
 
 def train_premium_model(sales: DataFrame, model_path: str | None = None,
-                        max_iter: int = 10) -> tuple[PipelineModel, DataFrame]:
+                        max_iter: int = 10) -> tuple[PremiumModel, DataFrame]:
     """Fit on the sales with a readable amount; save to ``model_path`` (replacing
     any older model). Returns the model and its predictions on the training
     rows: transaction_id, seller_name, amount, label, seller_index, prediction."""
+    spark = sales.sparkSession
+    path = model_path or work_path(spark, "premium-model")
     rows = training_rows(sales)
-    model = premium_estimator(max_iter).fit(rows)
-    if model_path:
-        save_model(model, model_path)
+    name_index(rows).write.mode("overwrite").parquet(f"{path}/sellers")
+    sellers = spark.read.parquet(f"{path}/sellers")
+    n_sellers = sellers.count()
+    classifier = fit_stages(with_seller_index(rows, sellers, n_sellers),
+                            [feature_assembler(FEATURES), logistic("label", "features", max_iter)])
+    save_model(classifier, f"{path}/classifier")
+    model = PremiumModel(sellers, n_sellers, classifier)
     scored = model.transform(rows).select("transaction_id", "seller_name", "amount", "label",
                                           "seller_index", "prediction")
     return model, scored
 
 
-def load_premium_model(model_path: str) -> PipelineModel:
+def load_premium_model(model_path: str) -> PremiumModel:
     """A saved premium model."""
-    return PipelineModel.load(model_path)
+    sellers = SparkSession.active().read.parquet(f"{model_path}/sellers")
+    return PremiumModel(sellers, sellers.count(), PipelineModel.load(f"{model_path}/classifier"))
 
 
-def score_sales(model: PipelineModel, sales: DataFrame) -> DataFrame:
+def score_sales(model: PremiumModel, sales: DataFrame) -> DataFrame:
     """Batch scores of sales with a readable amount: transaction_id, seller_name, amount, prediction."""
     rows = training_rows(sales)
     return model.transform(rows).select("transaction_id", "seller_name", "amount", "prediction")
 
 
-def score_records(model: PipelineModel, records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def score_records(model: PremiumModel, records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Scores of parsed (seller_name, amount) records, batch or stream."""
     return model.transform(records).select(*keep, "seller_name", "amount", "prediction")
 
 
-def premium_model_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
+def premium_model_coefficients(spark: SparkSession, model: PremiumModel) -> DataFrame:
     """The fitted intercept and weights: intercept, seller_index_weight,
     amount_weight, n_seller_labels (one row)."""
-    indexer = model.stages[0]
-    lr: LogisticRegressionModel = model.stages[-1]
-    weights = lr.coefficients.toArray().tolist()
+    weights = model.regression.coefficients.toArray().tolist()
     return spark.createDataFrame(
-        [(float(lr.intercept), float(weights[0]), float(weights[1]), len(indexer.labels))],
+        [(float(model.regression.intercept), float(weights[0]), float(weights[1]), model.n_sellers)],
         "intercept double, seller_index_weight double, amount_weight double, n_seller_labels long")
 
 
-def decision_check(model: PipelineModel, scored: DataFrame) -> DataFrame:
+def decision_check(model: PremiumModel, scored: DataFrame) -> DataFrame:
     """Rows whose prediction disagrees with intercept + w . (seller_index, amount) > 0."""
-    lr: LogisticRegressionModel = model.stages[-1]
+    lr = model.regression
     w = lr.coefficients.toArray().tolist()
     margin = F.lit(lr.intercept) + F.lit(w[0]) * F.col("seller_index") + F.lit(w[1]) * F.col("amount")
     return scored.filter(label_above(margin, 0).cast("double") != F.col("prediction"))

@@ -21,15 +21,18 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructTyp
     return spark.createDataFrame(list(rows), schema)
 
 
-def read_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, fmt: str = "text", numbered: bool = True) -> DataFrame:
     """One row per line: ``line_id`` (ordered within a file) and ``value``.
 
     ``fmt="parquet"`` reads a table that already has ``line_id`` and
     ``value``. For text files, ``line_id`` increases with the position of
-    the line: file, then byte offset of the split, then position in it.
+    the line: file, then byte offset of the split, then position in it. That
+    takes a second scan; without ``numbered`` text files give ``value`` alone.
     """
     if fmt != "text":
         return spark.read.format(fmt).load(path)
+    if not numbered:
+        return spark.read.text(path)
     raw = spark.read.text(path).select(
         "value",
         F.col("_metadata.file_path").alias("_file"),

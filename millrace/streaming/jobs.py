@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,11 +70,11 @@ def stream_seller_amounts(feed: DataFrame, sink: SinkSpec, trigger: Trigger = No
     return start_updates(agg, _keyed(sink, "seller_name"), trigger=trigger)
 
 
-def stream_premium_scores(feed: DataFrame, model: PipelineModel, sink: SinkSpec,
+def stream_premium_scores(feed: DataFrame, model: premium.PremiumModel, sink: SinkSpec,
                           trigger: Trigger = None) -> StreamingQuery:
     """Score each kept sale message with a loaded model and append the prediction.
 
-    Scoring is stateless; the model ships with the tasks. Each row keeps
+    Scoring is stateless; seller indexes are joined from the model's table. Each row keeps
     its partition and offset so that a keyed sink can upsert a replay.
     """
     scored = premium.score_records(model, sale_messages.sale_messages_parsed(feed),

@@ -109,3 +109,17 @@ def test_train_then_score_premium_jobs(spark, data_root, scratch):
     assert got.columns == ["transaction_id", "seller_name", "amount", "prediction"]
     assert got.count() == spark.read.parquet(sales).filter(
         "amount rlike '^-?[0-9]+(\\\\.[0-9]+)?$'").count()
+
+
+def test_premium_jobs_read_csv_with_a_header(spark, scratch):
+    """Earlier and later sales as CSV files; the rows are made up for the test."""
+    earlier, later, model, scores = (os.path.join(scratch, name) for name in ("a.csv", "b.csv", "model", "scores"))
+    with open(earlier, "w", encoding="utf-8") as out:
+        out.write("transaction_id,seller_name,amount,sale_date\n")
+        out.writelines(f'{i},"Ana, ""A""",{i * 10},2026-01-02\n' for i in range(40))
+    with open(later, "w", encoding="utf-8") as out:
+        out.write('transaction_id,seller_name,amount,sale_date\n1,"Ana, ""A""",390,2026-04-01\n2,New,1,\n3,Ana,oops,\n')
+    main(["train-premium", "--input", earlier, "--input-format", "csv", "--output", model])
+    main(["score-premium", "--input", later, "--input-format", "csv", "--model", model, "--output", scores])
+    got = {tuple(r) for r in spark.read.parquet(scores).collect()}
+    assert got == {(1, 'Ana, "A"', 390.0, 1.0), (2, "New", 1.0, 0.0)}

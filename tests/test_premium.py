@@ -53,6 +53,6 @@ def test_stream_scores_equal_batch(spark, data_root, scratch):
     assert same_rows(rows_of(streamed), rows_of(batch))
     # Seller indexes used by the model match the feed index for every message.
     index = sale_messages.feed_seller_index(sales, feed)
-    model_index = model.stages[0].transform(sale_messages.sale_messages_parsed(feed))
+    model_index = model.with_index(sale_messages.sale_messages_parsed(feed))
     assert same_rows(rows_of(index), rows_of(model_index.select("partition", "offset", "seller_name",
                                                                 "seller_index")))

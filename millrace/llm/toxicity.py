@@ -6,8 +6,9 @@ Aho-Corasick automaton then finds all lexicon terms and exception phrases in
 one pass. A term counts if no letter adjoins it and no exception phrase covers
 it. The matched weight, as such and per length of text, gives the score.
 
-The lexicon and the two weights of the score are learned from labelled texts:
-terms that a good part of the toxic texts share and others hardly use.
+The lexicon and the two weights of the score are learned from labelled texts.
+A term needs few texts to enter it, so that those of small languages and rare
+ones can, but must stand in toxic texts more often than chance explains.
 """
 
 from __future__ import annotations
@@ -34,7 +35,10 @@ SUBSTITUTES = ("013457@$", "oieastas")
 #: Phrases in which a lexicon term is harmless.
 EXCEPTIONS = ("clown fish", "trash can", "trash bin", "trash bag", "pond scum")
 TRAINING_TEXTS = 20_000
-LEXICON_TERMS = 1_000
+#: Parts of the training texts; each is scored by a lexicon of the others to fit the score.
+FOLDS = 5
+#: Texts of average toxicity added to those of a term, so that few texts give a small weight.
+PRIOR_TEXTS = 4.0
 
 _INVISIBLE = re.compile("[­​-‍⁠﻿]")
 _TERM = re.compile("[a-z]{3,}")
@@ -61,9 +65,9 @@ class ToxicityModel:
 
     terms: dict[str, float]
     exceptions: tuple[str, ...] = EXCEPTIONS
-    intercept: float = -3.0
-    presence: float = 5.0
-    density: float = 1.0
+    intercept: float = -6.0
+    amount: float = 1.0
+    density: float = 2.5
 
     def matcher(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
@@ -95,10 +99,10 @@ def matched_weight(text: str, matcher: ahocorasick.Automaton) -> float:
 
 
 def _features(texts: list[str], matcher: ahocorasick.Automaton) -> np.ndarray:
-    """Presence (0 to 1) and density of matched weight, one row per text."""
+    """Amount and density of matched weight on logarithmic scales, one row per text."""
     weights = np.array([matched_weight(text, matcher) for text in texts])
     lengths = np.array([len(text) for text in texts])
-    return np.column_stack([1 - np.exp(-weights), np.log1p(1000 * weights / np.maximum(lengths, 100))])
+    return np.column_stack([np.log1p(weights), np.log1p(1000 * weights / np.maximum(lengths, 100))])
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -116,46 +120,83 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0
     return w
 
 
+def _lexicon(terms: np.ndarray, toxic: np.ndarray, other: np.ndarray, totals: tuple[int, int], min_texts: int,
+             min_evidence: float) -> dict[str, float]:
+    """Weights of the terms that toxic texts hold more often than chance explains.
+
+    The evidence is the likelihood-ratio statistic of a term's presence against
+    the label. A weight is the rise in log-odds of toxicity that the term brings.
+    """
+    texts, share = sum(totals), totals[0] / max(1, sum(totals))
+    if not 0 < share < 1:
+        return {}
+    held = toxic + other
+    evidence = np.zeros(len(terms))
+    for found, expected in ((toxic, held * share), (other, held * (1 - share)),
+                            (totals[0] - toxic, (texts - held) * share), (totals[1] - other, (texts - held) * (1 - share))):
+        evidence += 2 * found * np.log(np.maximum(found, 1) / np.where(found > 0, expected, 1))
+    rate = (toxic + PRIOR_TEXTS * share) / (held + PRIOR_TEXTS)
+    weights = np.log(rate / (1 - rate)) - np.log(share / (1 - share))
+    chosen = (toxic >= min_texts) & (weights > 0) & (evidence >= min_evidence)
+    return dict(zip(terms[chosen].tolist(), weights[chosen].tolist()))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   toxic: str = "toxic", training_texts: int = TRAINING_TEXTS, min_share: float = 0.1,
-                   min_ratio: float = 10.0) -> ToxicityModel:
+                   toxic: str = "toxic", training_texts: int = TRAINING_TEXTS, min_texts: int = 3,
+                   min_evidence: float = 12.0) -> ToxicityModel:
     """Learn term weights and the score from labelled texts.
 
     ``labels`` holds ids and 0/1 labels; at most ``training_texts`` of them are
     used, chosen by a hash of the id, so that the label list may be broadcast.
-    A term enters the lexicon if at least ``min_share`` of the toxic texts hold
-    it and it is ``min_ratio`` times as frequent there as in other texts. With
-    no such term every text gets the same low score. Rows without id or label are
+    A term enters the lexicon if at least ``min_texts`` toxic texts hold it and
+    its likelihood-ratio statistic reaches ``min_evidence`` (12: one term in
+    2,000 by chance). The score is fitted on texts that had no part in the
+    lexicon that rates them, so chance terms do not look reliable. With no such
+    term every text gets the same low score. Rows without id or label are
     ignored.
     """
     chosen = (labels.select(labels[doc_id].alias("id"), labels[toxic].cast("int").alias("label")).dropna()
               .orderBy(F.xxhash64("id"), "id", "label").limit(training_texts))
-    sample = docs.select(docs[doc_id].alias("id"), docs[text].alias("text")).join(F.broadcast(chosen), "id")
+    sample = (docs.select(docs[doc_id].alias("id"), docs[text].alias("text")).join(F.broadcast(chosen), "id")
+              .select("text", "label", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(FOLDS)).cast("int").alias("fold")))
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 folded = _INVISIBLE.sub("", batch.column(0)[row].as_py() or "").translate(FOLDING)
                 found = list({*_TERM.findall(folded), ""})
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array([batch.column(1)[row].as_py()] * len(found),
-                                                                            pa.int32())], names=["term", "label"])
-
-    counts = sample.select("text", "label").mapInArrow(terms, "term string, label int").groupBy("term").agg(
-        F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") != 1).alias("other"))
-    totals = counts.filter("term = ''").first()
-    if totals is None or not totals.toxic:
+                yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array([batch.column(n)[row].as_py()] * len(found), pa.int32())
+                                                                     for n in (1, 2))], names=["term", "label", "fold"])
+
+    kinds = {"toxic": F.col("label") == 1, "other": F.col("label") != 1}
+    counts = sample.mapInArrow(terms, "term string, label int, fold int").groupBy("term").agg(*(
+        F.count_if(kind & (F.col("fold") == fold)).alias(f"{name}{fold}") for name, kind in kinds.items() for fold in range(FOLDS)))
+    enough = sum((F.col(f"toxic{fold}") for fold in range(FOLDS)), F.lit(0)) >= min_texts
+    found = counts.filter(enough | (F.col("term") == "")).orderBy("term").toPandas()
+    # The empty term stands in every text.
+    if not len(found) or not found.filter(like="toxic").iloc[0].sum():
         return ToxicityModel({})
-    ratio = ((F.col("toxic") + 0.5) / (totals.toxic + 1)) / ((F.col("other") + 0.5) / (totals.other + 1))
-    rows = (counts.filter("term <> ''").filter(F.col("toxic") >= max(2, min_share * totals.toxic)).filter(ratio >= min_ratio)
-            .select("term", F.log(ratio).alias("weight")).orderBy(F.desc("weight"), "term").limit(LEXICON_TERMS).collect())
-    model = ToxicityModel({row.term: row.weight for row in rows})
+    by_fold = [found.filter(like=name).to_numpy(np.int64) for name in kinds]
+    words = found["term"].to_numpy(object)[1:]
+
+    def lexicon(without: int | None = None) -> dict[str, float]:
+        used = [fold for fold in range(FOLDS) if fold != without]
+        n_toxic, n_other = (part[:, used].sum(axis=1) for part in by_fold)
+        return _lexicon(words, n_toxic[1:], n_other[1:], (int(n_toxic[0]), int(n_other[0])), min_texts, min_evidence)
+
+    lexicons = [lexicon(without) for without in range(FOLDS)]
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matchers = [ToxicityModel(one).matcher() for one in lexicons]
+        for batch in batches:
+            rows = [_features([text or ""], matchers[fold])[0] for text, fold in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*(pa.array([row[n] for row in rows], pa.float64()) for n in (0, 1)), batch.column(1)],
+                                             names=["amount", "density", "label"])
 
-    scored = map_strings(sample, "text", lambda texts: dict(zip(("presence", "density"), _features(
-        texts.to_pylist(), model.matcher()).T)), T.StructType([T.StructField("presence", T.DoubleType()),
-                                                             T.StructField("density", T.DoubleType())]), ["label"])
-    data = np.array([(r.presence, r.density, r.label == 1) for r in scored.collect()], float)
-    intercept, presence, density = _fit_logistic(data[:, :2], data[:, 2])
-    return ToxicityModel(model.terms, model.exceptions, float(intercept), float(presence), float(density))
+    data = np.array([(r.amount, r.density, r.label == 1) for r in
+                     sample.mapInArrow(rate, "amount double, density double, label int").collect()], float)
+    intercept, amount, density = _fit_logistic(data[:, :2], data[:, 2])
+    return ToxicityModel(lexicon(), EXCEPTIONS, float(intercept), float(amount), float(density))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -165,7 +206,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
     get the score of a text without matches. Rows are neither merged nor
     dropped; input columns named like the new ones are replaced.
     """
-    weights = np.array([model.presence, model.density])
+    weights = np.array([model.amount, model.density])
 
     def run(texts: pa.Array) -> dict[str, np.ndarray]:
         score = 1 / (1 + np.exp(-(model.intercept + _features(texts.to_pylist(), matcher()) @ weights)))

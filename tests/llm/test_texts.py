@@ -154,6 +154,19 @@ def test_toxicity_sees_through_disguises(spark):
     assert toxicity.matched_weight("a clown fish", excused) == 0 < toxicity.matched_weight("a clown", excused)
 
 
+def test_toxicity_learns_rare_terms_of_small_languages(spark):
+    # Made-up words: one insult in most toxic texts, another in six texts of a small language.
+    rows = [(n, f"calm words about place{n} and chance{n % 40}", 0) for n in range(600)]
+    rows += [(1000 + n, f"you idiot of place{n}", 1) for n in range(94)] + [(2000 + n, f"ein blodmann aus ort{n}", 1) for n in range(6)]
+    rows += [(3000 + n, f"ein netter mann aus ort{n}", 0) for n in range(60)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    model = toxicity.learn_toxicity(docs, spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int"))
+    assert {"idiot", "blodmann"} <= set(model.terms) and not {"ein", "aus"} & set(model.terms)
+    held = ["so ein blodmann", "ein mann aus ort", "chance3 and calm words"]
+    scored = by_id(toxicity.score_toxicity(spark.createDataFrame(list(enumerate(held)), "doc_id long, text string"), model))
+    assert [scored[n].predicted for n in range(3)] == [1, 0, 0]
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     # Two made-up languages: knowing one word tells which words follow.
     rng = random.Random(3)

@@ -28,9 +28,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    kept = near_duplicates.find_near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of every group of near duplicates, whether ids are missing, repeated or neither."""
+    # Rows are told apart by a number of their own, stored so that every read sees the same one.
+    rows = stored(docs.withColumn("stored_row", F.monotonically_increasing_id()), "numbered-rows")
+    kept = near_duplicates.find_near_duplicates(rows, doc_id="stored_row").filter("kept").select("stored_row")
+    return rows.join(kept.hint("merge"), "stored_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ from millrace.llm.components import stored
 from millrace.llm.queries import WORD_VOCABULARY
 from millrace.llm.vocabularies import tokenizer_path
 
+#: Bytes of a repeated passage: few enough for 50 words of a text with short words.
+PASSAGE_BYTES = 250
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that the toxicity score, learned from the labels, does not reject."""
@@ -36,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes that other documents hold too; documents left without text go."""
-    cut = repeated_passages.remove_repeated_passages(docs, length=400)
+    """Cut passages of about 50 words that other documents hold too; documents left without text go."""
+    cut = repeated_passages.remove_repeated_passages(docs, length=PASSAGE_BYTES)
     # A cut inside a character leaves bytes that are no text.
     plain = F.col("kept_text").cast("string")
     text = F.when(F.is_valid_utf8(plain), plain).otherwise(F.replace(F.make_valid_utf8(plain), F.lit("\ufffd"), F.lit("")))

@@ -20,3 +20,11 @@ def test_one_copy_stays_of_rows_with_missing_or_repeated_ids(spark):
     assert kept.columns == docs.columns
     left = corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()
     assert sorted(row.text for row in left) == sorted(texts)
+
+
+def test_shared_passages_of_just_over_fifty_words_are_cut(spark):
+    shared, own = made_up_text(10, words=51), [made_up_text(seed) for seed in (11, 12)]
+    assert 250 < len(shared) < 400
+    docs = spark.createDataFrame([(n, f"{text}\n{shared}", "en", "s", 0) for n, text in enumerate(own)], DOCS)
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    assert sorted(row.text.strip() for row in left) == sorted(own)

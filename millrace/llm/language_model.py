@@ -3,9 +3,11 @@
 Word counts of the whole training corpus are kept as a table. The most frequent
 words form a shortlist that the network predicts one by one; all others share
 one symbol, and each is then weighted by its count. The output is factored:
-first the class of a word, then the word within its class. The network is
-trained by truncated backpropagation, and scoring carries its state across
-windows from the first to the last word of every document.
+first the class of a word, then the word within its class. The network learns
+from every training text by truncated backpropagation: in each round, tasks
+train copies on their own texts, and the average of the copies starts the next
+round. Scoring carries the state across windows from the first to the last word
+of every document.
 """
 
 from __future__ import annotations
@@ -21,13 +23,18 @@ from pyspark.sql import functions as F
 from millrace.llm.components import stored
 from millrace.llm.text_arrays import Texts, as_texts, range_hashes
 
-CLASSES, CLASS_WORDS = 16, 32
+CLASSES, CLASS_WORDS = 32, 64
 SHORTLIST = CLASSES * CLASS_WORDS
 RARE = SHORTLIST
 HIDDEN, WINDOW = 24, 32
 #: Counts of so many words travel with the tasks; the others are joined.
 FREQUENT_WORDS = 250_000
-TRAINING_DOCUMENTS = 2_000
+#: Each round trains on its own share of every task's texts.
+ROUNDS = 4
+#: Symbols that a task holds at once while it trains.
+STREAM_SYMBOLS = 1_000_000
+#: Streams of up to half as many symbols are read more than once.
+SHORT_STREAM = 200_000
 END = np.uint64(0)
 
 
@@ -45,6 +52,7 @@ class GatedModel:
         random = np.random.default_rng(seed)
         shapes = {"input": (SHORTLIST + 2, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "class": (HIDDEN, CLASSES + 1),
                   "class_bias": (CLASSES + 1,), "word": (CLASSES, HIDDEN, CLASS_WORDS), "word_bias": (CLASSES, CLASS_WORDS)}
+        self.moments, self.updates = None, 0
         self.weights = weights or {name: (random.normal(0, 0.1, shape) * ("bias" not in name)).astype(np.float32)
                                    for name, shape in shapes.items()}
 
@@ -91,7 +99,7 @@ class GatedModel:
     def train_window(self, before: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, dict, float]:
         """Gradients of one window (steps by rows), truncated at its start, and the state after it."""
         gradients = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        trace = []
+        trace, inputs = [], []
         for symbols in before:
             new, *gates = self.step(symbols, state)
             trace.append((state, *gates))
@@ -107,34 +115,40 @@ class GatedModel:
                                       d_new * kept * reset * (1 - reset), d_new], axis=1)
             d_kept = d_given.copy()
             d_kept[:, 2 * HIDDEN:] *= reset
-            np.add.at(gradients["input"], before[at], d_given)
+            inputs.append(d_given)
             gradients["state"] += old.T @ d_kept
             back = back * update + d_kept @ self.weights["state"].T
+        symbols = before[::-1].reshape(-1)
+        order = np.argsort(symbols, kind="stable")
+        found, first = np.unique(symbols[order], return_index=True)
+        gradients["input"][found] = np.add.reduceat(np.concatenate(inputs)[order], first)
         return state, gradients, float(logs.mean())
 
-    def train(self, stream: np.ndarray, updates: int = 1000, rate: float = 0.01) -> None:
-        """Learn from one stream of symbols in at least two passes and about ``updates`` steps.
+    def train(self, stream: np.ndarray, updates: int = 250, rate: float = 0.01) -> None:
+        """Learn from all of one stream of symbols; a short one is read in several passes of ``updates`` steps in all.
 
-        The stream is read as up to 64 parallel parts, fewer if it is short.
+        The stream is read as up to 256 parallel parts, fewer if it is short.
         """
-        rows = min(64, max(1, len(stream) // (WINDOW * 50)))
-        steps = (len(stream) - 1) // rows
-        epochs = max(2, updates * WINDOW // max(1, steps))
-        before, after = (stream[shift:shift + rows * steps].reshape(rows, steps).T for shift in (0, 1))
-        mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        square = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        done = 0
-        for epoch in range(epochs):
+        rows = min(256, max(1, len(stream) // (WINDOW * 50)))
+        steps = -(-(len(stream) - 1) // rows)
+        # The last part is filled up from the start of the stream.
+        stream = np.resize(stream, rows * steps + 1)
+        before, after = stream[:-1].reshape(rows, steps).T, np.minimum(stream[1:], RARE).reshape(rows, steps).T
+        if self.moments is None:
+            self.moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in self.weights.items()}
+        for _ in range(max(1, min(updates * WINDOW // steps, SHORT_STREAM // len(stream)))):
             state = np.zeros((rows, HIDDEN), np.float32)
             for low in range(0, steps, WINDOW):
-                state, gradients, _ = self.train_window(before[low:low + WINDOW], after[low:low + WINDOW], state)
-                done += 1
+                targets = after[low:low + WINDOW]
+                state, gradients, _ = self.train_window(before[low:low + WINDOW], targets, state)
+                self.updates += 1
                 for name, gradient in gradients.items():
-                    gradient /= WINDOW * rows
-                    mean[name] += 0.1 * (gradient - mean[name])
-                    square[name] += 0.01 * (gradient * gradient - square[name])
-                    self.weights[name] -= rate / (1 + 2 * epoch / epochs) * (mean[name] / (1 - 0.9 ** done)) / (
-                        np.sqrt(square[name] / (1 - 0.99 ** done)) + 1e-6)
+                    gradient /= targets.size
+                    mean, square = self.moments[name]
+                    mean += 0.1 * (gradient - mean)
+                    square += 0.01 * (gradient * gradient - square)
+                    self.weights[name] -= rate / (1 - 0.9 ** self.updates) * mean / (
+                        np.sqrt(square / (1 - 0.99 ** self.updates)) + 1e-6)
 
     def log_likelihoods(self, documents: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of every document's symbols, from an empty state."""
@@ -207,36 +221,83 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_language(training: DataFrame, counts: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   documents: int = TRAINING_DOCUMENTS) -> CorpusModel:
-    """Fit the network on ``documents`` training texts; counts and vocabulary come from all of them."""
+def _pack(weights: dict[str, np.ndarray], symbols: int) -> pa.RecordBatch:
+    flat = np.concatenate([value.reshape(-1) for value in weights.values()]).astype(np.float32)
+    return pa.RecordBatch.from_arrays([pa.array([flat.tobytes()], pa.binary()), pa.array([symbols], pa.int64())],
+                                      names=["weights", "symbols"])
+
+
+def _average(rows: Iterator[tuple[bytes, int]]) -> tuple[dict[str, np.ndarray], int] | None:
+    """Mean of packed weights by the number of symbols behind each, and the sum of these numbers."""
+    total, symbols = 0.0, 0
+    for packed, n in rows:
+        total, symbols = total + np.frombuffer(packed, np.float32) * float(n), symbols + n
+    if not symbols:
+        return None
+    shapes = {name: value.shape for name, value in GatedModel().weights.items()}
+    parts = np.split((total / symbols).astype(np.float32), np.cumsum([np.prod(shape) for shape in shapes.values()])[:-1])
+    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}, symbols
+
+
+def train_network(texts: DataFrame, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
+    """Weights learned from all ``texts``, a table of ``round`` (from 0) and ``symbols`` (16-bit, binary)."""
+    weights = GatedModel().weights
+    for done in range(rounds):
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            network, waiting, held, seen = GatedModel({name: value.copy() for name, value in weights.items()}), [], 0, 0
+            for batch in batches:
+                for packed in batch.column(0):
+                    # The start of a text follows its own symbol, as in scoring.
+                    waiting += [np.array([SHORTLIST + 1], np.int16), np.frombuffer(packed.as_py(), np.int16)]
+                    held += len(waiting[-1]) + 1
+                    if held >= STREAM_SYMBOLS:
+                        network.train(np.concatenate(waiting).astype(np.int64), rate=0.01 / (1 + done))
+                        waiting, held, seen = [], 0, seen + held
+            if held:
+                network.train(np.concatenate(waiting).astype(np.int64), rate=0.01 / (1 + done))
+            if seen + held:
+                yield _pack(network.weights, seen + held)
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = _average((w.as_py(), n.as_py()) for batch in batches for w, n in zip(*batch.columns))
+            if found:
+                yield _pack(*found)
+
+        part, schema = texts.filter(F.col("round") == done).select("symbols"), "weights binary, symbols long"
+        # Tasks average in groups first, so that the driver receives few copies.
+        groups = max(1, int(part.rdd.getNumPartitions() ** 0.5))
+        found = _average((row.weights, row.symbols) for row in
+                         part.mapInArrow(train, schema).repartition(groups).mapInArrow(merge, schema).collect())
+        weights = found[0] if found else weights
+    return weights
+
+
+def learn_language(training: DataFrame, counts: DataFrame, text: str = "text") -> CorpusModel:
+    """Fit the network, the counts and the vocabulary on all training texts."""
     total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
     words, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     symbols = np.where(np.arange(len(words)) < SHORTLIST, np.arange(len(words)), RARE)
     order = np.argsort(words)
     rare = (total.tokens or 0) - int(n[:SHORTLIST].sum())
-    model = CorpusModel(words[order], n[order], symbols[order], {}, total.tokens or 0, total.distinct,
-                        rare + 0.1 * (max(0, total.distinct - SHORTLIST) + 1))
-    chosen = training.select(training[doc_id].alias("id")).dropna().distinct().orderBy(F.xxhash64("id"), "id").limit(documents)
-    sample = training.select(training[doc_id].alias("id"), training[text].alias("text")).join(F.broadcast(chosen), "id")
+    rare_mass = rare + 0.1 * (max(0, total.distinct - SHORTLIST) + 1)
+    # Training needs the symbols of the shortlist only.
+    listed = np.sort(words[:SHORTLIST])
+    short = CorpusModel(listed, np.ones(len(listed), np.int64), np.argsort(words[:SHORTLIST]), {}, 0, 0, 0.0)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = 0
         for batch in batches:
             for _, _, part in as_texts(batch.column(0)):
                 hashes, first = token_hashes(part)
-                found = model.look_up(hashes)[1].astype(np.int16)
-                yield pa.RecordBatch.from_arrays([pa.array([found[a:b].tobytes() for a, b in zip(first[:-1], first[1:])])],
-                                                 names=["symbols"])
+                found = short.look_up(hashes)[1].astype(np.int16)
+                rounds = np.arange(row, row + len(part)) % ROUNDS
+                row += len(part)
+                yield pa.RecordBatch.from_arrays([pa.array(rounds.astype(np.int32)), pa.array(
+                    [found[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], names=["round", "symbols"])
 
-    texts = [np.frombuffer(row.symbols, np.int16) for row in sample.orderBy(F.xxhash64("id", "text")).select("text")
-             .mapInArrow(read, "symbols binary").collect()]
-    network = GatedModel()
-    if texts:
-        # The start of a text follows its own symbol, as in scoring.
-        stream = np.concatenate([part for t in texts for part in ([SHORTLIST + 1], t)]).astype(np.int64)
-        network.train(np.where(stream > RARE, RARE, stream))
-    return CorpusModel(model.words, model.counts, model.symbols, network.weights, model.tokens, model.distinct, model.rare_mass)
+    texts = stored(training.select(text).mapInArrow(read, "round int, symbols binary"), "training-symbols")
+    return CorpusModel(words[order], n[order], symbols[order], train_network(texts), total.tokens or 0, total.distinct, rare_mass)
 
 
 def score_language(docs: DataFrame, in_training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -250,7 +311,7 @@ def score_language(docs: DataFrame, in_training: Column, doc_id: str = "doc_id",
     """
     training = docs.filter(in_training)
     counts = stored(count_words(training.select(text)), "word-counts")
-    model = docs.sparkSession.sparkContext.broadcast(learn_language(training, counts, doc_id, text))
+    model = docs.sparkSession.sparkContext.broadcast(learn_language(training, counts, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = model.value

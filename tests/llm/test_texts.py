@@ -182,6 +182,21 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     assert got[300].base_score == pytest.approx(np.log10(250.1 / (total + 0.1 * 10)))
 
 
+def test_network_learns_from_every_training_text(spark, monkeypatch):
+    average, learned = language_model._average, []
+
+    def noted(rows):
+        found = average(rows)
+        learned.append(found[1])
+        return found
+
+    monkeypatch.setattr(language_model, "_average", noted)
+    docs = spark.range(2500).selectExpr("concat('word ', id) AS text")
+    language_model.learn_language(docs, language_model.count_words(docs))
+    # Two words, a start and an end of each text.
+    assert sum(learned) == 2500 * 4
+
+
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>"</script></head><body><nav><a href=/>Home</a></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>Real &amp; title</h1><p>First <b>bold</b>&nbsp;part<br>goes on.
 <p>Second one.</p><div class="ad">Buy now</div><section id=comments><p>I liked it</p></section></article>

@@ -18,7 +18,7 @@ from millrace.operators.filters import (
     filter_non_empty,
     threshold_label,
 )
-from millrace.operators.joins import exclude_values, keep_values
+from millrace.operators.joins import exclude_values, frequent_keys, join_lookup, keep_values
 from millrace.operators.ml import (
     assemble_features,
     fit_logistic,
@@ -55,7 +55,9 @@ __all__ = [
     "fit_logistic",
     "fit_stages",
     "heavy_hitters",
+    "frequent_keys",
     "index_categories",
+    "join_lookup",
     "keep_parsed",
     "keep_values",
     "load_and_score",

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import (byte_pairs, embedding_duplicates, language_model, main_text, near_duplicates, packing, quality,
-                          repeated_passages, token_counts, toxicity)
+from millrace.llm import (byte_pairs, centroid_clusters, embedding_duplicates, exact_duplicates, language_model, main_text,
+                          near_duplicates, packing, quality, repeated_passages, token_counts, toxicity, whitening)
 from millrace.llm.vocabularies import tokenizer_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -86,3 +86,18 @@ def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-likelihood of every document under a language model of nine tenths of them."""
     scores = language_model.score_language(_table(spark, tables_dir, "documents"), ~_held_out(10))
     return scores.select("doc_id", _held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight leading principal components, scaled to unit variance."""
+    return whitening.whiten_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's nearest centroid of eight, after ten rounds."""
+    return centroid_clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def document_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose texts differ in white space at most."""
+    return exact_duplicates.find_exact_duplicates(_table(spark, tables_dir, "documents"))

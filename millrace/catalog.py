@@ -11,10 +11,12 @@ session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.plans import anagrams, licences, logs, premium, sale_messages, sales, telemetry, words
 from millrace.session import table_path, work_path
 from millrace.sinks.files import read_single_csv, write_single_csv
+from millrace.sinks.versions import read_published
 from millrace.sources.files import read_table
 from millrace.streaming import jobs as stream_jobs
 from millrace.streaming.sinks import SinkSpec, read_latest, run_bounded
@@ -84,7 +86,7 @@ def stream_log_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = _sink(spark, "log-error-counts")
     run_bounded([stream_jobs.stream_log_error_counts(
         _replay(spark, tables_dir, "log_lines"), sink, AVAILABLE_NOW)])
-    return spark.read.parquet(sink.path)
+    return read_published(spark, sink.path)
 
 
 # Words
@@ -138,7 +140,7 @@ def stream_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     second = _sink(spark, "word-counts-second", fmt="json")
     run_bounded(stream_jobs.stream_word_counts(
         _replay(spark, tables_dir, "sale_feed"), collection, second, AVAILABLE_NOW))
-    return spark.read.parquet(collection.path)
+    return read_published(spark, collection.path)
 
 
 # Anagrams
@@ -280,21 +282,27 @@ def seller_revenue_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Premium-sale model
 
-# Saved premium models of this process, per (application, tables folder).
-_SAVED_MODELS: dict[tuple[str, str], str] = {}
+# Saved premium models of this process, per application, tables folder and state of the sales table.
+_SAVED_MODELS: dict[tuple, str] = {}
+
+
+def _model_key(spark: SparkSession, tables_dir: str) -> tuple:
+    """Changes when the sales table is replaced or grows, so that no model outlives its data."""
+    state = _sales(spark, tables_dir).agg(F.max("_metadata.file_modification_time"), F.count(F.lit(1))).first()
+    return spark.sparkContext.applicationId, tables_dir, *state
 
 
 def _trained(spark: SparkSession, tables_dir: str):
     """Fit and save the model; remembers where, for the queries that reload it."""
     path = work_path(spark, "premium-model")
     model, scored = premium.train_premium_model(_sales(spark, tables_dir), path)
-    _SAVED_MODELS[(spark.sparkContext.applicationId, tables_dir)] = path
+    _SAVED_MODELS[_model_key(spark, tables_dir)] = path
     return path, model, scored
 
 
 def _saved_model(spark: SparkSession, tables_dir: str):
     """The model saved for these tables in this application, trained if there is none."""
-    path = _SAVED_MODELS.get((spark.sparkContext.applicationId, tables_dir))
+    path = _SAVED_MODELS.get(_model_key(spark, tables_dir))
     if path is None:
         path = _trained(spark, tables_dir)[0]
     return premium.load_premium_model(path)
@@ -354,7 +362,7 @@ def stream_zone_battery(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = _sink(spark, "zone-battery")
     run_bounded([stream_jobs.stream_zone_battery(
         _replay(spark, tables_dir, "scooter_feed"), sink, AVAILABLE_NOW)])
-    return spark.read.parquet(sink.path).orderBy(*telemetry.zone_battery_order())
+    return read_published(spark, sink.path).orderBy(*telemetry.zone_battery_order())
 
 
 def stream_scooter_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,7 +376,7 @@ def stream_zone_distinct_scooters_approx(spark: SparkSession, tables_dir: str) -
     sink = _sink(spark, "zone-distinct-scooters")
     run_bounded([stream_jobs.stream_zone_distinct_scooters_approx(
         _replay(spark, tables_dir, "scooter_feed"), sink, AVAILABLE_NOW)])
-    return spark.read.parquet(sink.path)
+    return read_published(spark, sink.path)
 
 
 def scooter_zone_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,7 +401,7 @@ def zone_low_battery_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = _sink(spark, "low-battery-alerts")
     run_bounded([stream_jobs.stream_low_battery_alerts(
         _replay(spark, tables_dir, "scooter_feed"), sink, AVAILABLE_NOW)])
-    return spark.read.parquet(sink.path)
+    return read_published(spark, sink.path)
 
 
 def zone_low_battery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,4 +436,4 @@ def seller_revenue_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = _sink(spark, "seller-revenue-running")
     run_bounded([stream_jobs.stream_seller_revenue(
         _replay(spark, tables_dir, "sale_feed"), _sales(spark, tables_dir), sink, AVAILABLE_NOW)])
-    return spark.read.parquet(sink.path)
+    return read_published(spark, sink.path)

@@ -18,6 +18,7 @@ JOBS = {
     "seller-revenue": batch.seller_revenue,
     "train-premium": batch.train_premium,
     "score-premium": batch.score_premium,
+    "evaluate-premium": batch.evaluate_premium,
     "stream-word-count": streams.word_count,
     "stream-zone-battery": streams.zone_battery,
     "stream-scooter-readings": streams.scooter_readings,

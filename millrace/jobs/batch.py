@@ -115,24 +115,25 @@ def licence_distribution(argv):
 
 def seller_revenue(argv):
     """Revenue per seller from a fixed-schema sales table; the collection replaced."""
-    args = _io("Seller revenue", _collection_args, output_required=False).parse_args(argv)
+    def extra(p):
+        _collection_args(p)
+        _schema_arg(p, "transaction_id long, seller_id long, seller_name string, amount string, sale_date date")
+    args = _io("Seller revenue", extra, output_required=False).parse_args(argv)
     spark = session(args, "seller-revenue")
-    sales_df = spark.read.format(args.input_format).load(args.input) if args.input_format != "csv" else (
-        spark.read.schema("transaction_id long, seller_id long, seller_name string, amount string, "
-                          "sale_date date").option("header", True).csv(args.input))
+    sales_df = _read_sales(spark, args)
     _write_collection(sales.seller_revenue(sales_df), args)
 
 
-def _schema_arg(parser):
-    parser.add_argument("--schema", default="transaction_id long, seller_name string, amount string, sale_date date",
+def _schema_arg(parser, default="transaction_id long, seller_name string, amount string, sale_date date"):
+    parser.add_argument("--schema", default=default,
                         help="columns of a CSV input with a header, in order")
 
 
-def _read_sales(spark, args):
+def _read_sales(spark, args, path=None):
     """Sales from a table, or from CSV files with a header and a fixed schema."""
     if args.input_format == "csv":
-        return read_csv_typed(spark, args.input, args.schema)
-    return spark.read.format(args.input_format).load(args.input)
+        return read_csv_typed(spark, path or args.input, args.schema)
+    return spark.read.format(args.input_format).load(path or args.input)
 
 
 def train_premium(argv):
@@ -145,7 +146,7 @@ def train_premium(argv):
     sales_df = _read_sales(spark, args)
     model, scored = premium.train_premium_model(sales_df, args.output, args.max_iter)
     log_rows("coefficients", premium.premium_model_coefficients(spark, model))
-    log_rows("label agreement", scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))))
+    log_rows("sales, right predictions, hit rate", premium.hit_rate(scored))
 
 
 def score_premium(argv):
@@ -159,6 +160,21 @@ def score_premium(argv):
     write_table(premium.score_sales(premium.load_premium_model(args.model), sales_df), args.output)
 
 
-__all__ = ["anagrams", "federation_totals", "licence_distribution", "licence_records",
+def evaluate_premium(argv):
+    """Train on earlier sales, score later ones, write the scores and report how often they are right."""
+    def extra(p):
+        p.add_argument("--later", required=True, help="sales to score, in the format of --input")
+        p.add_argument("--model", required=True, help="where the model is saved, replacing any older one")
+        p.add_argument("--max-iter", type=int, default=10)
+        _schema_arg(p)
+    args = _io("Evaluate the premium-sale model on later sales", extra).parse_args(argv)
+    spark = session(args, "evaluate-premium")
+    scored, _ = premium.evaluate_on_later_sales(_read_sales(spark, args), _read_sales(spark, args, args.later),
+                                                args.model, args.max_iter)
+    write_table(scored, args.output)
+    log_rows("sales, right predictions, hit rate", premium.hit_rate(spark.read.parquet(args.output)))
+
+
+__all__ = ["anagrams", "evaluate_premium", "federation_totals", "licence_distribution", "licence_records",
            "licence_totals_by_code", "log_error_lines", "log_errors", "score_premium",
            "seller_revenue", "train_premium", "word_count"]

@@ -49,9 +49,14 @@ def word_count(argv):
 
 
 def zone_battery(argv):
-    args = _parser("Running battery level per zone").parse_args(argv)
+    """Running battery level per zone, to one target or two that share the query's state."""
+    parser = _parser("Running battery level per zone")
+    parser.add_argument("--second-output", default=None, help="folder for the same rows in --second-format")
+    parser.add_argument("--second-format", default="json")
+    args = parser.parse_args(argv)
     spark = session(args, "stream-zone-battery")
-    _run(args, stream_jobs.stream_zone_battery(_source(spark, args), _sink(args), trigger_of(args)))
+    also = [_sink(args, None, args.second_output, args.second_format, {})] if args.second_output else []
+    _run(args, stream_jobs.stream_zone_battery(_source(spark, args), _sink(args), trigger_of(args), also))
 
 
 def scooter_readings(argv):

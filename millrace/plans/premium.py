@@ -19,6 +19,7 @@ from millrace.operators.filters import label_above
 from millrace.operators.ml import feature_assembler, fit_stages, logistic, save_model
 from millrace.plans.sales import PREMIUM_THRESHOLD, name_index, readable_sales
 from millrace.session import work_path
+from millrace.sinks.versions import current_version, new_version
 
 FEATURES = ["seller_index", "amount"]
 
@@ -74,28 +75,60 @@ class PremiumModel:
 
 def train_premium_model(sales: DataFrame, model_path: str | None = None,
                         max_iter: int = 10) -> tuple[PremiumModel, DataFrame]:
-    """Fit on the sales with a readable amount; save to ``model_path`` (replacing
-    any older model). Returns the model and its predictions on the training
-    rows: transaction_id, seller_name, amount, label, seller_index, prediction."""
+    """Fit on the sales with a readable amount and save to ``model_path``.
+
+    Sellers and classifier are published together as one new version that
+    replaces any older model; if training fails, the older one stays whole.
+    Returns the model and its predictions on the training rows: transaction_id,
+    seller_name, amount, label, seller_index, prediction.
+    """
     spark = sales.sparkSession
     path = model_path or work_path(spark, "premium-model")
     rows = training_rows(sales)
-    name_index(rows).write.mode("overwrite").parquet(f"{path}/sellers")
-    sellers = spark.read.parquet(f"{path}/sellers")
-    n_sellers = sellers.count()
-    classifier = fit_stages(with_seller_index(rows, sellers, n_sellers),
-                            [feature_assembler(FEATURES), logistic("label", "features", max_iter)])
-    save_model(classifier, f"{path}/classifier")
+    with new_version(spark, path) as version:
+        name_index(rows).write.parquet(f"{version}/sellers")
+        sellers = spark.read.parquet(f"{version}/sellers")
+        n_sellers = sellers.count()
+        classifier = fit_stages(with_seller_index(rows, sellers, n_sellers),
+                                [feature_assembler(FEATURES), logistic("label", "features", max_iter)])
+        save_model(classifier, f"{version}/classifier")
     model = PremiumModel(sellers, n_sellers, classifier)
-    scored = model.transform(rows).select("transaction_id", "seller_name", "amount", "label",
-                                          "seller_index", "prediction")
-    return model, scored
+    return model, labelled_scores(model, sales)
 
 
 def load_premium_model(model_path: str) -> PremiumModel:
-    """A saved premium model."""
-    sellers = SparkSession.active().read.parquet(f"{model_path}/sellers")
-    return PremiumModel(sellers, sellers.count(), PipelineModel.load(f"{model_path}/classifier"))
+    """The newest saved version of a premium model."""
+    spark = SparkSession.active()
+    version = current_version(spark, model_path)
+    if version is None:
+        raise FileNotFoundError(f"no model has been saved to {model_path}")
+    sellers = spark.read.parquet(f"{version}/sellers")
+    return PremiumModel(sellers, sellers.count(), PipelineModel.load(f"{version}/classifier"))
+
+
+def labelled_scores(model: PremiumModel, sales: DataFrame) -> DataFrame:
+    """Scores beside what they should be, for sales with a readable amount:
+    transaction_id, seller_name, amount, label, seller_index, prediction."""
+    return model.transform(training_rows(sales)).select("transaction_id", "seller_name", "amount", "label",
+                                                        "seller_index", "prediction")
+
+
+def hit_rate(scored: DataFrame) -> DataFrame:
+    """How often predictions equal labels: n_sales, n_right, hit_rate (null without sales)."""
+    right = F.count_if(F.col("label") == F.col("prediction"))
+    return scored.agg(F.count(F.lit(1)).alias("n_sales"), right.alias("n_right"),
+                      F.try_divide(right, F.count(F.lit(1))).alias("hit_rate"))
+
+
+def evaluate_on_later_sales(earlier: DataFrame, later: DataFrame, model_path: str,
+                            max_iter: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Train on ``earlier`` sales alone, save and reload the model, and score the ``later`` ones.
+
+    Returns the labelled scores and their hit rate.
+    """
+    train_premium_model(earlier, model_path, max_iter)
+    scored = labelled_scores(load_premium_model(model_path), later)
+    return scored, hit_rate(scored)
 
 
 def score_sales(model: PremiumModel, sales: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ digits, optional point and digits) is read as a number, anything else
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, functions as F
 
 from millrace.functions.numbers import DECIMAL_TEXT, parse_decimal_double, parse_decimal_exact
@@ -125,6 +127,12 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
     ledger.withColumn("part", part).write.partitionBy("part").parquet(path)
 
 
+def split_by_date(sales: DataFrame, first_day: str | datetime.date) -> tuple[DataFrame, DataFrame]:
+    """Sales before ``first_day``, undated ones included, and sales from that day on."""
+    later = F.coalesce(F.col("sale_date") >= F.lit(first_day).cast("date"), F.lit(False))
+    return sales.filter(~later), sales.filter(later)
+
+
 def sale_row_count(sales: DataFrame) -> DataFrame:
     """Number of sales rows, nulls and repeats included: n_rows."""
     return row_count(sales, "n_rows")

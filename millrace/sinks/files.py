@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from millrace.operators.ordering import single_partition
+from millrace.sources.files import read_csv_typed
 
 # CSV as spreadsheets expect it: quotes doubled inside quoted fields, and
 # leading or trailing blanks kept (Spark trims them on write by default).
@@ -36,29 +37,28 @@ def write_lines(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrit
     out.write.mode(mode).text(path)
 
 
-def write_single_csv(df: DataFrame, path: str, order: Sequence[Column], sep: str = ";",
-                     header: Sequence[str] | None = None) -> None:
-    """Replace ``path`` with exactly one CSV data file, rows in ``order``.
+def write_csv(df: DataFrame, path: str, sep: str = ",", header: Sequence[str] | None = None,
+              mode: str = "overwrite") -> None:
+    """Write a folder of CSV files, one per partition, that ``read_csv_typed`` reads back unchanged.
 
     Fields holding the separator, a quote or a line break are quoted with
     inner quotes doubled; an empty string is written as two quotes and a
-    null as nothing. ``header`` renames the columns in the header line.
+    null as nothing. ``header`` renames the columns in the header lines.
     """
-    out = single_partition(df, list(order))
-    if header:
-        out = out.toDF(*header)
-    (out.write.mode("overwrite")
-     .options(**CSV_WRITE_OPTIONS).option("sep", sep).option("header", True).csv(path))
+    out = df.toDF(*header) if header else df
+    out.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("sep", sep).option("header", True).csv(path)
+
+
+def write_single_csv(df: DataFrame, path: str, order: Sequence[Column], sep: str = ";",
+                     header: Sequence[str] | None = None) -> None:
+    """Replace ``path`` with exactly one CSV data file, rows in ``order``, as ``write_csv`` writes them."""
+    write_csv(single_partition(df, list(order)), path, sep, header)
 
 
 def read_single_csv(spark: SparkSession, path: str, schema: T.StructType | str,
                     sep: str = ";") -> DataFrame:
     """Read back a file written by ``write_single_csv`` with its types restored."""
-    # multiLine: a quoted field may hold a line break.
-    return (spark.read.schema(schema).option("header", True).option("sep", sep)
-            .option("quote", '"').option("escape", '"').option("multiLine", True)
-            .option("nullValue", "\u0000").option("emptyValue", "")
-            .csv(path))
+    return read_csv_typed(spark, path, schema, sep)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",

@@ -70,12 +70,16 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
                    sep: str = ",", header: bool = True) -> DataFrame:
     """A CSV bound to ``schema`` by position; unreadable cells become null.
 
-    A quoted empty field stays an empty string; an empty unquoted one is null.
+    Quoted fields may hold separators, doubled quotes and line breaks. A quoted
+    empty field stays an empty string; an empty unquoted one is null. A file is
+    read by one task, because a line break may belong to a field: deliver large
+    exports as folders of many files, as ``write_csv`` does.
     """
     return (spark.read.schema(schema).option("header", header).option("sep", sep)
-            .option("quote", '"').option("escape", '"')
+            .option("quote", '"').option("escape", '"').option("multiLine", True)
             .option("mode", "PERMISSIVE")
-            .option("nullValue", "\u0000").option("emptyValue", "")
+            # Stands for empty unquoted fields only, so it must be no text that occurs.
+            .option("nullValue", "\u0000null\u0000").option("emptyValue", "")
             .csv(path))
 
 

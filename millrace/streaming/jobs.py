@@ -9,7 +9,7 @@ a checkpoint is first created.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -34,10 +34,11 @@ def stream_word_counts(feed: DataFrame, collection: SinkSpec, second: SinkSpec,
     return start_fan_out(counts, [collection, second], "snapshot", trigger)
 
 
-def stream_zone_battery(feed: DataFrame, sink: SinkSpec, trigger: Trigger = None) -> StreamingQuery:
-    """Running mean battery and readings per zone, best-charged zone first."""
+def stream_zone_battery(feed: DataFrame, sink: SinkSpec, trigger: Trigger = None,
+                        also: Sequence[SinkSpec] = ()) -> StreamingQuery:
+    """Running mean battery and readings per zone, best-charged zone first, delivered to ``also`` too."""
     agg = telemetry.zone_battery(telemetry.scooter_readings(feed))
-    return start_snapshot(agg, sink, order=telemetry.zone_battery_order(), trigger=trigger)
+    return start_snapshot(agg, sink, order=telemetry.zone_battery_order(), trigger=trigger, also=also)
 
 
 def stream_scooter_reading_counts(feed: DataFrame, sink: SinkSpec,

@@ -9,6 +9,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.sinks.versions import Publisher, current_version, exists
+
+BatchWriter = Callable[[DataFrame, int], object]
+
 FILE_FORMATS = {"parquet", "json", "csv", "orc", "text"}
 BATCH_COLUMN = "batch_id"
 
@@ -49,28 +53,53 @@ def _save(writer, sink: SinkSpec, path: str | None = None) -> None:
     writer.save(target) if target is not None else writer.save()
 
 
+def _start(df: DataFrame, mode: str, write: BatchWriter, sink: SinkSpec, trigger: Mapping[str, object] | None,
+           name: str | None) -> StreamingQuery:
+    writer = df.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", sink.checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    return _trigger(writer, trigger).start()
+
+
+def _snapshot_writer(sink: SinkSpec) -> BatchWriter:
+    """Replaces the target by each batch: as a new version for files, by an overwrite for databases."""
+    if sink.fmt not in FILE_FORMATS:
+        return lambda batch, epoch: _save(batch.write.mode("overwrite"), sink)
+    publisher = Publisher(sink.path)
+    return lambda batch, epoch: publisher.publish(batch.sparkSession, lambda folder: _save(batch.write, sink, folder))
+
+
 def start_snapshot(df: DataFrame, sink: SinkSpec, order: Sequence[Column] | None = None,
                    trigger: Mapping[str, object] | None = None,
                    name: str | None = None,
-                   shape: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+                   shape: Callable[[DataFrame], DataFrame] | None = None,
+                   also: Sequence[SinkSpec] = ()) -> StreamingQuery:
     """Replace the whole target with the complete aggregate after each micro-batch.
 
-    Complete mode cannot feed a file sink directly, so each batch is written
-    with an overwrite; replaying a batch rewrites the same snapshot.
+    File targets get a new version per batch, which ``read_published`` finds once
+    it is whole: readers never see a half-written result, and a failed write
+    leaves the previous one. Replaying a batch publishes the same snapshot again.
     ``order`` sorts each snapshot (the aggregate is already small enough to
     be emitted whole). ``shape`` turns the aggregate into the delivered rows with
-    operations that streams lack, such as windows over it.
+    operations that streams lack, such as windows over it. ``also`` names further
+    targets that get the same rows from the same state; a batch counts as done
+    once all targets have it.
     """
+    writers = [_snapshot_writer(target) for target in (sink, *also)]
+
     def write(batch: DataFrame, epoch: int) -> None:
         out = shape(batch) if shape else batch
         out = out.orderBy(*order) if order else out
-        _save(out.write.mode("overwrite"), sink)
+        if also:
+            out = out.persist()
+        try:
+            for deliver in writers:
+                deliver(out, epoch)
+        finally:
+            if also:
+                out.unpersist()
 
-    writer = (df.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", sink.checkpoint))
-    if name:
-        writer = writer.queryName(name)
-    return _trigger(writer, trigger).start()
+    return _start(df, "complete", write, sink, trigger, name)
 
 
 def start_append(df: DataFrame, sink: SinkSpec, trigger: Mapping[str, object] | None = None,
@@ -93,36 +122,61 @@ def start_append(df: DataFrame, sink: SinkSpec, trigger: Mapping[str, object] |
 
 
 def start_updates(df: DataFrame, sink: SinkSpec, trigger: Mapping[str, object] | None = None,
-                  name: str | None = None) -> StreamingQuery:
+                  name: str | None = None, compact_every: int = 50) -> StreamingQuery:
     """Write only the keys whose aggregate changed in each micro-batch.
 
-    For file targets each batch lands in its own ``batch_id=N`` folder,
-    overwritten on replay; ``read_latest`` gives the current value per key.
-    Unlike snapshots, the work per batch grows with the changes, not with
-    the number of keys.
+    For file targets, ``read_latest`` gives the current value per key of
+    ``sink.keys``. Each batch adds its changes to a log. The first batch of a
+    run and every ``compact_every``-th after it merge the log into a new table
+    and start a new log, so reading never touches more than that many batches.
+    Unlike snapshots, the work of the other batches grows with the changes, not
+    with the number of keys.
     """
+    if sink.fmt not in FILE_FORMATS:
+        return _start(df, "update", lambda batch, epoch: _save(batch.write.mode("append"), sink), sink, trigger, name)
+    if not sink.keys:
+        raise ValueError("an update log needs the keys of its rows")
+    publisher, since = Publisher(sink.path), [0]
+
     def write(batch: DataFrame, epoch: int) -> None:
-        if sink.fmt in FILE_FORMATS:
-            _save(batch.write.mode("overwrite"), sink, f"{sink.path}/{BATCH_COLUMN}={epoch}")
+        spark = batch.sparkSession
+        folder = current_version(spark, sink.path)
+        if folder is None or since[0] % compact_every == 0:
+            changed = batch.withColumn(BATCH_COLUMN, F.lit(epoch).cast("long"))
+            merged = _latest(changed if folder is None else
+                             _log_rows(spark, folder, sink.fmt).unionByName(changed, allowMissingColumns=True), sink.keys)
+            publisher.publish(spark, lambda new: _save(merged.write, sink, f"{new}/table"))
         else:
-            _save(batch.write.mode("append"), sink)
+            # A repeated batch adds the same values again, which changes no latest value.
+            _save(batch.write.mode("append"), sink, f"{folder}/changes/{BATCH_COLUMN}={epoch}")
+        since[0] += 1
 
-    writer = (df.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", sink.checkpoint))
-    if name:
-        writer = writer.queryName(name)
-    return _trigger(writer, trigger).start()
+    return _start(df, "update", write, sink, trigger, name)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """Current value per key of an update log written by ``start_updates``."""
-    log = spark.read.format(fmt).load(path)
+def _log_rows(spark: SparkSession, folder: str, fmt: str) -> DataFrame:
+    """The merged table of an update log, older than all batches, and the batches after it."""
+    table = spark.read.format(fmt).load(f"{folder}/table").withColumn(BATCH_COLUMN, F.lit(-1).cast("long"))
+    if not exists(spark, f"{folder}/changes"):
+        return table
+    changes = spark.read.format(fmt).load(f"{folder}/changes").withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
+    return table.unionByName(changes, allowMissingColumns=True)
+
+
+def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest"))
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest"))
     return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in values])
 
 
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], fmt: str = "parquet") -> DataFrame:
+    """Current value per key of an update log written by ``start_updates``."""
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no update log at {path}")
+    return _latest(_log_rows(spark, folder, fmt), keys)
+
+
 def run_bounded(queries: Sequence[StreamingQuery], timeout: float | None = None) -> None:
     """Wait for the queries, then stop every one of them.
 

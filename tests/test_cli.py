@@ -9,6 +9,7 @@ import os
 import pyarrow.parquet as pq
 
 from millrace.jobs.__main__ import main
+from millrace.sinks.versions import read_published
 
 
 def _write(path, text):
@@ -82,7 +83,7 @@ def test_stream_job_restarts_from_checkpoint(spark, data_root, scratch):
     main(args)
     pq.write_table(table.slice(half), os.path.join(feed, "b.parquet"))
     main(args)
-    got = spark.read.parquet(os.path.join(scratch, "out"))
+    got = read_published(spark, os.path.join(scratch, "out"))
     assert got.agg({"nb_scooter": "sum"}).first()[0] == 19370
 
 
@@ -123,3 +124,15 @@ def test_premium_jobs_read_csv_with_a_header(spark, scratch):
     main(["score-premium", "--input", later, "--input-format", "csv", "--model", model, "--output", scores])
     got = {tuple(r) for r in spark.read.parquet(scores).collect()}
     assert got == {(1, 'Ana, "A"', 390.0, 1.0), (2, "New", 1.0, 0.0)}
+
+
+def test_evaluation_of_later_sales_from_csv(spark, scratch):
+    """Made-up sales; a name with a line break must survive both files."""
+    earlier, later, model, scores = (os.path.join(scratch, name) for name in ("a.csv", "b.csv", "model", "scores"))
+    head = "transaction_id,seller_name,amount,sale_date\n"
+    _write(earlier, head + "".join(f'{i},"Ana\nB ",{i * 10},2026-01-02\n' for i in range(40)))
+    _write(later, head + '1,"Ana\nB ",390,2026-04-01\n2,"",1,2026-04-01\n3,,155,2026-04-02\n4,Ana,oops,2026-04-02\n')
+    main(["evaluate-premium", "--input", earlier, "--later", later, "--input-format", "csv", "--model", model,
+          "--output", scores])
+    got = {(r.transaction_id, r.seller_name, r.label, r.seller_index) for r in spark.read.parquet(scores).collect()}
+    assert got == {(1, "Ana\nB ", 1, 0.0), (2, "", 0, 1.0), (3, None, 1, 1.0)}

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.plans import logs, premium, sale_messages, telemetry
+from millrace.sinks.versions import read_published
 from millrace.sources.messages import read_message_stream
 from millrace.streaming import jobs
 from millrace.streaming.sinks import SinkSpec, read_latest, run_bounded
@@ -97,5 +98,5 @@ def test_log_lines_stream_restart(spark, data_root, scratch):
         stream = spark.readStream.schema(spark.read.parquet(src).schema).parquet(folder)
         run_bounded([jobs.stream_log_error_counts(stream, sink, ONCE)])
     expected = logs.log_error_counts(spark.read.parquet(src))
-    assert same_rows(rows_of(spark.read.parquet(sink.path)), rows_of(expected))
-    assert spark.read.parquet(sink.path).agg(F.sum("n")).first()[0] == expected.agg(F.sum("n")).first()[0]
+    assert same_rows(rows_of(read_published(spark, sink.path)), rows_of(expected))
+    assert read_published(spark, sink.path).agg(F.sum("n")).first()[0] == expected.agg(F.sum("n")).first()[0]

@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 
 from millrace.plans import logs, sale_messages, telemetry
+from millrace.sinks.versions import read_published
 from millrace.sources.messages import read_message_stream
 from millrace.streaming import jobs
 from millrace.streaming.sinks import SinkSpec, compact_updates, read_latest, run_bounded
@@ -43,14 +44,14 @@ def test_zone_battery_across_restart(spark, data_root, scratch):
     for p in parts[:2]:
         _land(p)
     run_bounded([jobs.stream_zone_battery(_stream(spark, feed_dir, schema), sink, ONCE)])
-    first = spark.read.parquet(sink.path)
+    first = read_published(spark, sink.path)
     expected_first = telemetry.zone_battery(telemetry.scooter_readings(
         spark.read.parquet(*[path for path, _ in parts[:2]])))
     assert same_rows(rows_of(first), rows_of(expected_first))
     for p in parts[2:]:
         _land(p)
     run_bounded([jobs.stream_zone_battery(_stream(spark, feed_dir, schema), sink, ONCE)])
-    final = spark.read.parquet(sink.path)
+    final = read_published(spark, sink.path)
     expected = telemetry.zone_battery(telemetry.scooter_readings(spark.read.parquet(src)))
     assert same_rows(rows_of(final), rows_of(expected))
 
@@ -86,8 +87,8 @@ def test_word_counts_fan_out_to_two_sinks(spark, data_root, scratch):
     b = SinkSpec(checkpoint=os.path.join(scratch, "cb"), path=os.path.join(scratch, "b"), fmt="json")
     run_bounded(jobs.stream_word_counts(_stream(spark, feed_dir, schema), a, b, ONCE))
     expected = rows_of(sale_messages.message_word_counts(spark.read.parquet(src)))
-    assert same_rows(rows_of(spark.read.parquet(a.path)), expected)
-    second = spark.read.schema("word string, count long").json(b.path)
+    assert same_rows(rows_of(read_published(spark, a.path)), expected)
+    second = read_published(spark, b.path, "json", "word string, count long")
     assert same_rows(rows_of(second), expected)
 
 
@@ -102,4 +103,4 @@ def test_log_error_counts_stream(spark, data_root, scratch):
     sink = SinkSpec(checkpoint=os.path.join(scratch, "c"), path=os.path.join(scratch, "out"))
     run_bounded([jobs.stream_log_error_counts(stream, sink, ONCE)])
     expected = logs.log_error_counts(spark.read.parquet(src))
-    assert same_rows(rows_of(spark.read.parquet(sink.path)), rows_of(expected))
+    assert same_rows(rows_of(read_published(spark, sink.path)), rows_of(expected))

@@ -18,6 +18,7 @@ from millrace.session import table_path, work_path
 from millrace.sinks.files import read_single_csv, write_single_csv
 from millrace.sinks.versions import read_published
 from millrace.sources.files import read_table
+from millrace.sources.schemas import save_schema
 from millrace.streaming import jobs as stream_jobs
 from millrace.streaming.sinks import SinkSpec, read_latest, run_bounded
 
@@ -82,6 +83,10 @@ def log_error_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.log_error_incidents(_t(spark, tables_dir, "log_lines"))
 
 
+def log_error_followers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.log_error_followers(_t(spark, tables_dir, "log_lines"))
+
+
 def stream_log_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = _sink(spark, "log-error-counts")
     run_bounded([stream_jobs.stream_log_error_counts(
@@ -219,6 +224,12 @@ def licence_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licences.licence_column_types(_t(spark, tables_dir, "licence_lines"))
 
 
+def licence_export_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    drift = licences.licence_export_drift(_t(spark, tables_dir, "licence_lines"))
+    save_schema(spark, work_path(spark, "licence-schema"), licences.expected_schema(drift))
+    return drift
+
+
 def federation_totals_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "federation-totals-csv")
     totals = licences.federation_totals(_records(spark, tables_dir))
@@ -383,6 +394,14 @@ def scooter_zone_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return telemetry.scooter_zone_moves(telemetry.scooter_readings(_feed(spark, tables_dir)))
 
 
+def scooter_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry.scooter_silences(_feed(spark, tables_dir))
+
+
+def scooter_charge_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry.scooter_charge_schedule(_feed(spark, tables_dir))
+
+
 def stream_zone_battery_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = _sink(spark, "zone-battery-hourly")
     run_bounded([stream_jobs.stream_zone_battery_hourly(

@@ -15,6 +15,8 @@ JOBS = {
     "licence-totals-by-code": batch.licence_totals_by_code,
     "federation-totals": batch.federation_totals,
     "licence-distribution": batch.licence_distribution,
+    "licence-drift": batch.licence_drift,
+    "licence-table": batch.licence_table,
     "seller-revenue": batch.seller_revenue,
     "train-premium": batch.train_premium,
     "score-premium": batch.score_premium,

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from millrace.jobs.common import base_parser, key_values, log_rows, session
+from millrace.jobs.common import LOG, base_parser, key_values, log_rows, session
 from millrace.plans import anagrams as anagram_plans
 from millrace.plans import licences, logs, premium, sales, words
 from millrace.sinks.files import write_collection, write_lines, write_table
-from millrace.sources.files import read_csv_typed, read_lines
+from millrace.sources.files import read_csv_inferred, read_csv_typed, read_lines
+from millrace.sources.schemas import load_schema, save_schema, schema_changes
 
 
 def _io(description: str, extra=None, output_required: bool = True):
@@ -105,6 +106,41 @@ def federation_totals(argv):
     _write_collection(licences.federation_totals(records), args)
 
 
+def licence_drift(argv):
+    """Compare the columns of every licence export in a file with those first seen."""
+    args = _io("Changed columns of licence exports", lambda p: p.add_argument(
+        "--schema", required=True, help="where the expected columns are kept")).parse_args(argv)
+    spark = session(args, "licence-drift")
+    drift = licences.licence_export_drift(read_lines(spark, args.input, args.input_format))
+    write_table(drift, args.output)
+    found = spark.read.parquet(args.output)
+    _report_changes(spark, args.schema, licences.expected_schema(found))
+    misfits = found.filter("n_misfits > 0")
+    log_rows("exports and columns with unexpected values", misfits.orderBy(F.desc("n_misfits"), "export", "position").limit(100))
+
+
+def _report_changes(spark, path, found):
+    """Log how columns differ from those kept at ``path``; keep the found ones if there are none."""
+    expected = load_schema(spark, path)
+    if expected is None:
+        save_schema(spark, path, found)
+    for name, before, now in schema_changes(expected or found, found):
+        LOG.warning("column %s changed from %s to %s", name, before, now)
+
+
+def licence_table(argv):
+    """Turn one CSV export with a header into a table with inferred types, and report changed columns."""
+    def extra(p):
+        p.add_argument("--schema", required=True, help="where the expected columns are kept")
+        p.add_argument("--sep", default=";")
+        p.add_argument("--encoding", default="UTF-8")
+    args = _io("Licence export as a typed table", extra).parse_args(argv)
+    spark = session(args, "licence-table")
+    records = read_csv_inferred(spark, args.input, args.sep, args.encoding)
+    _report_changes(spark, args.schema, records.schema)
+    write_table(records, args.output)
+
+
 def licence_distribution(argv):
     """One federation's licences per department with their share."""
     args = _io("Licence distribution", lambda p: p.add_argument("--federation", default="Football")).parse_args(argv)
@@ -175,6 +211,6 @@ def evaluate_premium(argv):
     log_rows("sales, right predictions, hit rate", premium.hit_rate(spark.read.parquet(args.output)))
 
 
-__all__ = ["anagrams", "evaluate_premium", "federation_totals", "licence_distribution", "licence_records",
+__all__ = ["anagrams", "evaluate_premium", "federation_totals", "licence_distribution", "licence_drift", "licence_records", "licence_table",
            "licence_totals_by_code", "log_error_lines", "log_errors", "score_premium",
            "seller_revenue", "train_premium", "word_count"]

@@ -35,7 +35,7 @@ from millrace.operators.ordering import (
     top_k,
 )
 from millrace.operators.parsing import keep_parsed, parse_records, rejected_parsed
-from millrace.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from millrace.operators.sketches import approx_distinct, approx_quantiles, frequent_values
 
 __all__ = [
     "approx_distinct",
@@ -54,8 +54,8 @@ __all__ = [
     "filter_non_empty",
     "fit_logistic",
     "fit_stages",
-    "heavy_hitters",
     "frequent_keys",
+    "frequent_values",
     "index_categories",
     "join_lookup",
     "keep_parsed",

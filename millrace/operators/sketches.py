@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from millrace.operators.joins import keep_values
+from millrace.operators.joins import exclude_values
 
 
 def approx_distinct(df: DataFrame, col: str, lg_config_k: int = 14, out: str = "n_distinct",
@@ -38,41 +37,21 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], col: str,
                           *[F.col("_q")[i].alias(o) for i, o in enumerate(outs)])
 
 
-def _misra_gries(col: str, capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[col].value_counts(dropna=True)
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                # Merge rule of mergeable Misra-Gries summaries: subtract the
-                # (capacity + 1)-th largest counter. Counters at zero stay while there
-                # is room, so evenly frequent values still give candidates.
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = (summary - cut).clip(lower=0).nlargest(capacity)
-        yield pd.DataFrame({col: summary.index.astype(object), "_weight": summary.values})
-    return summarise
+def frequent_values(df: DataFrame, col: str, k: int, tracked: int = 10_000, out: str = "n_est") -> DataFrame:
+    """The ``k`` most frequent values of ``col`` with estimated counts: ``col``, ``out`` (double).
 
-
-def heavy_hitters(df: DataFrame, col: str, k: int, capacity: int = 1000,
-                  out: str = "n_est") -> DataFrame:
-    """The ``k`` most frequent values of ``col`` with their counts.
-
-    Each partition streams its Arrow batches through a Misra-Gries summary of
-    ``capacity`` counters, so task memory is bounded by the batch size plus
-    the summary. Summaries are merged (at most ``capacity`` rows per
-    partition cross the shuffle) and the ``capacity`` strongest values are
-    candidates: every value occurring more than N / (capacity + 1) times is
-    among them. A second pass counts only the candidates, through a
-    broadcast semi join of at most ``capacity`` keys, so each estimate is
-    the exact count of its value. Rows: ``col``, ``out`` (double).
+    Spark's ``approx_top_k`` keeps at most ``tracked`` counters per task and
+    merges them. An estimate is never below the true count and exceeds it by at
+    most 3.5 / ``tracked`` of all values. The sketch reports only values that stand
+    out; where fewer than ``k`` do, the rest is nearly even, and the list is
+    filled up by counting the other values. Nulls do not count.
     """
     values = df.select(col).filter(F.col(col).isNotNull())
-    schema = T.StructType([T.StructField(col, df.schema[col].dataType),
-                           T.StructField("_weight", T.LongType())])
-    merged = (values.mapInPandas(_misra_gries(col, capacity), schema)
-              .groupBy(col).agg(F.sum("_weight").alias("_weight")))
-    candidates = merged.orderBy(F.col("_weight").desc(), F.col(col)).limit(capacity)
-    counted = (keep_values(values, candidates, col)
-               .groupBy(col).agg(F.count(F.lit(1)).cast("double").alias(out)))
-    return counted.orderBy(F.col(out).desc(), F.col(col)).limit(k)
+    top = values.agg(F.call_function("approx_top_k", F.col(col), F.lit(k), F.lit(tracked)).alias("_top"))
+    found = top.select(F.inline("_top")).toDF(col, out).withColumn(out, F.col(out).cast("double")).collect()
+    # At most k rows.
+    listed = df.sparkSession.createDataFrame(found, T.StructType([df.select(col).schema[0], T.StructField(out, T.DoubleType())]))
+    if len(found) < k:
+        others = exclude_values(values, listed, col).groupBy(col).agg(F.count(F.lit(1)).cast("double").alias(out))
+        listed = listed.unionByName(others.orderBy(F.desc(out), col).limit(k - len(found)))
+    return listed.orderBy(F.desc(out), col)

@@ -9,7 +9,7 @@ so ``007`` keeps its zeros) and total 17 (digits only, else null).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from millrace.functions.numbers import DECIMAL_TEXT, parse_digits_long
 from millrace.functions.records import parse_delimited, split_quoted, strip_trailing_cr
@@ -140,6 +140,58 @@ def federation_age_band_totals(lines: DataFrame, order: str = "line_id") -> Data
         F.struct(header[j].alias("band"), F.col(f"band{i}").alias("total")) for j, i in enumerate(BAND_FIELDS)])))
 
 
+def fitting_counts() -> list[Column]:
+    """For every type but string, how many values in ``text``, standing for ``n`` each, fit it."""
+    whole, text = F.col("text").rlike("^-?[0-9]+\\z"), F.col("text")
+    fits = {"integer": whole & text.try_cast("int").isNotNull(), "long": whole & text.try_cast("long").isNotNull(),
+            "double": text.rlike(DECIMAL_TEXT)}
+    return [F.sum(F.when(test, F.col("n")).otherwise(0)).alias(f"n_{name}") for name, test in fits.items()]
+
+
+def narrowest_type() -> Column:
+    """The first type that all ``n`` values fit, by their ``fitting_counts``; string without values."""
+    return F.coalesce(*(F.when(F.col(f"n_{name}") == F.col("n"), name) for name in ("integer", "long", "double")), F.lit("string"))
+
+
+def licence_export_drift(lines: DataFrame, order: str = "line_id", slice_lines: int = 1 << 16) -> DataFrame:
+    """Column types of every export in a landed file, against those first seen:
+    export, position, column_name, data_type, expected_type, n_misfits.
+
+    Each copy of the first line begins an export, named by its line number. A
+    column's expected type is that of the earliest export with values in it, and
+    ``n_misfits`` counts the values that do not fit. Empty fields and those beyond the
+    header's are ignored. Lines find their export within slices of the file.
+    """
+    header = first_line(lines, "value", order)
+    marked = lines.withColumn("starts", F.when(F.col("value") == header.select("value").scalar(), F.col(order)))
+    marked = marked.withColumn("slice", F.floor(F.col(order) / slice_lines))
+    inside = Window.partitionBy("slice").orderBy(order)
+    # One row per slice.
+    before = marked.groupBy("slice").agg(F.max("starts").alias("last")).select(
+        "slice", F.max("last").over(Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    fields = F.posexplode(split_quoted(strip_trailing_cr("value")))
+    columns = marked.filter("starts IS NOT NULL").select(F.col("starts").alias("export"), fields.alias("position", "column_name"))
+    values = (marked.withColumn("inside", F.max("starts").over(inside)).filter("starts IS NULL").join(before, "slice")
+              .select(F.coalesce("inside", "before").alias("export"), fields.alias("position", "text"))
+              .filter(F.col("text").isNotNull()).groupBy("export", "position", "text").agg(F.count(F.lit(1)).alias("n")))
+    found = (values.groupBy("export", "position").agg(*fitting_counts(), F.sum("n").alias("n"))
+             .withColumn("data_type", narrowest_type()))
+    expected = found.groupBy("position").agg(F.min_by("data_type", "export").alias("expected_type"))
+    fitting = F.coalesce(*(F.when(F.col("expected_type") == name, F.col(f"n_{name}")) for name in ("integer", "long", "double")),
+                         F.col("n"))
+    return (columns.join(found, ["export", "position"], "left").join(expected, "position", "left")
+            .select("export", "position", "column_name", "data_type", "expected_type",
+                    F.coalesce(F.col("n") - fitting, F.lit(0)).alias("n_misfits")))
+
+
+def expected_schema(drift: DataFrame) -> T.StructType:
+    """The columns of an export with their expected types, for later loads; columns without values are text."""
+    kinds = {"integer": T.IntegerType(), "long": T.LongType(), "double": T.DoubleType()}
+    # One row per column.
+    rows = drift.groupBy("position").agg(F.first("column_name").alias("name"), F.first("expected_type").alias("kind"))
+    return T.StructType([T.StructField(row.name, kinds.get(row.kind, T.StringType())) for row in rows.orderBy("position").collect()])
+
+
 def licence_column_types(lines: DataFrame, order: str = "line_id") -> DataFrame:
     """What each column of the export holds: position, column_name, data_type, n_missing, n_distinct.
 
@@ -153,17 +205,10 @@ def licence_column_types(lines: DataFrame, order: str = "line_id") -> DataFrame:
     records = drop_header(lines, "value", order)
     values = (records.select(F.posexplode(split_quoted(strip_trailing_cr("value"))).alias("position", "text"))
               .filter(F.col("text").isNotNull()).groupBy("position", "text").agg(F.count(F.lit(1)).alias("n")))
-    whole, text = F.col("text").rlike("^-?[0-9]+\\z"), F.col("text")
-    columns = values.groupBy("position").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_distinct"),
-        F.bool_and(whole & text.try_cast("int").isNotNull()).alias("is_int"),
-        F.bool_and(whole & text.try_cast("long").isNotNull()).alias("is_long"),
-        F.bool_and(text.rlike(DECIMAL_TEXT)).alias("is_double"))
-    data_type = (F.when(F.col("is_int"), "integer").when(F.col("is_long"), "long")
-                 .when(F.col("is_double"), "double").otherwise("string"))
+    columns = values.groupBy("position").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_distinct"), *fitting_counts())
     n_records = records.agg(F.count(F.lit(1))).scalar()
     return header.join(columns, "position", "left").select(
-        "position", "column_name", data_type.alias("data_type"),
+        "position", "column_name", narrowest_type().alias("data_type"),
         (n_records - F.coalesce("n", F.lit(0))).alias("n_missing"),
         F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"))
 
@@ -293,3 +338,34 @@ SELECT b.f[9] AS federation, h.f[i + 1] AS band,
 FROM body b, head h, range(9, 17) r(i)
 GROUP BY 1, 2
 """
+
+LICENCE_EXPORT_DRIFT_SQL = r"""
+WITH marked AS (
+  SELECT line_id, value, value = (SELECT arg_min(value, line_id) FROM licence_lines) AS starts FROM licence_lines
+),
+exports AS (SELECT *, max(line_id) FILTER (starts) OVER (ORDER BY line_id) AS export FROM marked),
+split AS (
+  SELECT export, starts, regexp_extract_all(regexp_replace(value, '\r$', '') || ';', '("(?:[^"]|"")*"|[^;]*);', 1) AS f FROM exports
+),
+cells AS (
+  SELECT export, starts, unnest(range(len(f))) AS position,
+         unnest(list_transform(f, lambda x: CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END)) AS text FROM split
+),
+header AS (SELECT export, position, text AS column_name FROM cells WHERE starts),
+typed AS (
+  SELECT *, regexp_full_match(text, '-?[0-9]+') AND TRY_CAST(text AS INTEGER) IS NOT NULL AS i,
+         regexp_full_match(text, '-?[0-9]+') AND TRY_CAST(text AS BIGINT) IS NOT NULL AS l,
+         regexp_full_match(text, '-?[0-9]+(\.[0-9]+)?') AS d
+  FROM cells WHERE NOT starts AND text <> ''
+),
+found AS (
+  SELECT export, position, CASE WHEN bool_and(i) THEN 'integer' WHEN bool_and(l) THEN 'long' WHEN bool_and(d) THEN 'double'
+         ELSE 'string' END AS data_type, count(*) AS n, count(*) FILTER (i) AS integer, count(*) FILTER (l) AS long,
+         count(*) FILTER (d) AS double
+  FROM typed GROUP BY export, position
+),
+expected AS (SELECT position, arg_min(data_type, export) AS expected_type FROM found GROUP BY position)
+SELECT export, position::INTEGER AS position, column_name, data_type, expected_type,
+       coalesce(n - CASE expected_type WHEN 'integer' THEN integer WHEN 'long' THEN long WHEN 'double' THEN double ELSE n END, 0)::BIGINT AS n_misfits
+FROM header LEFT JOIN found USING (export, position) LEFT JOIN expected USING (position)
+"""

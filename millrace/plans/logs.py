@@ -7,7 +7,7 @@ lines also occur and are kept apart rather than failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from millrace.functions.records import field_at, split_fields
 from millrace.functions.times import parse_utc_time
@@ -15,6 +15,7 @@ from millrace.operators.aggregates import count_by
 from millrace.operators.filters import filter_contains
 from millrace.operators.ordering import top_k
 from millrace.operators.sketches import approx_distinct
+from millrace.operators.timelines import with_session
 
 ERROR_MARKER = "ERROR"
 # A well-formed line: a time, one space, an upper-case level, a colon and a space.
@@ -75,17 +76,44 @@ def log_error_incidents(lines: DataFrame, marker: str = ERROR_MARKER, quiet_minu
               .select("source", parse_utc_time(F.substring("value", 1, 19)).alias("at"), error_message().alias("message"))
               .filter(F.col("at").isNotNull())
               .groupBy("source", "at", "message").agg(F.count(F.lit(1)).alias("n")))
-    in_time = Window.partitionBy("source").orderBy("at")
-    gap = F.unix_seconds("at") - F.unix_seconds(F.lag("at").over(in_time))
-    numbered = (counts.withColumn("starts", (F.coalesce(gap, F.lit(0)) > 60 * quiet_minutes).cast("int"))
-                .withColumn("incident", F.sum("starts").over(in_time)))
-    messages = numbered.groupBy("source", "incident", "message").agg(
-        F.min("at").alias("first"), F.max("at").alias("last"), F.sum("n").alias("n"))
+    messages = (with_session(counts, ["source"], "at", 60 * quiet_minutes, "started_at")
+                .groupBy("source", "started_at", "message").agg(F.max("at").alias("last"), F.sum("n").alias("n")))
     rank = F.when(F.col("message").isNotNull(), F.struct(-F.col("n"), "message"))
-    return (messages.groupBy("source", "incident")
-            .agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("n_lines"),
-                 F.min_by("message", rank).alias("top_message"))
-            .drop("incident"))
+    return (messages.groupBy("source", "started_at")
+            .agg(F.max("last").alias("ended_at"), F.sum("n").alias("n_lines"), F.min_by("message", rank).alias("top_message")))
+
+
+def log_error_followers(lines: DataFrame, within_seconds: int = 300) -> DataFrame:
+    """Which error codes follow which in the same source within ``within_seconds``:
+    code, next_code, n_lines, n_followed, lift.
+
+    ``n_followed`` counts the lines with ``code`` that a later line with
+    ``next_code`` follows in time; ``lift`` compares their share with that among all
+    lines. Lines without a code or a leading time are left out. Time is cut into
+    stretches of ``within_seconds``: a line is followed if the code's latest line in
+    the same stretch comes later, or its earliest in the next one comes soon enough.
+    """
+    at = F.unix_seconds(parse_utc_time(F.substring("value", 1, 19)))
+    message = F.substr("value", F.locate("ERROR: ", "value") + len("ERROR: "))
+    code = F.nullif(F.regexp_extract(message, "^([^ ]+) - ", 1), F.lit(""))
+    counts = (lines.filter(F.col("value").contains("ERROR: ")).select("source", at.alias("at"), code.alias("code"))
+              .filter("at IS NOT NULL AND code IS NOT NULL").groupBy("source", "at", "code").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("stretch", F.floor(F.col("at") / within_seconds)))
+    seen = counts.groupBy("source", "stretch", F.col("code").alias("next_code")).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    ahead = seen.select("source", "next_code", F.explode(F.array(
+        F.struct("stretch", "last", F.lit(None).cast("long").alias("first")),
+        F.struct((F.col("stretch") - 1).alias("stretch"), F.lit(None).cast("long").alias("last"), "first"))).alias("near"))
+    ahead = ahead.groupBy("source", "near.stretch", "next_code").agg(F.max("near.last").alias("last"), F.min("near.first").alias("first"))
+    followed = (counts.join(ahead, ["source", "stretch"])
+                .filter((F.col("last") > F.col("at")) | (F.col("first") <= F.col("at") + within_seconds))
+                .groupBy("code", "next_code").agg(F.sum("n").alias("n_followed")))
+    totals = counts.groupBy("code").agg(F.sum("n").alias("n_lines"))
+    # One row per code: the codes of a log are few.
+    overall = followed.groupBy("next_code").agg(F.sum("n_followed").alias("n_any"))
+    everything = totals.agg(F.sum("n_lines")).scalar()
+    share = F.col("n_followed") / F.col("n_lines")
+    return followed.join(totals, "code").join(overall, "next_code").select(
+        "code", "next_code", "n_lines", "n_followed", (share / (F.col("n_any") / everything)).alias("lift"))
 
 
 def log_level_counts(lines: DataFrame) -> DataFrame:
@@ -204,3 +232,22 @@ SELECT source, min(logged) AS started_at, max(logged) AS ended_at, count(*)::BIG
        any_value(tops.message) AS top_message
 FROM numbered LEFT JOIN tops USING (source, incident) GROUP BY source, incident
 """
+
+LOG_ERROR_FOLLOWERS_SQL = """
+WITH texts AS (
+  SELECT line_id, source, TRY_CAST(left(value, 19) AS TIMESTAMP) AS logged,
+         regexp_extract(substr(value, strpos(value, 'ERROR: ') + 7), '^([^ ]+) - ', 1) AS code
+  FROM log_lines WHERE contains(value, 'ERROR: ')
+    AND regexp_matches(value, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+),
+errors AS (SELECT * FROM texts WHERE logged IS NOT NULL AND code <> ''),
+pairs AS (
+  SELECT DISTINCT one.line_id, one.code, later.code AS next_code FROM errors one JOIN errors later
+  ON one.source = later.source AND later.logged > one.logged AND later.logged <= one.logged + INTERVAL 300 SECONDS
+),
+followed AS (SELECT code, next_code, count(*)::BIGINT AS n_followed FROM pairs GROUP BY ALL),
+totals AS (SELECT code, count(*)::BIGINT AS n_lines FROM errors GROUP BY code)
+SELECT code, next_code, n_lines, n_followed,
+       n_followed / n_lines / (sum(n_followed) OVER (PARTITION BY next_code) / (SELECT count(*) FROM errors)) AS lift
+FROM followed JOIN totals USING (code)
+"""

@@ -20,6 +20,7 @@ from millrace.operators.ml import feature_assembler, fit_stages, logistic, save_
 from millrace.plans.sales import PREMIUM_THRESHOLD, name_index, readable_sales
 from millrace.session import work_path
 from millrace.sinks.versions import current_version, new_version
+from millrace.sources.files import from_rows
 
 FEATURES = ["seller_index", "amount"]
 
@@ -146,8 +147,8 @@ def premium_model_coefficients(spark: SparkSession, model: PremiumModel) -> Data
     """The fitted intercept and weights: intercept, seller_index_weight,
     amount_weight, n_seller_labels (one row)."""
     weights = model.regression.coefficients.toArray().tolist()
-    return spark.createDataFrame(
-        [(float(model.regression.intercept), float(weights[0]), float(weights[1]), model.n_sellers)],
+    return from_rows(
+        spark, [(float(model.regression.intercept), float(weights[0]), float(weights[1]), model.n_sellers)],
         "intercept double, seller_index_weight double, amount_weight double, n_seller_labels long")
 
 

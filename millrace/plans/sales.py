@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, functions as F
 from millrace.functions.numbers import DECIMAL_TEXT, parse_decimal_double, parse_decimal_exact
 from millrace.operators.aggregates import row_count
 from millrace.operators.filters import label_above
+from millrace.operators.joins import frequent_keys, join_lookup
 from millrace.operators.ordering import consecutive_index
+from millrace.session import stored
 
 PREMIUM_THRESHOLD = 150
 
@@ -105,18 +107,20 @@ def sales_ledger(sales: DataFrame) -> DataFrame:
     the amount cannot be read, 'transaction' when the id is missing or stands
     on several distinct rows, else null.
     """
-    rows = (sales.groupBy("transaction_id", "seller_id", "seller_name", "amount", "sale_date")
-            .agg(F.count(F.lit(1)).alias("n_copies")))
+    rows = stored(sales.groupBy("transaction_id", "seller_id", "seller_name", "amount", "sale_date")
+                  .agg(F.count(F.lit(1)).alias("n_copies")), "distinct-sales")
     names = (rows.filter("seller_id IS NOT NULL AND seller_name IS NOT NULL")
              .groupBy("seller_id", "seller_name").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("seller_id").agg(F.min_by("seller_name", F.struct(-F.col("n"), "seller_name")).alias("usual_name")))
     reused = (rows.filter("transaction_id IS NOT NULL").groupBy("transaction_id")
-              .agg((F.count(F.lit(1)) > 1).alias("reused")).filter("reused"))
+              .agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
     amount = parse_decimal_double("amount")
     problem = (F.when(amount.isNull(), "amount")
-               .when(F.col("transaction_id").isNull() | F.col("reused").isNotNull(), "transaction"))
+               .when(F.col("transaction_id").isNull() | F.col("n").isNotNull(), "transaction"))
     name = F.when(F.col("seller_id").isNull(), F.col("seller_name")).otherwise(F.col("usual_name"))
-    return rows.join(names, "seller_id", "left").join(reused, "transaction_id", "left").select(
+    # A few sellers hold much of the sales, and many rows may lack an id.
+    return join_lookup(join_lookup(rows, names, "seller_id"), reused, "transaction_id",
+                       frequent_keys(reused, "transaction_id", "n")).select(
         "transaction_id", "seller_id", name.alias("seller_name"), amount.alias("amount"), "sale_date",
         "n_copies", problem.alias("problem"))
 

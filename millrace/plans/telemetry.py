@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from millrace.functions.times import parse_utc_time, utc_hour
 from millrace.operators.parsing import keep_parsed, parse_records, rejected_parsed
 from millrace.operators.sketches import approx_distinct, approx_quantiles
+from millrace.operators.timelines import with_previous
 
 
 # Payload fields by position, with their types.
@@ -116,13 +117,62 @@ def scooter_zone_moves(readings: DataFrame) -> DataFrame:
     """
     stops = (readings.select("scooter_id", parse_utc_time("event_time").alias("event_time"), "zone_id")
              .filter(F.col("event_time").isNotNull()).distinct())
-    previous = F.lag("zone_id").over(Window.partitionBy("scooter_id").orderBy("event_time", "zone_id"))
-    moves = (stops.withColumn("from_zone", previous).filter("from_zone <> zone_id")
-             .groupBy("from_zone", F.col("zone_id").alias("to_zone"), "scooter_id").agg(F.count(F.lit(1)).alias("n")))
+    moves = (with_previous(stops, ["scooter_id"], "event_time", ["zone_id"], ["zone_id"])
+             .filter("previous.zone_id <> zone_id")
+             .groupBy(F.col("previous.zone_id").alias("from_zone"), F.col("zone_id").alias("to_zone"), "scooter_id")
+             .agg(F.count(F.lit(1)).alias("n")))
     return moves.groupBy("from_zone", "to_zone").agg(F.sum("n").alias("n_moves"),
                                                      F.count(F.lit(1)).alias("n_scooters"))
 
 
+def scooter_silences(feed: DataFrame, quiet_hours: int = 24) -> DataFrame:
+    """Times in which a scooter sent no usable reading for more than ``quiet_hours``:
+    scooter_id, silent_since, zone_id, battery_level, resumed_at.
+
+    Zone and battery are those last known; ``resumed_at`` is null while the
+    silence lasts, up to the latest message of the feed. Arrival times count.
+    """
+    readings = scooter_readings(feed, keep=ARRIVAL)
+    seen = ["timestamp", "zone_id", "battery_level"]
+    quiet = F.expr(f"INTERVAL {quiet_hours} HOURS")
+    ended = (with_previous(readings, ["scooter_id"], "timestamp", ARRIVAL[1:], seen)
+             .filter(F.col("timestamp") > F.col("previous.timestamp") + quiet)
+             .select("scooter_id", "previous.*", F.col("timestamp").alias("resumed_at")))
+    now = feed.agg(F.max("timestamp")).scalar()
+    lasting = (readings.groupBy("scooter_id").agg(F.max_by(F.struct(*seen), F.struct(*ARRIVAL)).alias("last"))
+               .filter(now > F.col("last.timestamp") + quiet)
+               .select("scooter_id", "last.*", F.lit(None).cast("timestamp").alias("resumed_at")))
+    return ended.unionByName(lasting).withColumnRenamed("timestamp", "silent_since")
+
+
+def scooter_charge_schedule(feed: DataFrame, empty: float = 20.0) -> DataFrame:
+    """When each scooter's battery will be down to ``empty``, from its drain since the last charge:
+    scooter_id, event_time, battery_level, drain_per_hour, hours_left.
+
+    Readings need a readable event time and a battery of 0 to 100; of several
+    at one time the lowest counts. A battery higher than before shows a charge.
+    The drain is null for a single reading, the hours also without any drain.
+    """
+    messages = parse_records(feed, ";", READING_FIELDS)
+    levels = (messages.filter(F.col("battery_level").rlike("^[0-9]+([.][0-9]+)?\\z"))
+              .select("scooter_id", parse_utc_time("event_time").alias("event_time"),
+                      F.col("battery_level").try_cast("double").alias("battery_level"))
+              .filter("event_time IS NOT NULL AND battery_level <= 100")
+              .groupBy("scooter_id", "event_time").agg(F.min("battery_level").alias("battery_level")))
+    reading = F.struct("event_time", "battery_level")
+    spans = (with_previous(levels, ["scooter_id"], "event_time", [], ["battery_level"])
+             .groupBy("scooter_id").agg(
+                 F.coalesce(F.max(F.when(F.col("battery_level") > F.col("previous.battery_level"), reading)),
+                            F.min(reading)).alias("full"),
+                 F.max(reading).alias("latest")))
+    hours = (F.unix_seconds("latest.event_time") - F.unix_seconds("full.event_time")) / 3600
+    drained = spans.select("scooter_id", "latest.*", F.try_divide(
+        F.col("full.battery_level") - F.col("latest.battery_level"), hours).alias("drain_per_hour"))
+    left = F.when(F.col("battery_level") <= empty, 0.0).otherwise(
+        F.try_divide(F.col("battery_level") - empty, "drain_per_hour"))
+    return drained.withColumn("hours_left", left)
+
+
 def hourly_low_counts(readings: DataFrame, threshold: float = LOW_BATTERY) -> DataFrame:
     """Readings and low readings per zone and UTC hour of arrival: zone_id, alert_hour,
     n_readings, n_low. ``readings`` keep the message's ``timestamp``. Works on streams."""
@@ -244,3 +294,35 @@ SELECT * FROM running
 QUALIFY low_share >= 0.05
     AND coalesce(lag(low_share) OVER (PARTITION BY zone_id ORDER BY alert_hour), 0) < 0.05
 """
+
+SCOOTER_SILENCES_SQL = f"""
+WITH {_DUCK_READINGS},
+steps AS (
+  SELECT scooter_id, arrived AS silent_since, zone_id, battery_level, lead(arrived) OVER (
+         PARTITION BY scooter_id ORDER BY arrived, topic, partition, "offset") AS resumed_at
+  FROM typed WHERE n_fields >= 4 AND battery_level IS NOT NULL
+)
+SELECT * FROM steps WHERE coalesce(resumed_at, (SELECT max(arrived) FROM parsed)) > silent_since + INTERVAL 24 HOURS
+"""
+
+SCOOTER_CHARGE_SCHEDULE_SQL = f"""
+WITH {_DUCK_TIMED},
+levels AS (
+  SELECT scooter_id, event_time, min(string_split(payload, ';')[4]::DOUBLE) AS battery_level FROM timed
+  WHERE event_time IS NOT NULL AND regexp_full_match(string_split(payload, ';')[4], '[0-9]+(\\.[0-9]+)?')
+    AND string_split(payload, ';')[4]::DOUBLE <= 100
+  GROUP BY scooter_id, event_time
+),
+steps AS (SELECT *, battery_level > lag(battery_level) OVER (PARTITION BY scooter_id ORDER BY event_time) AS charged FROM levels),
+spans AS (
+  SELECT scooter_id, coalesce(max(event_time) FILTER (charged), min(event_time)) AS since, max(event_time) AS event_time
+  FROM steps GROUP BY scooter_id
+),
+drained AS (
+  SELECT spans.scooter_id, spans.event_time, latest.battery_level,
+         (full_one.battery_level - latest.battery_level) / nullif(epoch(spans.event_time) - epoch(since), 0) * 3600 AS drain_per_hour
+  FROM spans JOIN levels latest ON latest.scooter_id = spans.scooter_id AND latest.event_time = spans.event_time
+  JOIN levels full_one ON full_one.scooter_id = spans.scooter_id AND full_one.event_time = since
+)
+SELECT *, CASE WHEN battery_level <= 20 THEN 0.0 ELSE (battery_level - 20) / nullif(drain_per_hour, 0) END AS hours_left FROM drained
+"""

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from millrace.functions.text import json_string_array, lower_case, space_pieces, strip_whitespace
 from millrace.operators.aggregates import count_by
-from millrace.operators.joins import exclude_values, keep_values
+from millrace.operators.joins import exclude_values, frequent_keys, join_lookup, keep_values
 from millrace.operators.ordering import sort_by_measure, top_k
-from millrace.operators.sketches import approx_distinct, heavy_hitters
+from millrace.operators.sketches import approx_distinct, frequent_values
+from millrace.session import stored
 
 
 def stop_word_list(stop_words: DataFrame) -> DataFrame:
@@ -72,12 +73,14 @@ def document_keywords(lines: DataFrame, stop_words: DataFrame, k: int = 5) -> Da
     df hold the word; ties go to the smaller word. Documents without words
     have no row.
     """
-    counts = document_word_counts(lines, stop_words)
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    counts = stored(document_word_counts(lines, stop_words), "document-word-counts")
+    spread = stored(counts.groupBy("word").agg(F.count(F.lit(1)).alias("df")), "word-spread")
     documents = lines.agg(F.count_distinct("doc_id")).scalar()
     score = F.round(F.col("n") * F.log((documents + 1) / (F.col("df") + 1)), 6)
     best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
-    return (counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+    # Very common words stand in most documents; their rows stay where they are.
+    counted = join_lookup(counts, spread, "word", frequent_keys(spread, "word", "df"))
+    return (counted.withColumn("score", score).withColumn("rank", F.row_number().over(best))
             .filter(F.col("rank") <= k).select("doc_id", "rank", "word", "n", "score"))
 
 
@@ -104,14 +107,12 @@ def vocabulary_size_approx(lines: DataFrame, stop_words: DataFrame, lg_config_k:
     return approx_distinct(remaining_tokens(lines, stop_words), "word", lg_config_k, out="n_words")
 
 
-def word_frequencies_approx_top(lines: DataFrame, stop_words: DataFrame, k: int = 20,
-                                capacity: int = 1000) -> DataFrame:
-    """The ``k`` most frequent words found with bounded-memory summaries: word, n_est.
+def word_frequencies_approx_top(lines: DataFrame, stop_words: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent words found with bounded-memory counters: word, n_est.
 
-    Every word occurring more than T / (capacity + 1) times is found; with
-    capacity 1000 that is within T / 1000 of exact.
+    Estimates lie between the true count and that plus a thousandth of all words.
     """
-    return heavy_hitters(remaining_tokens(lines, stop_words), "word", k, capacity, out="n_est")
+    return frequent_values(remaining_tokens(lines, stop_words), "word", k)
 
 
 def stop_word_occurrences(lines: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts at run time, skew handling splits hot join keys, and the
@@ -68,6 +68,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/millrace/{name}-{uuid.uuid4().hex}"
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once to the shared checkpoint folder and read it from there."""
+    path = work_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")

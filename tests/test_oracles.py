@@ -70,6 +70,10 @@ PAIRS = [
     (catalog.log_error_incidents, logs.LOG_ERROR_INCIDENTS_SQL),
     (catalog.document_keywords, words.DOCUMENT_KEYWORDS_SQL),
     (catalog.sales_ledger, sales.SALES_LEDGER_SQL),
+    (catalog.licence_export_drift, licences.LICENCE_EXPORT_DRIFT_SQL),
+    (catalog.log_error_followers, logs.LOG_ERROR_FOLLOWERS_SQL),
+    (catalog.scooter_silences, telemetry.SCOOTER_SILENCES_SQL),
+    (catalog.scooter_charge_schedule, telemetry.SCOOTER_CHARGE_SCHEDULE_SQL),
 ]
 
 # Results whose row order is part of the answer.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace import catalog
 from millrace.operators.ordering import consecutive_index
-from millrace.operators.sketches import approx_distinct, heavy_hitters
+from millrace.operators.sketches import approx_distinct, frequent_values
 from millrace.plans import telemetry, words
 from millrace.sources.files import read_table
 
@@ -27,17 +27,22 @@ def test_word_frequencies_approx_top_bounds(spark, data_root):
     assert all(w in returned for w, n in exact.items() if n > c20 + 2 * e)
 
 
-def test_heavy_hitters_with_skew_and_small_capacity(spark):
-    # One value holds a third of all rows; the summary keeps only 5 counters.
-    values = ["hot"] * 3000 + [f"w{i % 700}" for i in range(6000)] + ["warm"] * 900
+def test_frequent_values_with_skew(spark):
+    # One value holds a third of all rows.
+    values = ["hot"] * 3000 + [f"w{i % 700}" for i in range(6000)] + ["warm"] * 900 + [None] * 5000
     df = spark.createDataFrame([(v,) for v in values], "v string").repartition(6)
-    got = {r.v: r.n_est for r in heavy_hitters(df, "v", 2, capacity=5).collect()}
+    got = {r.v: r.n_est for r in frequent_values(df, "v", 2).collect()}
     assert got == {"hot": 3000.0, "warm": 900.0}
+    few = {r.v: r.n_est for r in frequent_values(df, "v", 2, tracked=100).collect()}
+    assert 3000 <= few["hot"] <= 3000 + 0.035 * 9900 and 900 <= few["warm"] <= 900 + 0.035 * 9900
 
 
-def test_heavy_hitters_of_even_frequencies(spark):
-    df = spark.createDataFrame([(f"w{i}",) for i in range(5000)], "v string").repartition(3)
-    assert [r.n_est for r in heavy_hitters(df, "v", 20).collect()] == [1.0] * 20
+def test_frequent_values_of_even_frequencies(spark):
+    df = spark.createDataFrame([(f"w{i}",) for i in range(50_000)], "v string").repartition(3)
+    got = frequent_values(df, "v", 20, tracked=1000).collect()
+    assert len({r.v for r in got}) == 20 and all(1 <= r.n_est <= 1 + 0.0035 * 50_000 for r in got)
+    assert frequent_values(df.limit(3), "v", 20).count() == 3
+    assert frequent_values(df.limit(0), "v", 20).count() == 0
 
 
 def test_approx_distinct_counts_empty_text(spark):

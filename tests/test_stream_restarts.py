@@ -66,6 +66,10 @@ CASES = {
 }
 
 
+# Cases whose sink receives new rows only; the others replace their whole result.
+APPENDED = {"readings", "sale_messages", "premium_scores"}
+
+
 @pytest.fixture(scope="module")
 def model(spark, data_root, tmp_path_factory):
     sales = spark.read.parquet(os.path.join(data_root, "odd", "sale_records.parquet"))
@@ -79,7 +83,12 @@ def test_restart_equals_batch(spark, data_root, scratch, model, case):
     table, start, batch_of, keys = CASES[case]
     src = os.path.join(data_root, "odd", f"{table}.parquet")
     sink = SinkSpec(checkpoint=os.path.join(scratch, "ckpt"), path=os.path.join(scratch, "out"))
-    read = (lambda: read_latest(spark, sink.path, keys)) if keys else (lambda: spark.read.parquet(sink.path))
+
+    def read():
+        if keys:
+            return read_latest(spark, sink.path, keys)
+        return spark.read.parquet(sink.path) if case in APPENDED else read_published(spark, sink.path)
+
     got = _feed_in_two_steps(spark, src, os.path.join(scratch, "feed"),
                              lambda st: start(st, sink, model), read)
     expected = batch_of(spark.read.parquet(src), model)

@@ -32,6 +32,7 @@ LABELLED_BLOCKS = """
   8 0.0 12 0.0 45 0.0 0 1 1 |  1 0.0 50 0.0 70 0.0 0 1 1 | 45 0.0  8 0.0 90 0.0 0 1 1 | 90 0.1 45 0.0  2 0.0 0 1 1
   5 0.0  3 1.0  2 1.0 0 1 1 | 45 0.0 30 0.0  3 1.0 0 1 1 | 12 0.0  1 1.0  1 0.0 0 1 1 |  4 0.0 26 0.0  6 1.0 0 1 1
   3 0.0 90 0.0  5 0.2 0 1 1 | 30 0.9 40 0.0 35 0.0 0 1 1 |  2 1.0 70 0.0 60 0.0 0 1 1 |  6 0.0  0 0.0  0 0.0 0 1 1
+  4 1.0  5 1.0  6 1.0 0 1 0 |  7 1.0 60 0.0  5 1.0 0 1 0 |  3 1.0  4 1.0 45 0.0 0 1 0 |  5 0.8  6 1.0  0 0.0 0 1 0
  35 0.0  4 0.0 60 0.0 0 0 1 | 70 0.1 35 0.0 50 0.0 0 0 1 | 50 0.0 70 0.1  3 0.7 0 0 1 | 22 0.0 50 0.0 40 0.0 0 0 1
   7 0.0 60 0.0 55 0.0 0 0 1 |  5 0.0 45 0.0 80 0.0 0 0 1 |  9 0.0  2 1.0 48 0.0 0 0 1 | 18 0.1 33 0.0 29 0.0 0 0 1
  60 0.0  5 0.0  3 1.0 0 0 1 | 80 0.0  2 1.0  0 0.0 0 0 1 | 45 0.0  0 0.0  0 0.0 0 0 1 | 95 0.1  6 1.0  5 0.4 0 0 1
@@ -48,37 +49,61 @@ _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>?""")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span "
                    "strike strong sub sup time tt u var".split())
 SPACING = frozenset("br img wbr input".split())
-# Elements that hold page furniture, and words in class, id or role that mark it.
+# Elements that hold page furniture, and what a class, id or role that marks it is about.
 FURNITURE = frozenset("nav footer aside form dialog menu".split())
 MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                   "copyright disqus footer login menu modal nav navbar navigation newsletter notice popup promo related "
                   "search share sharing sidebar signup social sponsor sponsored subscribe widget complementary contentinfo "
                   "alert dialog masthead pagination pager tags".split())
+# Endings that say how a marked part looks or where it stands: "comment-list" is about comments.
+HOLDERS = frozenset("area articles bar block body bottom box button buttons container content fixed inner item items left link "
+                    "links list main panel posts primary right secondary section small stories top wrap wrapper".split())
+# Beginnings of names that describe a whole page: "with-sidebar" is no sidebar.
+DESCRIBING = frozenset("has with without no is layout page template grid".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
-_UNMARKED = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+_UNMARKED = frozenset("html body h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base col embed hr link meta param source track".split())
 # Elements whose end tag is often left out; the next of a kind ends them.
 _OPEN_ENDED = frozenset("p li dt dd tr td th option thead tbody tfoot".split())
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+@lru_cache(maxsize=100_000)
+def _subjects(attributes: str) -> frozenset[str]:
+    """What the class names, id and role of an element are about, one word each."""
+    found = set()
+    for name in " ".join(value.strip("\"'") for value in _NAMED.findall(attributes)).lower().split():
+        parts = re.findall("[a-z]+", name)
+        while parts and parts[-1] in HOLDERS:
+            parts.pop()
+        if parts and (len(parts) == 1 or parts[0] not in DESCRIBING):
+            found.add(parts[-1])
+    return frozenset(found)
+
+
+def _furniture(name: str, attributes: str, inherited: int, in_article: bool) -> int:
+    """Whether an element is page furniture: 2 by its kind, 1 by its names, or as inherited."""
     if name in FURNITURE or name == "header" and not in_article:
-        return True
-    if not attributes or name in _UNMARKED:
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    words = re.findall("[a-z]+", " ".join(_NAMED.findall(attributes)).lower())
-    return not MARKS.isdisjoint(words)
+        return 2
+    if name in ("article", "main"):
+        if attributes and not _subjects(attributes).isdisjoint(("comment", "comments")):
+            return 2
+        # The names of a wrapper say nothing about the article in it.
+        return inherited if in_article or inherited == 2 else 0
+    if attributes and name not in _UNMARKED:
+        if _HIDDEN.search(attributes):
+            return 2
+        if not _subjects(attributes).isdisjoint(MARKS):
+            return max(inherited, 1)
+    return inherited
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """Blocks of a page in order: text, words, words in links, furniture, article."""
     page = _SILENT.sub("", page)
     blocks: list[tuple[str, int, int, bool, bool]] = []
-    stack: list[tuple[str, bool, bool]] = []
-    furniture = article = False
+    stack: list[tuple[str, int, bool]] = []
+    furniture, article = 0, False
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -86,7 +111,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         nonlocal linked
         words = entities.unescape("".join(parts)).split()
         if words:
-            blocks.append((" ".join(words), len(words), min(linked, len(words)), furniture, article))
+            blocks.append((" ".join(words), len(words), min(linked, len(words)), furniture > 0, article))
         parts.clear()
         linked = 0
 
@@ -105,7 +130,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
                 in_link = not closing
             if name != "span" or not attributes and not closing:
                 continue
-            if not closing and not _is_furniture(name, attributes, article):
+            if not closing and _furniture(name, attributes, 0, article) == 0:
                 continue
             if closing and not any(entry[0] == name for entry in stack):
                 continue
@@ -119,7 +144,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             if name in _OPEN_ENDED and stack and stack[-1][0] == name or stack and stack[-1][0] == "p":
                 _, furniture, article = stack.pop()
             stack.append((name, furniture, article))
-            furniture = furniture or _is_furniture(name, attributes, article)
+            furniture = _furniture(name, attributes, furniture, article)
             article = article or name in ("article", "main")
     parts.append(page[at:])
     close_block()

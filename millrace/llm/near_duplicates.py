@@ -35,8 +35,9 @@ BANDS = REGISTERS // BAND_REGISTERS
 BUCKET_BLOCK, TEXT_BLOCK = 1024, 512
 #: Chance that registers of two different smallest hashes agree.
 CHANCE = 1 / 1024 * 0.75
-#: An estimate may lie this many standard errors below the similarity it stands for.
-TOLERATED_ERRORS = 4.0
+#: An estimate may lie this many standard errors below the similarity it stands for,
+#: where it selects candidates, and where the full sets are at hand to decide.
+TOLERATED_ERRORS, TOLERATED_WITH_SETS = 5.0, 12.0
 
 SIGNATURE = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set_sum", T.LongType()),
                           T.StructField("set_mix", T.LongType()), T.StructField("registers", T.BinaryType())])
@@ -85,19 +86,21 @@ def _signatures(texts: Texts) -> dict[str, np.ndarray | pa.Array]:
             "set_mix": np.array(mixes, np.uint64).view(np.int64), "registers": pa.array(registers, pa.binary())}
 
 
-def _least_estimate(larger: np.ndarray, threshold: float) -> np.ndarray:
+def _least_estimate(larger: np.ndarray, threshold: float, errors: float) -> np.ndarray:
     """The lowest estimate to expect of a pair at the threshold, by the size of its larger set.
 
-    Registers sample the union of both sets without replacement.
+    Registers sample the union of both sets without replacement. Empty ones repeat
+    others, which then weigh more, and may borrow differently in both sets.
     """
     union = larger * (2 / (1 + threshold)) + 1
     used = np.minimum(REGISTERS * -np.expm1(-union / REGISTERS), union)
-    variance = threshold * (1 - threshold) / used * np.maximum(union - used, 1) / union
-    return threshold - TOLERATED_ERRORS * np.sqrt(variance) - 1 / used
+    empty = REGISTERS - used
+    sampled = np.maximum(union - used, 1) / union / used + 2 * empty / REGISTERS**2
+    return threshold - errors * np.sqrt(threshold * (1 - threshold) * sampled) - 1 / used
 
 
 def joining_pairs(sizes: np.ndarray, registers: np.ndarray, blocks: np.ndarray, threshold: float,
-                  linked: Callable[[int, int], bool] = lambda one, other: True) -> Iterator[tuple[int, int]]:
+                  linked: Callable[[int, int], bool] | None = None) -> Iterator[tuple[int, int]]:
     """Positions of similar members that connect parts of a group not connected before.
 
     A pair is considered if its estimate may reach the threshold and counts if
@@ -105,16 +108,17 @@ def joining_pairs(sizes: np.ndarray, registers: np.ndarray, blocks: np.ndarray,
     blocks are considered; the others belong to the groups of a single block.
     """
     across = blocks.min() != blocks.max()
+    errors = TOLERATED_WITH_SETS if linked else TOLERATED_ERRORS
     part = np.arange(len(sizes))
     for at in range(1, len(sizes)):
         estimate = ((registers[:at] == registers[at]).mean(axis=1) - CHANCE) / (1 - CHANCE)
         larger, smaller = np.maximum(sizes[:at], sizes[at]), np.minimum(sizes[:at], sizes[at])
-        likely = (estimate >= _least_estimate(larger, threshold)) & (smaller >= threshold * larger)
+        likely = (estimate >= _least_estimate(larger, threshold, errors)) & (smaller >= threshold * larger)
         if across:
             likely &= blocks[:at] != blocks[at]
         near = np.flatnonzero(likely)
         for one in near[np.argsort(-estimate[near])]:
-            if part[one] != part[at] and linked(one, at):
+            if part[one] != part[at] and (linked is None or linked(one, at)):
                 part[part == part[at]] = part[one]
                 yield int(one), at
 

@@ -169,7 +169,8 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, doc_id: str = "doc_id"
         if keys:
             yield from packed(keys, ids, sequence, key_type)[1]
 
-    order = F.xxhash64(docs[doc_id])
+    # Texts take part, so that rows without an id are spread and ordered too.
+    order = F.xxhash64(docs[doc_id], docs[text])
     dealt = docs.select(docs[doc_id].alias("key"), docs[text].alias("text"), order.alias("deal")).repartition("deal")
     # A fixed order within each partition makes a repeated task pack the same groups again.
     return dealt.sortWithinPartitions("deal", "key").select("key", "text").mapInArrow(run, schema)

@@ -3,16 +3,20 @@
 Every text is measured by numpy over whole slices of rows. Instead of fixed
 cutoffs, the limits of each measure come from KLL quantile sketches per
 language and source, which merge across partitions and cost a few kilobytes a
-group. Documents are then joined to the limits of their group.
+group. Documents are then joined to the quartiles of their group, and those far
+outside them go.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.llm.components import stored
 from millrace.llm.text_arrays import Texts, map_texts, mix, range_hashes, sequence_hashes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -78,43 +82,73 @@ def measure_quality(docs: DataFrame, text: str = "text", keep: list[str] | None
 
 
 #: Measures under adaptive limits, each with the distance from the group's median that is always allowed.
-ALLOWANCES = {"symbol_share": 0.03, "repeat_share": 0.3, "duplicate_line_rate": 0.1}
+ALLOWANCES = {"word_length": 0.0, "symbol_share": 0.02, "duplicate_line_rate": 0.03}
+#: Distance from median to quartile to expect of a measure before a group has many documents.
+EXPECTED_SPREAD = {"word_length": 0.3}
+#: Measures that can also be too low.
+TWO_SIDED = {"word_length"}
+#: Distances from the median to the quartile within which a text is ordinary.
 SPREADS = 4.0
-SMALL_GROUP = 200
+#: The number of documents at which a group counts as much as the wider one it belongs to.
+HALF_WEIGHT = 100
+#: Words at which chance adds as much to a text's mean word length as texts differ themselves.
+SHORT_TEXT = 200
 
 
-def _shares() -> dict[str, Column]:
-    return {"symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-            "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
+def _measures() -> dict[str, Column]:
+    return {"word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
+            "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
             "duplicate_line_rate": F.col("n_dup_lines") / F.greatest("n_words", F.lit(1))}
 
 
-def _limit(sketch: Column, allowance: float) -> Column:
-    """Median plus ``SPREADS`` distances to the upper quartile, or plus the allowance if that is more."""
-    middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-    upper = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
-    return middle + F.greatest(SPREADS * (upper - middle), F.lit(allowance))
+def _quartiles(sketch: Column | str) -> Column:
+    return F.array(*(F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.5, 0.75)))
 
 
 def adaptive_limits(measured: DataFrame, lang: str = "lang", source: str = "source", min_words: int = 20) -> DataFrame:
-    """Upper limits of every measure per language and source.
+    """Quartiles of every measure per language and source.
 
     Sketches of all documents with at least ``min_words`` words are built per
-    group and merged per language; groups of fewer than ``SMALL_GROUP``
-    documents use their language's limits. Null languages and sources form
-    groups of their own.
+    group and merged per language and over all. A group's quartiles are blended
+    with those of its language, and these with those of all documents, by
+    weights that rise smoothly with the number of documents; so does the trust in
+    how little the documents of a group differ. Null languages and
+    sources form groups of their own.
     """
-    shares = _shares()
-    groups = (measured.filter(F.col("n_words") >= min_words)
-              .groupBy(F.col(lang).alias("group_lang"), F.col(source).alias("group_source"))
-              .agg(F.count("*").alias("group_docs"),
-                   *(F.kll_sketch_agg_double(share.cast("double")).alias(name) for name, share in shares.items())))
-    languages = groups.groupBy(F.col("group_lang").alias("whole_lang")).agg(
-        *(F.kll_merge_agg_double(name).alias(f"whole_{name}") for name in shares))
-    return groups.join(languages, F.col("group_lang").eqNullSafe(F.col("whole_lang"))).select(
-        "group_lang", "group_source",
-        *(F.when(F.col("group_docs") < SMALL_GROUP, _limit(F.col(f"whole_{name}"), ALLOWANCES[name]))
-          .otherwise(_limit(F.col(name), ALLOWANCES[name])).alias(f"{name}_limit") for name in shares))
+    measures = _measures()
+    groups = stored(measured.filter(F.col("n_words") >= min_words)
+                    .groupBy(F.col(lang).alias("group_lang"), F.col(source).alias("group_source"))
+                    .agg(F.count("*").alias("docs"),
+                         *(F.kll_sketch_agg_double(value.cast("double")).alias(name) for name, value in measures.items())),
+                    "quality-sketches")
+    merged = [F.sum("docs").alias("wide_docs"), *(F.kll_merge_agg_double(name).alias(f"wide_{name}") for name in measures)]
+    languages = groups.groupBy(F.col("group_lang").alias("wide_lang")).agg(*merged)
+    # Three numbers per measure.
+    overall = groups.groupBy(F.lit("all")).agg(*merged).select(*(_quartiles(f"wide_{name}").alias(name) for name in measures)).first()
+
+    def blended(narrow: Column, wide: Column, docs: str) -> Column:
+        weight = F.col(docs) / (F.col(docs) + HALF_WEIGHT)
+        return F.zip_with(narrow, wide, lambda one, other: weight * one + (1 - weight) * other)
+
+    def limits(name: str) -> Column:
+        everywhere = F.array(*(F.lit(value) for value in (overall[name] if overall else [None] * 3))).cast("array<double>")
+        found = blended(_quartiles(name), blended(_quartiles(f"wide_{name}"), everywhere, "wide_docs"), "docs")
+        spread = EXPECTED_SPREAD.get(name, 0.0)
+        return blended(found, F.transform(F.array(F.lit(-spread), F.lit(0.0), F.lit(spread)), lambda step: found[1] + step), "docs")
+
+    return groups.join(languages, F.col("group_lang").eqNullSafe(F.col("wide_lang"))).select(
+        "group_lang", "group_source", *(limits(name).alias(f"{name}_quartiles") for name in measures))
+
+
+def _is_ordinary(name: str, value: Column) -> Column:
+    """Whether a measure lies within ``SPREADS`` quartile distances of its group's median, or within the allowance."""
+    low, middle, high = (F.col(f"{name}_quartiles")[n] for n in range(3))
+    width = F.sqrt(1 + SHORT_TEXT / F.greatest("n_words", F.lit(1))) if name == "word_length" else F.lit(1.0)
+    fits = value <= middle + F.greatest(SPREADS * width * (high - middle), F.lit(ALLOWANCES[name]))
+    if name in TWO_SIDED:
+        fits &= value >= middle - F.greatest(SPREADS * width * (middle - low), F.lit(ALLOWANCES[name]))
+    # A group without quartiles has no document long enough to pass the base rule.
+    return F.coalesce(fits, F.lit(True))
 
 
 def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
@@ -123,8 +157,8 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
 
     A document fails the base rule with fewer than ``min_words`` words or with
     more than ``max_repeat_percent`` percent of its words in repeated windows.
-    It is kept if it passes that rule and no measure lies above the limit of
-    its language and source. Null and empty texts fail. No row is dropped or
+    It is kept if it passes that rule and its word length, share of symbols and
+    rate of repeated lines are ordinary for its language and source. Null and empty texts fail. No row is dropped or
     merged; input columns named like new ones are replaced.
     """
     kept = docs.columns if keep is None else keep
@@ -132,10 +166,7 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     measured = measure_quality(docs, text, list(dict.fromkeys([*kept, lang, source])))
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
-    within = F.lit(True)
-    for name, share in _shares().items():
-        within &= share <= F.coalesce(F.col(f"{name}_limit"), F.lit(float("inf")))
-    # A group without limits has no document long enough to pass the base rule.
+    within = reduce(lambda one, other: one & other, (_is_ordinary(name, value) for name, value in _measures().items()))
     joined = measured.join(limits, measured[lang].eqNullSafe(limits["group_lang"])
                            & measured[source].eqNullSafe(limits["group_source"]), "left")
     new = [*COUNTS, "base_failed", "kept"]

@@ -17,18 +17,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.llm.components import stored
 from millrace.llm.near_duplicates import sorted_groups
 from millrace.llm.text_arrays import Texts, as_texts, mix, range_hashes
+from millrace.operators.joins import frequent_keys, join_lookup
 
 PIECE = 100
 #: Spans of one piece up to which they are sorted together; more are compared passage by passage.
 GROUP_SPANS = 400
 STRETCH = 12
+#: Low bits of a piece's hash that give way to its position: enough for texts of 2 GiB.
+POSITION_BITS = 31
+#: The column that tells rows apart, whatever their ids.
+ROW = "__row"
 
 
 def spans_of(texts: Texts, length: int) -> dict[str, np.ndarray]:
@@ -41,13 +46,13 @@ def spans_of(texts: Texts, length: int) -> dict[str, np.ndarray]:
     at = np.arange(size - PIECE + 1)
     pieces = range_hashes(sums, at, at + PIECE)
     # Ties go to the leftmost piece: the position fills the low bits.
-    least = (pieces & ~np.uint64((1 << 28) - 1)) | at.astype(np.uint64)
+    least = (pieces & ~np.uint64((1 << POSITION_BITS) - 1)) | at.astype(np.uint64)
     reach, choices = 1, length - PIECE + 1
     while reach * 2 <= choices:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
     least = np.minimum(least[:len(least) - (choices - reach)], least[choices - reach:])
-    chosen = (least & np.uint64((1 << 28) - 1)).astype(np.int64)
+    chosen = (least & np.uint64((1 << POSITION_BITS) - 1)).astype(np.int64)
     row = np.searchsorted(texts.bounds, np.arange(len(chosen)), side="right") - 1
     inside = np.arange(len(chosen)) + length <= texts.bounds[row + 1]
     change = np.ones(len(chosen), bool)
@@ -131,13 +136,13 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
 def _find_spans(source: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, _, texts in as_texts(batch.column(2), 1 << 20):
+            for low, _, texts in as_texts(batch.column(1), 1 << 20):
                 found = spans_of(texts, length)
                 rows = pa.array(found.pop("row") + low)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows),
-                                                  *map(pa.array, found.values())], names=["id", "version", *found])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), *map(pa.array, found.values())],
+                                                 names=[ROW, *found])
 
-    return source.mapInArrow(run, "id long, version int, piece long, span long, start long, windows long, ahead long")
+    return source.mapInArrow(run, f"{ROW} long, piece long, span long, start long, windows long, ahead long")
 
 
 def _cut_spans(docs: DataFrame) -> DataFrame:
@@ -227,6 +232,20 @@ def _count_passages(spans: DataFrame, length: int) -> DataFrame:
     return equal.unionByName(single.join(repeated, "whole").select("piece", "span", "low", "high"))
 
 
+def _merged(ranges: DataFrame) -> DataFrame:
+    """Ranges of every span as one list, with those that touch or overlap joined."""
+    def add(done: Column, new: Column) -> Column:
+        last = F.element_at(done, -1)
+        longer = F.struct(last["low"].alias("low"), F.greatest(last["high"], new["high"]).alias("high"))
+        return F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["high"] >= new["low"]),
+                      F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(new)))
+
+    # A span holds a few hundred passages at most, and so does its list.
+    lists = ranges.groupBy("piece", "span").agg(F.array_sort(F.collect_set(F.struct("low", "high"))).alias("ranges"))
+    none = F.array().cast("array<struct<low:bigint,high:bigint>>")
+    return lists.withColumn("ranges", F.aggregate("ranges", none, add))
+
+
 def _pack(text: str | None) -> bytes:
     raw = (text or "").encode()
     return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
@@ -249,7 +268,7 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields[:-1], T.StructField("packed", T.BinaryType())]))
 
 
-def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts anywhere else.
 
     Texts are taken as UTF-8; passages never cross documents, overlaps count,
@@ -257,39 +276,43 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept_text``, the
     remaining bytes (binary, as a cut may fall inside a character). Null and
     empty texts stay empty; a repeated row is one more place where its passages
-    occur. Ids are whole numbers and may be null or repeated; input columns
-    named like the new ones are replaced.
+    occur. Rows are told apart by a number of their own, so ids play no part;
+    input columns named like the new ones are replaced.
     """
-    source = docs.select(F.coalesce(docs[doc_id].cast("long"), F.lit(-1)).alias("id"), F.hash(docs[text]).alias("version"),
-                         docs[text].alias("text"))
+    numbered = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-texts")
+    source = numbered.select(ROW, numbered[text].alias("text"))
     spans = stored(_find_spans(source, length), "passage-spans")
-    shared = spans.groupBy("piece").agg(F.count("*").alias("n"), F.min("span").alias("one"), F.max("span").alias("other"))
-    places = stored(spans.join(shared.filter("n > 1").select("piece", (F.col("one") != F.col("other")).alias("differ")),
-                               "piece"), "shared-spans")
+    pieces = stored(spans.groupBy("piece").agg(F.count("*").alias("n"), (F.min("span") != F.max("span")).alias("differ"))
+                    .filter("n > 1"), "shared-pieces")
+    # Some pieces stand in very many texts; their spans stay where they are.
+    places = stored(join_lookup(spans, pieces, "piece", frequent_keys(pieces, "piece", "n")).filter("n > 1").drop("n"),
+                    "shared-spans")
     # Equal spans are one; those found once need a comparison with the others around their piece.
-    distinct = places.filter("differ").groupBy("piece", "span").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "version", "start", "windows", "ahead")).alias("at"))
+    distinct = stored(places.filter("differ").groupBy("piece", "span").agg(
+        F.count("*").alias("n"), F.min(F.struct(ROW, "start", "windows", "ahead")).alias("at")), "distinct-spans")
     groups = distinct.groupBy("piece").agg(F.count("*").alias("spans"))
-    cuts = distinct.join(groups, "piece").groupBy("at.id", "at.version").agg(F.collect_list(F.struct(
+    cuts = join_lookup(distinct, groups, "piece").groupBy(f"at.{ROW}").agg(F.collect_list(F.struct(
         "piece", "span", "spans", "at.ahead", F.col("at.start").alias("start"),
         (F.col("at.start") + F.col("at.windows") + length - 1).alias("end"))).alias("cuts"))
     # Lists that grow with the corpus are never broadcast to the texts.
-    texts = _packed(source).dropDuplicates(["id", "version"]).join(cuts.hint("merge"), ["id", "version"])
-    partly = stored(_compare_spans(stored(_cut_spans(texts), "span-bytes"), length), "repeated-passages")
-    whole = places.join(distinct.filter("n = 1").select("piece", "span"), ["piece", "span"], "left_anti").select(
-        "id", "version", F.col("start").alias("low"), (F.col("start") + F.col("windows") + length - 1).alias("high"))
-    edges = places.filter("differ").select("id", "version", "piece", "span", "start").join(partly, ["piece", "span"]).select(
-        "id", "version", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") + length - 1).alias("high"))
-    removed = whole.unionByName(edges).groupBy("id", "version").agg(
-        F.collect_set(F.struct("low", "high")).alias("removed"))
+    texts = _packed(source).join(cuts.hint("merge"), ROW)
+    partly = _merged(stored(_compare_spans(stored(_cut_spans(texts), "span-bytes"), length), "repeated-passages"))
+    repeated = stored(distinct.select("piece", "span", "n").join(partly, ["piece", "span"], "left")
+                      .filter("n > 1 OR ranges IS NOT NULL"), "repeated-spans")
+    found = join_lookup(places.filter("differ"), repeated, ["piece", "span"], frequent_keys(repeated, ["piece", "span"], "n"))
+    whole = F.array(F.struct(F.col("start").alias("low"), (F.col("start") + F.col("windows") + length - 1).alias("high")))
+    edges = F.transform("ranges", lambda r: F.struct((F.col("start") + r["low"]).alias("low"),
+                                                     (F.col("start") + r["high"] + length - 1).alias("high")))
+    removed = (places.filter("NOT differ").select(ROW, whole.alias("removed"))
+               .unionByName(found.filter("n IS NOT NULL").select(ROW, F.when(F.col("n") > 1, whole).otherwise(edges).alias("removed")))
+               .groupBy(ROW).agg(F.flatten(F.collect_list("removed")).alias("removed")))
 
     new = T.StructType([T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
                        + [T.StructField("kept_text", T.BinaryType())])
     kept = [name for name in docs.columns if name not in (text, *new.fieldNames())]
-    named = [docs[name].alias(f"c{n}") for n, name in enumerate(kept)]
-    carried = _packed(docs.select(F.coalesce(docs[doc_id].cast("long"), F.lit(-1)).alias("id"),
-                                  F.hash(docs[text]).alias("version"), *named, docs[text].alias("text")))
-    joined = carried.join(removed.hint("merge"), ["id", "version"], "left")
+    named = [numbered[name].alias(f"c{n}") for n, name in enumerate(kept)]
+    carried = _packed(numbered.select(ROW, *named, numbered[text].alias("text")))
+    joined = carried.join(removed.hint("merge"), ROW, "left")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,8 +3,10 @@
 import collections
 import random
 import re
+from html.parser import HTMLParser
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -197,6 +199,11 @@ def test_network_learns_from_every_training_text(spark, monkeypatch):
     assert sum(learned) == 2500 * 4
 
 
+def made_up(seed, words):
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choice("abcdefgh") for _ in range(chance.randint(3, 8))) for _ in range(words))
+
+
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>"</script></head><body><nav><a href=/>Home</a></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>Real &amp; title</h1><p>First <b>bold</b>&nbsp;part<br>goes on.
 <p>Second one.</p><div class="ad">Buy now</div><section id=comments><p>I liked it</p></section></article>
@@ -211,6 +218,88 @@ def test_main_text_of_pages(spark):
     assert got[1].n_chars == len(got[1].text)
 
 
+PARAGRAPHS = "<p>" + "It rained for hours and nobody went out. " * 6 + "</p><p>" + "Then people began to clean up. " * 7 + "</p>"
+
+
+@pytest.mark.parametrize("names", ["layout with-sidebar", "page has-banner", "search-result-page", "post tags-travel", "sidebar"])
+def test_names_of_wrappers_do_not_hide_an_article(names):
+    page = f'<div class="{names}"><article><h1>Rain</h1>{PARAGRAPHS}<div class="share-buttons">Tell all your friends</div></article></div>'
+    blocks = main_text.main_text(page, main_text.block_tree()).split("\n")
+    assert len(blocks) == 3 and blocks[0] == "Rain"
+
+
+def test_word_counts_and_links_decide_where_nothing_is_marked():
+    """A page without article markup, and a list of links inside an article."""
+    tree = main_text.block_tree()
+    plain = f"<div><a>Home</a></div><div><a>News</a></div><h1>A storm came over the city</h1>{PARAGRAPHS}<div><a>Imprint</a> <a>Terms</a></div>"
+    blocks = main_text.main_text(plain, tree).split("\n")
+    assert len(blocks) == 3 and blocks[0] == "A storm came over the city"
+    listed = f"<article>{PARAGRAPHS}<ul><li><a>More about rain</a><li><a>More about wind</a><li><a>More</a></ul></article>"
+    assert len(main_text.main_text(listed, tree).split("\n")) == 2
+
+
+def test_pages_equal_the_text_of_their_article(data_root):
+    """The generated pages hold one article each, whose blocks an HTML parser finds."""
+    class Blocks(HTMLParser):
+        def __init__(self):
+            super().__init__()
+            self.blocks = [[]]
+
+        def handle_starttag(self, tag, attrs):
+            if tag in ("p", "h1", "h2", "h3", "ul", "li", "div", "blockquote"):
+                self.blocks.append([])
+            elif tag == "br":
+                self.blocks[-1].append(" ")
+
+        def handle_endtag(self, tag):
+            self.handle_starttag(tag if tag != "br" else "", None)
+
+        def handle_data(self, data):
+            self.blocks[-1].append(data)
+
+    for page in pq.read_table(f"{data_root}/sf0.01/pages.parquet")["html"].to_pylist():
+        parser = Blocks()
+        parser.feed(page[page.index("<article>"):page.index("</article>")])
+        parser.close()
+        expected = [" ".join("".join(block).split()) for block in parser.blocks]
+        assert main_text.main_text(page, main_text.block_tree()) == "\n".join(filter(None, expected))
+
+
+def test_pairs_at_the_limit_are_never_skipped():
+    """Sets that share exactly three quarters of their union, of many sizes."""
+    random_ = np.random.default_rng(5)
+    for union in (16, 24, 48, 100, 400):
+        for _ in range(600):
+            hashes = random_.integers(0, 2**64, union, dtype=np.uint64)
+            common, own = union * 3 // 4, union // 8
+            sets = [np.sort(hashes[:common + own]), np.sort(np.concatenate([hashes[:common], hashes[common + own:]]))]
+            found = near_duplicates.joining_pairs(np.array([len(s) for s in sets]), np.array([near_duplicates.registers_of(s) for s in sets]),
+                                                  np.zeros(2), 0.75)
+            assert list(found) == [(0, 1)]
+
+
+def test_rows_without_ids_keep_their_own_text(spark):
+    """Only the two rows that share a passage lose it."""
+    shared = made_up("shared", 90)
+    texts = [f"{made_up('a', 80)} {shared}", f"{made_up('b', 80)} {shared}", made_up("c", 200), None, made_up("d", 10)]
+    docs = spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string")
+    got = sorted((r.n_bytes, r.n_removed >= 400) for r in repeated_passages.remove_repeated_passages(docs).collect())
+    assert got == sorted((len(text or ""), n < 2) for n, text in enumerate(texts))
+
+
+def test_one_text_is_judged_by_the_standards_of_its_source(spark):
+    """Two made-up sources: one writes short words, the other long ones."""
+    def text(seed, length):
+        chance = random.Random(seed)
+        return " ".join("x" * chance.randint(length - 1, length + 1) + str(chance.randrange(10_000)) for _ in range(80))
+
+    rows = [(n, text(n, 3 if n % 2 else 12), "en", "short" if n % 2 else "long") for n in range(600)]
+    rows += [(1000, text(1000, 12), "en", "short"), (1001, text(1000, 12), "en", "long")]
+    got = by_id(quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert (got[1000].kept, got[1001].kept) == (False, True)
+    assert sum(row.kept for row in got.values()) >= 595
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     path = tokenizer_path("word_bpe_49k.json")

@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component``. Alternating star contractions need a number of passes that
     grows with the logarithm of the graph's size; every pass is a written table.
     """
-    state, before = edges.select("a", "b").filter("a <> b").distinct(), None
+    # Each pass reads its edges several times, so finding them must not be repeated.
+    state, before = stored(edges.select("a", "b").filter("a <> b").distinct(), "edges"), None
     while True:
         state = stored(_small_star(_large_star(state)), "components")
         now = state.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()

@@ -37,7 +37,7 @@ BUCKET_BLOCK, TEXT_BLOCK = 1024, 512
 CHANCE = 1 / 1024 * 0.75
 #: An estimate may lie this many standard errors below the similarity it stands for,
 #: where it selects candidates, and where the full sets are at hand to decide.
-TOLERATED_ERRORS, TOLERATED_WITH_SETS = 5.0, 12.0
+TOLERATED_ERRORS, TOLERATED_WITH_SETS = 5.0, 7.0
 
 SIGNATURE = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set_sum", T.LongType()),
                           T.StructField("set_mix", T.LongType()), T.StructField("registers", T.BinaryType())])

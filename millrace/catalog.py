@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.plans import anagrams, licences, logs, premium, sale_messages, sales, telemetry, words
 from millrace.session import table_path, work_path
-from millrace.sinks.files import read_single_csv, write_single_csv
+from millrace.sinks.files import read_single_csv, write_single_csv, write_with_quarantine
 from millrace.sinks.versions import read_published
 from millrace.sources.files import read_table
 from millrace.sources.schemas import save_schema
@@ -124,6 +124,10 @@ def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.document_keywords(*_prose(spark, tables_dir))
 
 
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.word_collocations(*_prose(spark, tables_dir))
+
+
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.vocabulary_size(*_prose(spark, tables_dir))
 
@@ -230,6 +234,12 @@ def licence_export_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift
 
 
+def licence_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{work_path(spark, 'licence-register')}/licences"
+    write_with_quarantine(licences.licence_register(_t(spark, tables_dir, "licence_lines")), path, "register")
+    return spark.read.parquet(path).drop("part")
+
+
 def federation_totals_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "federation-totals-csv")
     totals = licences.federation_totals(_records(spark, tables_dir))
@@ -273,7 +283,7 @@ def duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{work_path(spark, 'sales-ledger')}/sales"
-    sales.write_ledger(sales.sales_ledger(_sales(spark, tables_dir)), path)
+    write_with_quarantine(sales.sales_ledger(_sales(spark, tables_dir)), path, "ledger")
     return spark.read.parquet(path).drop("part")
 
 
@@ -456,3 +466,14 @@ def seller_revenue_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_bounded([stream_jobs.stream_seller_revenue(
         _replay(spark, tables_dir, "sale_feed"), _sales(spark, tables_dir), sink, AVAILABLE_NOW)])
     return read_published(spark, sink.path)
+
+
+def sales_feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sale_messages.sales_feed_reconciliation(_sale_feed(spark, tables_dir), _sales(spark, tables_dir))
+
+
+def premium_feed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sink = _sink(spark, "premium-feed-drift")
+    run_bounded([stream_jobs.stream_premium_drift(
+        _replay(spark, tables_dir, "sale_feed"), _sales(spark, tables_dir), sink, AVAILABLE_NOW)])
+    return read_published(spark, sink.path)

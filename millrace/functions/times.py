@@ -18,3 +18,9 @@ def utc_hour(c: Column | str) -> Column:
     """Start of the UTC hour of a time, whatever the session's time zone."""
     seconds = F.unix_seconds(F.col(c) if isinstance(c, str) else c)
     return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
+def utc_day(c: Column | str) -> Column:
+    """UTC date of a time, whatever the session's time zone."""
+    seconds = F.unix_seconds(F.col(c) if isinstance(c, str) else c)
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))

@@ -10,14 +10,17 @@ JOBS = {
     "log-errors": batch.log_errors,
     "log-error-lines": batch.log_error_lines,
     "word-count": batch.word_count,
+    "word-pairs": batch.word_pairs,
     "anagrams": batch.anagrams,
     "licence-records": batch.licence_records,
     "licence-totals-by-code": batch.licence_totals_by_code,
     "federation-totals": batch.federation_totals,
     "licence-distribution": batch.licence_distribution,
+    "licence-register": batch.licence_register,
     "licence-drift": batch.licence_drift,
     "licence-table": batch.licence_table,
     "seller-revenue": batch.seller_revenue,
+    "reconcile-sales": batch.reconcile_sales,
     "train-premium": batch.train_premium,
     "score-premium": batch.score_premium,
     "evaluate-premium": batch.evaluate_premium,
@@ -34,6 +37,7 @@ JOBS = {
     "stream-scooter-status": streams.scooter_status,
     "stream-low-battery-alerts": streams.low_battery_alerts,
     "stream-seller-revenue": streams.seller_revenue,
+    "stream-premium-drift": streams.premium_drift,
 }
 
 

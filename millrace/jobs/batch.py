@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.common import LOG, base_parser, key_values, log_rows, session
 from millrace.plans import anagrams as anagram_plans
-from millrace.plans import licences, logs, premium, sales, words
-from millrace.sinks.files import write_collection, write_lines, write_table
+from millrace.plans import licences, logs, premium, sale_messages, sales, words
+from millrace.sinks.files import write_collection, write_lines, write_table, write_with_quarantine
 from millrace.sources.files import read_csv_inferred, read_csv_typed, read_lines
 from millrace.sources.schemas import load_schema, save_schema, schema_changes
 
@@ -69,6 +69,19 @@ def word_count(argv):
     write_lines(freqs, args.output, order=[F.col("n").desc(), F.col("word")])
 
 
+def word_pairs(argv):
+    """Recurring pairs of neighbouring words with their lift over chance."""
+    def extra(p):
+        p.add_argument("--stop-words", required=True, help="file of one-line JSON arrays")
+        p.add_argument("--stop-words-format", default="text")
+        p.add_argument("--min-count", type=int, default=5)
+    args = _io("Recurring word pairs", extra).parse_args(argv)
+    spark = session(args, "word-pairs")
+    stops = spark.read.format(args.stop_words_format).load(args.stop_words)
+    write_table(words.word_collocations(read_lines(spark, args.input, args.input_format, numbered=False), stops, args.min_count),
+                args.output)
+
+
 def anagrams(argv):
     """Anagram classes of a word list: first 200 logged, all written in order."""
     args = _io("Anagram classes").parse_args(argv)
@@ -106,6 +119,13 @@ def federation_totals(argv):
     _write_collection(licences.federation_totals(records), args)
 
 
+def licence_register(argv):
+    """Distinct licences with recovered totals in part=register, unusable lines in part=quarantine of a new folder."""
+    args = _io("Licence register").parse_args(argv)
+    spark = session(args, "licence-register")
+    write_with_quarantine(licences.licence_register(read_lines(spark, args.input, args.input_format)), args.output, "register")
+
+
 def licence_drift(argv):
     """Compare the columns of every licence export in a file with those first seen."""
     args = _io("Changed columns of licence exports", lambda p: p.add_argument(
@@ -160,6 +180,16 @@ def seller_revenue(argv):
     _write_collection(sales.seller_revenue(sales_df), args)
 
 
+def reconcile_sales(argv):
+    """Live sale messages against landed sales, per seller and day."""
+    def extra(p):
+        p.add_argument("--feed", required=True, help="Parquet table of stored sale messages")
+        _schema_arg(p, "transaction_id long, seller_id long, seller_name string, amount string, sale_date date")
+    args = _io("Live against landed sales", extra).parse_args(argv)
+    spark = session(args, "reconcile-sales")
+    write_table(sale_messages.sales_feed_reconciliation(spark.read.parquet(args.feed), _read_sales(spark, args)), args.output)
+
+
 def _schema_arg(parser, default="transaction_id long, seller_name string, amount string, sale_date date"):
     parser.add_argument("--schema", default=default,
                         help="columns of a CSV input with a header, in order")
@@ -211,6 +241,6 @@ def evaluate_premium(argv):
     log_rows("sales, right predictions, hit rate", premium.hit_rate(spark.read.parquet(args.output)))
 
 
-__all__ = ["anagrams", "evaluate_premium", "federation_totals", "licence_distribution", "licence_drift", "licence_records", "licence_table",
-           "licence_totals_by_code", "log_error_lines", "log_errors", "score_premium",
-           "seller_revenue", "train_premium", "word_count"]
+__all__ = ["anagrams", "evaluate_premium", "federation_totals", "licence_distribution", "licence_drift", "licence_records",
+           "licence_register", "licence_table", "licence_totals_by_code", "log_error_lines", "log_errors", "reconcile_sales",
+           "score_premium", "seller_revenue", "train_premium", "word_count", "word_pairs"]

@@ -135,6 +135,16 @@ def low_battery_alerts(argv):
     _run(args, stream_jobs.stream_low_battery_alerts(_source(spark, args), _sink(args), trigger_of(args)))
 
 
+def premium_drift(argv):
+    """Daily distance of live sales from the table that the premium model was trained on."""
+    parser = _parser("Drift of live sales from the training sales")
+    parser.add_argument("--sales", required=True, help="Parquet table of the training sales")
+    args = parser.parse_args(argv)
+    spark = session(args, "stream-premium-drift")
+    _run(args, stream_jobs.stream_premium_drift(_source(spark, args), spark.read.parquet(args.sales),
+                                                _sink(args), trigger_of(args)))
+
+
 def seller_revenue(argv):
     """Running revenue per seller, indexed by a table of recorded sales."""
     parser = _parser("Running revenue per seller")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from millrace.session import work_path
+from millrace.session import stored, work_path
 
 # monotonically_increasing_id() keeps the row's position within its
 # partition in the low 33 bits and the partition index above them.
@@ -76,3 +76,25 @@ def consecutive_index(df: DataFrame, order: Sequence[Column], out: str = "index"
     return (tagged.withColumn("_part", part)
             .join(F.broadcast(offsets), "_part")
             .select(*df.columns, (F.col("_offset") + pos).alias(out)))
+
+
+def values_at(counts: DataFrame, value: str, n: str, places: Sequence[int], slice_rows: int = 1 << 16) -> list:
+    """The values at the given places, from 1, when every ``value`` stands ``n`` times in ascending order.
+
+    Exact quantiles of any amount of data: ``counts`` has one row per distinct
+    value, which are numbered without gathering them and then added up in
+    slices. Only the values asked for reach the driver.
+    """
+    if not places:
+        return []
+    numbered = stored(consecutive_index(counts.select(value, n), [F.col(value)], out="_at")
+                      .withColumn("_slice", F.floor(F.col("_at") / slice_rows)), "numbered-values")
+    # One row per slice.
+    slices = numbered.groupBy("_slice").agg(F.sum(n).alias("_size")).select(
+        "_slice", (F.sum("_size").over(Window.orderBy("_slice")) - F.col("_size")).alias("_before"))
+    upto = F.col("_before") + F.sum(n).over(Window.partitionBy("_slice").orderBy("_at"))
+    here = F.filter(F.array(*[F.lit(place).cast("long") for place in sorted(set(places))]),
+                    lambda place: (place <= F.col("_upto")) & (place > F.col("_upto") - F.col(n)))
+    found = numbered.join(slices, "_slice").withColumn("_upto", upto).select(value, F.explode(here).alias("_place"))
+    at = {row["_place"]: row[value] for row in found.collect()}
+    return [at[place] for place in places]

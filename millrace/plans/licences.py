@@ -9,10 +9,13 @@ so ``007`` keeps its zeros) and total 17 (digits only, else null).
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from millrace.functions.numbers import DECIMAL_TEXT, parse_digits_long
-from millrace.functions.records import parse_delimited, split_quoted, strip_trailing_cr
+from millrace.functions.records import count_fields, parse_delimited, split_quoted, strip_trailing_cr
 from millrace.operators.aggregates import sql_over_views, sum_with_label
 from millrace.operators.filters import drop_header, first_line
 from millrace.operators.ordering import top_k
@@ -120,6 +123,29 @@ def region_licence_totals(lines: DataFrame) -> DataFrame:
 BAND_FIELDS = range(9, 17)
 
 
+def licence_register(lines: DataFrame, order: str = "line_id") -> DataFrame:
+    """One row per distinct licence line: line_id (its first), n_copies, commune_code, departement,
+    code, federation, total, problem.
+
+    A missing total is recovered from the eight age and sex bands if all hold a
+    count. ``problem`` is 'fields' for a truncated line, 'total' without any total,
+    'bands' if the bands add up to another total, else null. Counts have at most 18 digits.
+    """
+    rows = (drop_header(lines, "value", order).groupBy(strip_trailing_cr("value").alias("line"))
+            .agg(F.min(order).alias("line_id"), F.count(F.lit(1)).alias("n_copies")))
+    record = F.col("record")
+    counts = [F.when(record[f"f{i}"].rlike("^[0-9]{1,18}\\z"), record[f"f{i}"].try_cast("long")) for i in (*BAND_FIELDS, FIELDS["total"])]
+    texts = {"commune_code": 0, **{name: FIELDS[name] for name in ("departement", "code", "federation")}}
+    parsed = (rows.select("line_id", "n_copies", count_fields("line").alias("n_fields"), parse_delimited("line", HEADER_WIDTH).alias("record"))
+              .select("line_id", "n_copies", "n_fields", *[F.nullif(record[f"f{i}"], F.lit("")).alias(name) for name, i in texts.items()],
+                      # Null as soon as one band is.
+                      reduce(operator.add, counts[:-1]).alias("bands"), counts[-1].alias("stated")))
+    total = F.coalesce("stated", "bands")
+    problem = (F.when(F.col("n_fields") < HEADER_WIDTH, "fields").when(total.isNull(), "total")
+               .when(F.col("bands") != total, "bands"))
+    return parsed.select("line_id", "n_copies", *texts, total.alias("total"), problem.alias("problem"))
+
+
 def federation_age_band_totals(lines: DataFrame, order: str = "line_id") -> DataFrame:
     """Licences per federation and age/sex band: federation, band, total.
 
@@ -369,3 +395,25 @@ SELECT export, position::INTEGER AS position, column_name, data_type, expected_t
        coalesce(n - CASE expected_type WHEN 'integer' THEN integer WHEN 'long' THEN long WHEN 'double' THEN double ELSE n END, 0)::BIGINT AS n_misfits
 FROM header LEFT JOIN found USING (export, position) LEFT JOIN expected USING (position)
 """
+
+LICENCE_REGISTER_SQL = r"""
+WITH lines AS (
+  SELECT regexp_replace(value, '\r$', '') AS line, min(line_id) AS line_id, count(*)::BIGINT AS n_copies FROM licence_lines
+  WHERE value <> (SELECT arg_min(value, line_id) FROM licence_lines) GROUP BY 1
+),
+records AS (
+  SELECT line_id, n_copies, list_transform(regexp_extract_all(line || ';', '("(?:[^"]|"")*"|[^;]*);', 1),
+           lambda x: nullif(CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END, '')) AS f
+  FROM lines
+),
+counted AS (
+  SELECT *, list_transform(f[10:18], lambda x: CASE WHEN regexp_full_match(x, '[0-9]{1,18}') THEN x::BIGINT END) AS c FROM records
+),
+totals AS (
+  SELECT *, CASE WHEN len(list_filter(c[:8], lambda x: x IS NOT NULL)) = 8 THEN list_sum(c[:8])::BIGINT END AS bands, c[9] AS stated
+  FROM counted
+)
+SELECT line_id, n_copies, f[1] AS commune_code, f[3] AS departement, f[8] AS code, f[9] AS federation, coalesce(stated, bands) AS total,
+       CASE WHEN len(f) < 18 THEN 'fields' WHEN coalesce(stated, bands) IS NULL THEN 'total' WHEN bands <> stated THEN 'bands' END AS problem
+FROM totals
+"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from millrace.functions.numbers import DECIMAL_TEXT, parse_decimal_exact
 from millrace.functions.records import decode_payload
-from millrace.functions.text import space_pieces
+from millrace.functions.text import lower_case, space_pieces, strip_whitespace
+from millrace.functions.times import utc_day
 from millrace.operators.parsing import keep_parsed, parse_records, rejected_parsed
 from millrace.plans.premium import training_rows, with_seller_index
 from millrace.plans.sales import name_index
@@ -54,6 +55,39 @@ def seller_revenue_running(feed: DataFrame) -> DataFrame:
                                            F.sum(parse_decimal_exact("amount")).cast("double").alias("revenue"))
 
 
+def readable_messages(feed: DataFrame) -> DataFrame:
+    """Sales with a readable amount: day (UTC), seller_name, amount as text. Works on streams."""
+    parsed = parse_records(feed, MESSAGE_SEP, MESSAGE_FIELDS, keep=("timestamp",))
+    return (parsed.filter((F.col("n_fields") >= 2) & F.col("amount").rlike(DECIMAL_TEXT))
+            .select(utc_day("timestamp").alias("day"), "seller_name", "amount"))
+
+
+def sales_feed_reconciliation(feed: DataFrame, sales: DataFrame) -> DataFrame:
+    """Live against landed sales per seller and day: seller_name, day, n_live, n_landed, n_matched,
+    live_revenue, landed_revenue.
+
+    Sales match one to one when seller, day and amount agree; names are compared
+    in lower case without outer white space. Resent messages count again, while
+    equal landed rows are one sale. Days that only one side has are reported too,
+    and missing names or days form groups of their own.
+    """
+    landed = (sales.filter(F.col("amount").rlike(DECIMAL_TEXT))
+              .select("transaction_id", "seller_id", "seller_name", "amount", "sale_date").distinct()
+              .select(F.col("sale_date").alias("day"), "seller_name", "amount"))
+    both = (readable_messages(feed).withColumn("live", F.lit(1)).unionByName(landed.withColumn("live", F.lit(0)))
+            .select(strip_whitespace(lower_case("seller_name")).alias("seller_name"), "day",
+                    F.col("amount").try_cast("decimal(38,2)").alias("amount"), "live"))
+    # Equal sales are counted first, so a busy seller's rows collapse before they are shuffled.
+    equal = (both.groupBy("seller_name", "day", "amount")
+             .agg(F.sum("live").alias("n_live"), F.sum(1 - F.col("live")).alias("n_landed"),
+                  F.sum(F.when(F.col("live") == 1, F.col("amount"))).alias("live_revenue"),
+                  F.sum(F.when(F.col("live") == 0, F.col("amount"))).alias("landed_revenue")))
+    return equal.groupBy("seller_name", "day").agg(
+        F.sum("n_live").alias("n_live"), F.sum("n_landed").alias("n_landed"),
+        F.sum(F.least("n_live", "n_landed")).alias("n_matched"),
+        *[F.coalesce(F.sum(side).cast("double"), F.lit(0.0)).alias(side) for side in ("live_revenue", "landed_revenue")])
+
+
 def feed_seller_index(sales: DataFrame, feed: DataFrame) -> DataFrame:
     """Seller names of kept messages mapped to the training index (K when unseen):
     partition, offset, seller_name, seller_index."""
@@ -127,3 +161,23 @@ totals AS (
 SELECT t.seller_name, coalesce(i, (SELECT count(*) FROM listed)::DOUBLE) AS seller_index, n_sales, revenue
 FROM totals t LEFT JOIN listed ON t.seller_name = listed.seller_name
 """
+
+# Also reads a view ``sale_records``.
+SALES_FEED_RECONCILIATION_SQL = """
+WITH messages AS (SELECT string_split(decode(value), ', ') AS p, "timestamp" AS t FROM sale_feed),
+sales AS (
+  SELECT p[1] AS name, DATE '1970-01-01' + floor(epoch(t) / 86400)::INTEGER AS day, p[2] AS amount, 1 AS live FROM messages
+  UNION ALL
+  SELECT seller_name, sale_date, amount, 0
+  FROM (SELECT DISTINCT transaction_id, seller_id, seller_name, amount, sale_date FROM sale_records)
+),
+equal AS (
+  SELECT regexp_replace(lower(name), '^[\\s\\x{85}\\x{a0}\\x{3000}]+|[\\s\\x{85}\\x{a0}\\x{3000}]+$', '', 'g') AS seller_name, day,
+         round(CAST(amount AS DECIMAL(38,18)), 2) AS cents, sum(live) AS n_live, sum(1 - live) AS n_landed
+  FROM sales WHERE regexp_full_match(amount, '-?[0-9]+(\\.[0-9]+)?') GROUP BY ALL
+)
+SELECT seller_name, day, sum(n_live)::BIGINT AS n_live, sum(n_landed)::BIGINT AS n_landed,
+       sum(least(n_live, n_landed))::BIGINT AS n_matched, sum(cents::DECIMAL(20,2) * n_live::INTEGER)::DOUBLE AS live_revenue,
+       sum(cents::DECIMAL(20,2) * n_landed::INTEGER)::DOUBLE AS landed_revenue
+FROM equal GROUP BY seller_name, day
+"""

@@ -125,12 +125,6 @@ def sales_ledger(sales: DataFrame) -> DataFrame:
         "n_copies", problem.alias("problem"))
 
 
-def write_ledger(ledger: DataFrame, path: str) -> None:
-    """Write usable sales to ``path/part=ledger`` and the others to ``path/part=quarantine``, in one pass."""
-    part = F.when(F.col("problem").isNull(), "ledger").otherwise("quarantine")
-    ledger.withColumn("part", part).write.partitionBy("part").parquet(path)
-
-
 def split_by_date(sales: DataFrame, first_day: str | datetime.date) -> tuple[DataFrame, DataFrame]:
     """Sales before ``first_day``, undated ones included, and sales from that day on."""
     later = F.coalesce(F.col("sale_date") >= F.lit(first_day).cast("date"), F.lit(False))

@@ -9,7 +9,7 @@ not lower-cased, so an upper-case entry never matches).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from millrace.functions.text import json_string_array, lower_case, space_pieces, strip_whitespace
 from millrace.operators.aggregates import count_by
@@ -31,9 +31,13 @@ def clean_tokens(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     each strip runs once (a filter after the explode would be evaluated
     before the projection and strip every piece twice).
     """
-    pieces = F.split(lower_case("value"), " ", -1)
-    stripped = F.filter(F.transform(pieces, strip_whitespace), lambda w: F.length(w) > 0)
-    return lines.select(*keep, F.explode(stripped).alias("word"))
+    return lines.select(*keep, F.explode(line_words("value")).alias("word"))
+
+
+def line_words(value: str) -> Column:
+    """The cleaned words of one line, in order."""
+    pieces = F.split(lower_case(value), " ", -1)
+    return F.filter(F.transform(pieces, strip_whitespace), lambda w: F.length(w) > 0)
 
 
 def raw_tokens(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -90,6 +94,32 @@ def document_word_counts(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     return exclude_values(counts, stop_word_list(stop_words), "word").select("doc_id", "word", "n")
 
 
+def word_collocations(lines: DataFrame, stop_words: DataFrame, min_count: int = 5) -> DataFrame:
+    """Pairs of neighbouring words that recur, with their lift over chance: first_word, second_word, n, lift.
+
+    Neighbours stand next to each other in one line, and neither is a stop word.
+    lift = n * N / (a * b): of N pairs in all, a begin with the first word and b
+    end with the second; names and set phrases reach high values. Pairs are
+    counted before stop words are removed, so text is shuffled as counts only.
+    """
+    words = lines.select(line_words("value").alias("words"))
+    neighbours = F.zip_with("words", F.slice("words", 2, F.size("words")),
+                            lambda first, second: F.struct(first.alias("first_word"), second.alias("second_word")))
+    counts = count_by(words.select(F.inline(neighbours)).filter("second_word IS NOT NULL"), ["first_word", "second_word"])
+    stops = stop_word_list(stop_words)
+    for side in ("first_word", "second_word"):
+        counts = exclude_values(counts, stops.withColumnRenamed("word", side), side)
+    counts = stored(counts, "word-pairs")
+    pairs = counts.filter(F.col("n") >= min_count)
+    for side in ("first_word", "second_word"):
+        total = f"n_{side}"
+        totals = stored(counts.groupBy(side).agg(F.sum("n").alias(total)), "word-pair-totals")
+        pairs = join_lookup(pairs, totals, side, frequent_keys(totals, side, total))
+    all_pairs = counts.agg(F.sum("n").cast("double")).scalar()
+    lift = F.col("n") * all_pairs / (F.col("n_first_word").cast("double") * F.col("n_second_word"))
+    return pairs.select("first_word", "second_word", "n", lift.alias("lift"))
+
+
 def vocabulary_size(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Distinct words and total words after cleaning: n_words, n_tokens."""
     return word_counts(lines, stop_words).agg(
@@ -198,3 +228,22 @@ scored AS (
 SELECT doc_id, (row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word))::INTEGER AS rank, word, n, score
 FROM scored QUALIFY rank <= 5
 """
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH lines AS (
+  SELECT list_filter(list_transform(string_split({_DUCK_LOWER}, ' '),
+                                    lambda w: regexp_replace(w, '^{_DUCK_WS}+|{_DUCK_WS}+$', '', 'g')),
+                     lambda w: length(w) > 0) AS w
+  FROM prose_lines
+),
+stops AS (SELECT unnest(CAST(json(value) AS VARCHAR[])) AS word FROM stop_words),
+pairs AS (SELECT unnest(w[:-2]) AS first_word, unnest(w[2:]) AS second_word FROM lines WHERE len(w) > 1),
+counts AS (
+  SELECT first_word, second_word, count(*)::BIGINT AS n FROM pairs
+  WHERE first_word NOT IN (SELECT word FROM stops) AND second_word NOT IN (SELECT word FROM stops) GROUP BY ALL
+)
+SELECT first_word, second_word, n,
+       n * (SELECT sum(n) FROM counts)::DOUBLE / (sum(n) OVER (PARTITION BY first_word)::DOUBLE
+                                                  * sum(n) OVER (PARTITION BY second_word)::DOUBLE) AS lift
+FROM counts QUALIFY n >= 5
+"""

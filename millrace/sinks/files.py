@@ -70,6 +70,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "p
     writer.save(path)
 
 
+def write_with_quarantine(df: DataFrame, path: str, kept: str, problem: str = "problem") -> None:
+    """Write rows without a ``problem`` to ``path/part=<kept>`` and the others to ``path/part=quarantine``, in one pass."""
+    part = F.when(F.col(problem).isNull(), kept).otherwise("quarantine")
+    df.withColumn("part", part).write.partitionBy("part").parquet(path)
+
+
 def write_collection(df: DataFrame, fmt: str = "mongodb", options: Mapping[str, str] | None = None,
                      mode: str = "overwrite", path: str | None = None) -> None:
     """Replace (or append to) a document collection with a batch result.

@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.plans import logs, premium, sale_messages, telemetry
+from millrace.plans import drift, logs, premium, sale_messages, telemetry
 from millrace.plans.sales import name_index
 from millrace.streaming.sinks import SinkSpec, start_append, start_fan_out, start_snapshot, start_updates
 
@@ -114,3 +114,9 @@ def stream_seller_revenue(feed: DataFrame, sales: DataFrame, sink: SinkSpec, tri
         sale_messages.seller_revenue_running(feed), _keyed(sink, "seller_name"), trigger=trigger,
         shape=lambda totals: premium.with_seller_index(totals, index).select(
             "seller_name", "seller_index", "n_sales", "revenue"))
+
+
+def stream_premium_drift(feed: DataFrame, sales: DataFrame, sink: SinkSpec, trigger: Trigger = None) -> StreamingQuery:
+    """Daily distance of live sales from the ``sales`` that the premium-sale model was trained on."""
+    profile = drift.training_profile(sales)
+    return start_snapshot(drift.premium_feed_drift(feed, profile), _keyed(sink, "day"), trigger=trigger)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from millrace import catalog
-from millrace.plans import anagrams, licences, logs, sale_messages, sales, telemetry, words
+from millrace.plans import anagrams, drift, licences, logs, sale_messages, sales, telemetry, words
 
 from tests.helpers import duck, rows_of, same_rows
 
@@ -74,6 +74,10 @@ PAIRS = [
     (catalog.log_error_followers, logs.LOG_ERROR_FOLLOWERS_SQL),
     (catalog.scooter_silences, telemetry.SCOOTER_SILENCES_SQL),
     (catalog.scooter_charge_schedule, telemetry.SCOOTER_CHARGE_SCHEDULE_SQL),
+    (catalog.sales_feed_reconciliation, sale_messages.SALES_FEED_RECONCILIATION_SQL),
+    (catalog.premium_feed_drift, drift.PREMIUM_FEED_DRIFT_SQL),
+    (catalog.licence_register, licences.LICENCE_REGISTER_SQL),
+    (catalog.word_collocations, words.WORD_COLLOCATIONS_SQL),
 ]
 
 # Results whose row order is part of the answer.

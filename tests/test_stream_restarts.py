@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.plans import logs, premium, sale_messages, telemetry
+from millrace.plans import drift, logs, premium, sale_messages, telemetry
 from millrace.sinks.versions import read_published
 from millrace.sources.messages import read_message_stream
 from millrace.streaming import jobs
@@ -31,6 +31,10 @@ def _feed_in_two_steps(spark, src, folder, start, read_result, parts=3):
     return read_result()
 
 
+def _past_sales(spark):
+    return spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "sale_records.parquet"))
+
+
 CASES = {
     "zone_battery": ("scooter_feed", lambda st, sk, m: [jobs.stream_zone_battery(st, sk, ONCE)],
                      lambda b, m: telemetry.zone_battery(telemetry.scooter_readings(b)), None),
@@ -60,6 +64,8 @@ CASES = {
     "low_battery_alerts": ("scooter_feed", lambda st, sk, m: [jobs.stream_low_battery_alerts(st, sk, ONCE)],
                            lambda b, m: telemetry.low_battery_alerts(telemetry.hourly_low_counts(
                                telemetry.scooter_readings(b, keep=("timestamp",)))), None),
+    "premium_drift": ("sale_feed", lambda st, sk, m: [jobs.stream_premium_drift(st, _past_sales(st.sparkSession), sk, ONCE)],
+                      lambda b, m: drift.premium_feed_drift(b, drift.training_profile(_past_sales(b.sparkSession))), None),
     "premium_scores": ("sale_feed", lambda st, sk, m: [jobs.stream_premium_scores(st, m, sk, ONCE)],
                        lambda b, m: premium.score_records(m, sale_messages.sale_messages_parsed(b),
                                                           keep=("partition", "offset")), None),

@@ -272,10 +272,37 @@ def train_network(texts: DataFrame, rounds: int = ROUNDS) -> dict[str, np.ndarra
     return weights
 
 
+def most_frequent(counts: DataFrame, limit: int = FREQUENT_WORDS) -> DataFrame:
+    """The ``limit`` words with the highest count, ties to the smaller hash, from one row per word.
+
+    A plain top-k sends up to ``limit`` rows of every partition to one task. Here
+    a histogram of the counts, rounded down to seven bits, first shows where the
+    list ends, and one over slices of the hash does so among words of equal
+    count, so little more than the list itself is sent.
+    """
+    rounded = F.expr("n - n % shiftleft(1L, greatest(length(bin(n)) - 7, 0))")
+    part = F.shiftright("word", 52)
+    taken, kept = 0, F.lit(True)
+    # At most 64 rows for each power of two.
+    for least, words in counts.groupBy(rounded.alias("least")).agg(F.count("*")).orderBy(F.desc("least")).collect():
+        if taken + words >= limit:
+            kept = F.col("n") >= least
+            if least < 128:
+                # All these words have the same count; at most 4096 slices.
+                for last, size in counts.filter(F.col("n") == least).groupBy(part.alias("part")).agg(F.count("*")).orderBy("part").collect():
+                    taken += size
+                    if taken >= limit:
+                        kept = (F.col("n") > least) | (F.col("n") == least) & (part <= last)
+                        break
+            break
+        taken += words
+    return counts.filter(kept).orderBy(F.desc("n"), "word").limit(limit)
+
+
 def learn_language(training: DataFrame, counts: DataFrame, text: str = "text") -> CorpusModel:
     """Fit the network, the counts and the vocabulary on all training texts."""
     total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    top = most_frequent(counts).toPandas()
     words, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     symbols = np.where(np.arange(len(words)) < SHORTLIST, np.arange(len(words)), RARE)
     order = np.argsort(words)

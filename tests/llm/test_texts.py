@@ -169,6 +169,17 @@ def test_toxicity_learns_rare_terms_of_small_languages(spark):
     assert [scored[n].predicted for n in range(3)] == [1, 0, 0]
 
 
+@pytest.mark.parametrize("limit", [1, 40, 700, 1999, 2000, 5000])
+def test_most_frequent_words_equal_a_full_sort(spark, limit):
+    # Made-up counts with many ties, some of them large.
+    draw = np.random.default_rng(3)
+    words = draw.integers(-2**63, 2**63 - 1, 2000)
+    n = np.where(draw.random(2000) < 0.4, 2, draw.choice([1, 5, 127, 128, 129, 70_000, 70_001, 2**40], 2000))
+    counts = spark.createDataFrame(list(zip(words.tolist(), n.tolist())), "word long, n long")
+    got = [tuple(row) for row in language_model.most_frequent(counts, limit).collect()]
+    assert got == sorted(zip(words.tolist(), n.tolist()), key=lambda row: (-row[1], row[0]))[:limit]
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     # Two made-up languages: knowing one word tells which words follow.
     rng = random.Random(3)

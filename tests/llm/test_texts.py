@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import tracemalloc
 from html.parser import HTMLParser
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from millrace.llm import (byte_pairs, language_model, main_text, near_duplicates, packing, quality, repeated_passages,
-                          token_counts, toxicity)
+                          text_arrays, token_counts, toxicity)
 from millrace.llm.vocabularies import tokenizer_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -319,3 +320,29 @@ def test_empty_tables(spark):
                    language_model.score_language(empty, F.lit(True)),
                    toxicity.score_toxicity(empty, toxicity.learn_toxicity(empty, spark.createDataFrame([], "doc_id long, toxic int")))):
         assert result.count() == 0
+
+
+def test_packing_remembers_rare_words_within_bounds():
+    """Words made up for the test, all different, as names and misspellings are in large corpora."""
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as vocabulary:
+        known = packing._piece_ids(vocabulary.read())
+    letters = "abcdefghijklmnop"
+    tracemalloc.start()
+    try:
+        for n in range(400_000):
+            known["".join(letters[n >> shift & 15] for shift in (0, 4, 8, 12, 16))]
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+        known.clear()
+    assert held < 40_000_000
+    assert len(known["again"]) % 4 == 0
+
+
+def test_hash_tables_fit_a_slice():
+    texts = text_arrays.Texts(np.full(text_arrays.SLICE_BYTES, 97, np.uint8), np.array([0, text_arrays.SLICE_BYTES]))
+    text_arrays._powers.cache_clear()
+    sums = texts.prefix_sums()
+    ends = np.array([5, text_arrays.SLICE_BYTES])
+    assert len(set(text_arrays.range_hashes(sums, ends - 5, ends).tolist())) == 1
+    assert text_arrays._table(text_arrays._MULTIPLIER, 1).base.nbytes <= 8 * (text_arrays.SLICE_BYTES + 1)

scooter_charge_schedule: shuffle the readings once

Symptom: The charge schedule wrote 107 MB and read 141 MB of shuffle data for 39 MB of scooter messages.
Evidence: All readings were shuffled three times: to merge those of equal time, to find each reading's predecessor, and to find the last reading of each day.
Fix: with_previous takes both predecessors and last readings from one shuffle by key and day, and can keep one row per timestamp there, so the grouping before it is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 517 -> 459 s, shuffle 1.12 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 369 -> 206 MB; at 6 GB of input CPU 2212 -> 1577 s, shuffle 7.18 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 705 -> 411 MB; with hot keys, at 1 GB of input CPU 527 -> 483 s, shuffle 1.12 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 369 -> 206 MB.

@@ -20,18 +20,24 @@ def _slice(at: str, seconds: int) -> Column:
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], at: str, ties: Sequence[str], carry: Sequence[str],
-                  out: str = "previous", slice_seconds: int = DAY) -> DataFrame:
+                  out: str = "previous", slice_seconds: int = DAY, once: bool = False) -> DataFrame:
     """Add the columns ``carry`` of the row before, as a struct; null for the first row of a key.
 
     Rows of a key are ordered by the timestamp ``at`` and then ``ties``. Rows
-    without a timestamp come first.
+    without a timestamp come first; those without a key are left out. With
+    ``once``, only the first of a key's rows with the same timestamp is kept.
     """
-    order = [at, *ties]
     piece = [*keys, "_slice"]
+    inside = Window.partitionBy(*piece).orderBy(at, *ties)
     sliced = rows.withColumn("_slice", F.coalesce(_slice(at, slice_seconds), F.lit(-(1 << 62))))
-    inside = Window.partitionBy(*piece).orderBy(*order)
-    near = sliced.withColumn(out, F.lag(F.struct(*carry)).over(inside))
-    last = sliced.groupBy(*piece).agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
+    if once:
+        sliced = (sliced.withColumn("_earlier", F.lag(at).over(inside))
+                  .filter(F.col("_earlier").isNull() | (F.col("_earlier") != F.col(at))).drop("_earlier"))
+    # Windows over plain columns on both sides of the join, so that Spark shuffles the rows once for both.
+    near = sliced.withColumn(out, F.when(F.lag(F.lit(True)).over(inside),
+                                         F.struct(*[F.lag(c).over(inside).alias(c) for c in carry])))
+    last = (sliced.withColumn("_more", F.lead(F.lit(True)).over(inside)).groupBy(*piece)
+            .agg(F.first(F.when(F.col("_more").isNull(), F.struct(*carry)), ignorenulls=True).alias("_last")))
     edges = last.select(*piece, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_before"))
     return near.join(edges, piece).withColumn(out, F.coalesce(out, "_before")).drop("_slice", "_before")
 

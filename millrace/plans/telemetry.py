@@ -157,10 +157,9 @@ def scooter_charge_schedule(feed: DataFrame, empty: float = 20.0) -> DataFrame:
     levels = (messages.filter(F.col("battery_level").rlike("^[0-9]+([.][0-9]+)?\\z"))
               .select("scooter_id", parse_utc_time("event_time").alias("event_time"),
                       F.col("battery_level").try_cast("double").alias("battery_level"))
-              .filter("event_time IS NOT NULL AND battery_level <= 100")
-              .groupBy("scooter_id", "event_time").agg(F.min("battery_level").alias("battery_level")))
+              .filter("event_time IS NOT NULL AND battery_level <= 100"))
     reading = F.struct("event_time", "battery_level")
-    spans = (with_previous(levels, ["scooter_id"], "event_time", [], ["battery_level"])
+    spans = (with_previous(levels, ["scooter_id"], "event_time", ["battery_level"], ["battery_level"], once=True)
              .groupBy("scooter_id").agg(
                  F.coalesce(F.max(F.when(F.col("battery_level") > F.col("previous.battery_level"), reading)),
                             F.min(reading)).alias("full"),

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -61,6 +62,20 @@ def test_partial_aggregation_before_shuffle(spark, tables):
     assert plan.index("HashAggregate") < plan.index("Exchange") < plan.rindex("HashAggregate")
 
 
+@pytest.mark.parametrize("fn, shuffles", [(catalog.scooter_charge_schedule, 4)])
+def test_neighbouring_readings_take_one_shuffle_of_all_rows(spark, tables, fn, shuffles):
+    """Two more shuffles hold a row per scooter and day; the others hold totals."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query = fn(spark, tables)
+        query.collect()
+        final = plan_of(query).partition("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"[-:] Exchange \(", final)) == shuffles
+    assert final.count("- Scan parquet") == 1
+
+
 def test_streams_read_folders_of_part_files(spark, tables, scratch):
     for name in ("log_lines", "scooter_feed", "sale_feed"):
         spark.read.parquet(os.path.join(tables, f"{name}.parquet")).repartition(3).write.parquet(

@@ -27,6 +27,21 @@ def test_previous_rows_equal_a_plain_walk(spark):
     assert {r.n: r.previous and tuple(r.previous) for r in got.collect()} == expected
 
 
+def test_one_row_of_each_time_is_kept(spark):
+    """The first by ``ties`` stays and is what the next row sees, also across days; rows without a time all stay,
+    those without a key do not."""
+    rows = [*_events(4), ("hot", None, -2), ("hot", None, -1), ("k70", None, -3)]
+    got = with_previous(spark.createDataFrame([*rows, (None, START, -4)], "key string, at timestamp, n long").repartition(5),
+                        ["key"], "at", ["n"], ["n"], once=True)
+    kept, expected = set(), {}
+    for key, at, n in sorted(rows, key=lambda row: (row[0], row[1] or datetime.datetime.min, row[2])):
+        if at is None or (key, at) not in kept:
+            expected[n] = last[1] if kept and last[0] == key else None
+            last = key, n
+            kept.add((key, at))
+    assert {r.n: r.previous and r.previous.n for r in got.collect()} == expected
+
+
 def test_sessions_equal_a_plain_walk(spark):
     rows, expected, last = _events(2), {}, None
     for key, at, n in rows:

scooter_zone_moves: drop the distinct step before finding moves

Symptom: Counting moves wrote 72 MB and read 103 MB of shuffle data for 39 MB of scooter messages.
Evidence: Merging equal readings took a shuffle of its own (30 MB) and dropped 1 % of the rows; then all were shuffled again by scooter and day.
Fix: Equal readings stay in. They are neighbours in one zone, so they neither make nor hide a move, and the counts are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 526 -> 476 s, shuffle 1.17 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 403 -> 281 MB; at 6 GB of input CPU 2066 -> 1681 s, shuffle 7.64 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 772 -> 621 MB; with hot keys, at 1 GB of input CPU 462 -> 467 s, shuffle 1.17 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 16 -> 26 s, peak JVM execution memory of a task 403 -> 281 MB.

@@ -115,8 +115,9 @@ def scooter_zone_moves(readings: DataFrame) -> DataFrame:
     readable time are left out. Two neighbouring readings of a scooter, by
     time and then zone, in different zones are a move.
     """
+    # Equal readings stay: they are neighbours in one zone, so they neither make nor hide a move.
     stops = (readings.select("scooter_id", parse_utc_time("event_time").alias("event_time"), "zone_id")
-             .filter(F.col("event_time").isNotNull()).distinct())
+             .filter(F.col("event_time").isNotNull()))
     moves = (with_previous(stops, ["scooter_id"], "event_time", ["zone_id"], ["zone_id"])
              .filter("previous.zone_id <> zone_id")
              .groupBy(F.col("previous.zone_id").alias("from_zone"), F.col("zone_id").alias("to_zone"), "scooter_id")

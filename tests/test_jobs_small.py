@@ -154,6 +154,15 @@ def test_telemetry_parsing(spark):
     assert reasons == {(2, "battery"), (3, "short"), (6, "battery"), (7, "short"), (8, "short")}
 
 
+def test_repeated_readings_make_and_hide_no_moves(spark):
+    # Made-up telemetry payloads for the test: all come twice, one has no time, and s2 reports two zones at once.
+    sent = ["2026-01-01 10:00:00;s1;A;80", "2026-01-03 10:00:00;s1;B;60", "2026-01-03 11:00:00;s1;B;50",
+            "2026-01-04 10:00:00;s1;A;50", "2026-01-04 11:00:00;s1;B;40", "not-a-time;s1;C;50",
+            "2026-01-01 10:00:00;s2;B;70", "2026-01-01 10:00:00;s2;A;70", None]
+    moves = telemetry.scooter_zone_moves(telemetry.scooter_readings(_feed(spark, [*sent, *sent])))
+    assert sorted(map(tuple, moves.collect())) == [("A", "B", 3, 2), ("B", "A", 1, 1)]
+
+
 def test_sale_message_parsing(spark):
     # Made-up sale messages for the test, some deliberately malformed.
     feed = _feed(spark, ["Alder, 20", "Newcomer, 900.5", "Birch, 300, extra", "Alder,20", "Alder, abc", ", 5", None])

@@ -62,7 +62,7 @@ def test_partial_aggregation_before_shuffle(spark, tables):
     assert plan.index("HashAggregate") < plan.index("Exchange") < plan.rindex("HashAggregate")
 
 
-@pytest.mark.parametrize("fn, shuffles", [(catalog.scooter_charge_schedule, 4)])
+@pytest.mark.parametrize("fn, shuffles", [(catalog.scooter_charge_schedule, 4), (catalog.scooter_zone_moves, 5)])
 def test_neighbouring_readings_take_one_shuffle_of_all_rows(spark, tables, fn, shuffles):
     """Two more shuffles hold a row per scooter and day; the others hold totals."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
